@@ -269,3 +269,49 @@ def top_cell_gap(trips: DataFrame, gap: DataFrame, k: int = 5) -> DataFrame:
 def frequency_table(trips: DataFrame, column: str, name: str = "trips") -> DataFrame:
     """Rows per value of ``column``, in key order."""
     return trips.groupBy(column).agg(F.count(F.lit(1)).alias(name)).orderBy(column)
+
+
+def bucket_totals(trips: DataFrame) -> DataFrame:
+    """Per cell and bucket, everything the demand, supply and gap tables need, in one pass.
+
+    Each trip emits a pickup event (carrying its fare and distance) and a
+    drop-off event; one aggregation sums both sides. The result is bounded by
+    cells x 168 buckets whatever the number of trips.
+    """
+    fare, dist = _units(F.col("fare_amount")), _units(F.col("trip_distance"))
+    pick = F.struct(
+        F.col("h3_pickup_res8").alias("h3_cell"), F.lit(1).alias("d"), F.lit(0).alias("s"),
+        fare.alias("fare"), dist.alias("dist"),
+        F.col("fare_amount").isNotNull().cast("int").alias("nf"), F.col("trip_distance").isNotNull().cast("int").alias("nd"),
+    )
+    drop = F.struct(
+        F.col("h3_dropoff_res8").alias("h3_cell"), F.lit(0).alias("d"), F.lit(1).alias("s"),
+        F.lit(None).cast("bigint").alias("fare"), F.lit(None).cast("bigint").alias("dist"),
+        F.lit(0).alias("nf"), F.lit(0).alias("nd"),
+    )
+    events = trips.select(F.inline(F.array(pick, drop)), "day_of_week", "hour_of_day")
+    return events.groupBy(*BUCKET).agg(
+        F.sum("d").cast("bigint").alias("demand_trips"),
+        F.sum("s").cast("bigint").alias("supply_trips"),
+        F.sum("fare").alias("_fare_units"),
+        F.sum("dist").alias("_dist_units"),
+        F.sum("nf").alias("_n_fare"),
+        F.sum("nd").alias("_n_dist"),
+    )
+
+
+def demand_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.filter(F.col("demand_trips") > 0).select(
+        *BUCKET,
+        "demand_trips",
+        exact_mean(F.col("_fare_units"), F.col("_n_fare"), _UNIT_SCALE, 2).alias("avg_fare"),
+        exact_mean(F.col("_dist_units"), F.col("_n_dist"), _UNIT_SCALE, 2).alias("avg_distance"),
+    )
+
+
+def supply_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.filter(F.col("supply_trips") > 0).select(*BUCKET, "supply_trips")
+
+
+def gap_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(*BUCKET, "demand_trips", "supply_trips", *gap_metrics(F.col("demand_trips"), F.col("supply_trips")))
