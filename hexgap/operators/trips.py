@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from hexgap.config import CleaningRules
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def whole_seconds(ts: Column) -> Column:
     """Seconds since the epoch of a wall-clock timestamp, truncated to whole seconds."""
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, ts)
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    micros = F.timestamp_diff("MICROSECOND", epoch, ts)
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
 
 
