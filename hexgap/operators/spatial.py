@@ -146,14 +146,17 @@ def polyfill_cells(features: DataFrame, cells: DataFrame, grid: HexGrid = HexGri
     )
 
 
-def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid = HexGrid()) -> DataFrame:
+def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid = HexGrid(), widths: tuple[int, ...] = (1, 4, 16, 64)) -> DataFrame:
     """For each point row (``key``, ``lng``, ``lat``), the cell whose centre is nearest in the local plane.
 
     Cells are bucketed into square plane tiles of side twice the hexagon
-    circumradius; each point searches its own and the eight neighbouring
-    tiles, which hold every centre within one tile side, and therefore the
-    centre of the hexagon that contains the point. Exact ties go to the
-    smaller cell id. Points with no centre in reach get no row.
+    circumradius. A point first searches the tiles within ``widths[0]`` of
+    its own, a square that contains every centre closer than ``w`` tile
+    sides; a candidate that close is provably the nearest. Points without
+    such a candidate search a wider square in the next pass. Inside the grid
+    the first pass always succeeds (the hexagon holding a point has its
+    centre within one circumradius). Exact ties go to the smaller cell id.
+    Points farther than the last width from every centre get no row.
     """
     side = 2 * grid.circumradius_m
     cx = plane_x(F.col("h3_centroid_lng"), grid.plane)
@@ -161,15 +164,21 @@ def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid =
     tiled_cells = cells.select("h3_index", cx.alias("cx"), cy.alias("cy")).select(
         "h3_index", "cx", "cy", tile_of(F.col("cx"), side).alias("tx"), tile_of(F.col("cy"), side).alias("ty")
     )
-    px = plane_x(F.col("lng"), grid.plane)
-    py = plane_y(F.col("lat"), grid.plane)
-    around = F.sequence(F.lit(-1), F.lit(1))
-    pts = points.select(key, px.alias("px"), py.alias("py"))
-    pts = pts.select(key, "px", "py", F.explode(F.transform(around, lambda d: tile_of(F.col("px"), side) + d)).alias("tx"))
-    pts = pts.select(key, "px", "py", "tx", F.explode(F.transform(around, lambda d: tile_of(F.col("py"), side) + d)).alias("ty"))
-    pairs = pts.join(tiled_cells, ["tx", "ty"])
-    d2 = (F.col("px") - F.col("cx")) ** 2 + (F.col("py") - F.col("cy")) ** 2
-    return pairs.groupBy(key).agg(F.min_by("h3_index", F.struct(d2, F.col("h3_index"))).alias("h3_res8"))
+    remaining = points.select(key, plane_x(F.col("lng"), grid.plane).alias("px"), plane_y(F.col("lat"), grid.plane).alias("py"))
+    found = []
+    for w in widths:
+        around = F.sequence(F.lit(-w), F.lit(w))
+        pts = remaining.select(key, "px", "py", F.explode(F.transform(around, lambda d: tile_of(F.col("px"), side) + d)).alias("tx"))
+        pts = pts.select(key, "px", "py", "tx", F.explode(F.transform(around, lambda d: tile_of(F.col("py"), side) + d)).alias("ty"))
+        d2 = (F.col("px") - F.col("cx")) ** 2 + (F.col("py") - F.col("cy")) ** 2
+        best = pts.join(tiled_cells, ["tx", "ty"]).groupBy(key).agg(F.min_by(F.struct(d2.alias("d2"), F.col("h3_index")), F.struct(d2, F.col("h3_index"))).alias("b"))
+        sure = best.filter(F.col("b.d2") <= F.lit((w * side) ** 2)).select(key, F.col("b.h3_index").alias("h3_res8"))
+        found.append(sure)
+        remaining = remaining.join(sure.select(key), key, "left_anti")
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def build_zone_lookup(deduped: DataFrame, cells: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
