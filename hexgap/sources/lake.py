@@ -34,14 +34,16 @@ def land_months(df: DataFrame, lake_root: str) -> None:
 def write_enriched_trips(enriched: DataFrame, target: str) -> None:
     """Create or fully replace the enriched trip table, partitioned by pickup date.
 
-    Rows are range-partitioned on (pickup date, pickup cell, drop-off cell)
-    so a busy day spreads over several tasks, and sorted within tasks so each
-    file is clustered by both cells (tight row-group statistics for cell
-    filters).
+    A rebalance on the pickup date groups each day's rows into few tasks
+    while adaptive execution splits a busy day into several tasks of the
+    advisory size and merges quiet days, so files stay few and large
+    without a sampling pass over the data. Rows are sorted within tasks so
+    each file is clustered by both cells (tight row-group statistics for
+    cell filters).
     """
     keyed = enriched.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
     (
-        keyed.repartitionByRange("pickup_date", "h3_pickup_res8", "h3_dropoff_res8")
+        keyed.hint("rebalance", "pickup_date")
         .sortWithinPartitions("pickup_date", "h3_pickup_res8", "h3_dropoff_res8")
         .write.mode("overwrite")
         .partitionBy("pickup_date")
