@@ -48,8 +48,12 @@ def plausible_trip(rules: CleaningRules = CleaningRules()) -> Column:
 
 
 def clean_trips(trips: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """Keep plausible trips; rows are unchanged and repeats stay."""
-    return trips.filter(F.coalesce(plausible_trip(rules), F.lit(False)))
+    """Keep plausible trips; rows are unchanged and repeats stay.
+
+    The predicate is a plain conjunction (a NULL result drops the row), so
+    the optimizer splits it and pushes the bounds into the Parquet scan.
+    """
+    return trips.filter(plausible_trip(rules))
 
 
 def prepare_lookup(lookup: DataFrame) -> DataFrame:
