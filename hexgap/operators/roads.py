@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hexgap.config import DEFAULT_COLOUR, STATUS_COLOURS, STATUSES
 from hexgap.functions.formatting import dollars, fixed, percent
+from hexgap.functions.rounding import round_ratio
 
 _LOSS = "estimated_revenue_loss_usd"
 
@@ -25,7 +26,7 @@ def road_stats_by_status(cells: DataFrame) -> DataFrame:
     roads = F.col("road_segment_count")
     agg = cells.groupBy("zone_status").agg(
         F.count(F.lit(1)).alias("zone_count"),
-        F.round(F.avg(roads.cast("decimal(20,0)")), 1).cast("double").alias("avg_road_segments"),
+        round_ratio(F.sum(roads), F.count(roads), 1).alias("avg_road_segments"),
         F.min(roads).alias("min_segments"),
         F.max(roads).alias("max_segments"),
     )
@@ -81,7 +82,7 @@ def undersupplied_report(cells: DataFrame) -> DataFrame:
             "zone_name",
             "road_segment_count",
             F.round(F.col("unmet_demand_rate").cast("decimal(20,6)") * 100, 1).cast("double").alias("unmet_pct"),
-            F.round(F.col(_LOSS).cast("decimal(38,2)") / F.lit(1_000_000), 2).cast("double").alias("loss_m"),
+            round_ratio((F.col(_LOSS).cast("decimal(38,2)") * 100).cast("decimal(38,0)"), F.lit(100_000_000), 2).alias("loss_m"),
         )
     )
 

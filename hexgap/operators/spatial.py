@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hexgap.config import HexGrid, HubRules
 from hexgap.functions import geometry as geo
 from hexgap.functions.grid import hexagon_ring, parent_cell, plane_x, plane_y, tile_of, tile_span
+from hexgap.sources.storage import materialize
 
 POINTS = "array<array<array<struct<lng:double,lat:double>>>>"
 # Side of the square tiles used to pair polygons and points, in degrees.
@@ -156,7 +157,9 @@ def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid =
     such a candidate search a wider square in the next pass. Inside the grid
     the first pass always succeeds (the hexagon holding a point has its
     centre within one circumradius). Exact ties go to the smaller cell id.
-    Points farther than the last width from every centre get no row.
+    Points farther than the last width from every centre get no row. The
+    points (one per zone) are materialised between passes, and later passes
+    run only when points remain.
     """
     side = 2 * grid.circumradius_m
     cx = plane_x(F.col("h3_centroid_lng"), grid.plane)
@@ -164,7 +167,7 @@ def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid =
     tiled_cells = cells.select("h3_index", cx.alias("cx"), cy.alias("cy")).select(
         "h3_index", "cx", "cy", tile_of(F.col("cx"), side).alias("tx"), tile_of(F.col("cy"), side).alias("ty")
     )
-    remaining = points.select(key, plane_x(F.col("lng"), grid.plane).alias("px"), plane_y(F.col("lat"), grid.plane).alias("py"))
+    remaining = materialize(points.select(key, plane_x(F.col("lng"), grid.plane).alias("px"), plane_y(F.col("lat"), grid.plane).alias("py")))
     found = []
     for w in widths:
         around = F.sequence(F.lit(-w), F.lit(w))
@@ -172,9 +175,11 @@ def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid =
         pts = pts.select(key, "px", "py", "tx", F.explode(F.transform(around, lambda d: tile_of(F.col("py"), side) + d)).alias("ty"))
         d2 = (F.col("px") - F.col("cx")) ** 2 + (F.col("py") - F.col("cy")) ** 2
         best = pts.join(tiled_cells, ["tx", "ty"]).groupBy(key).agg(F.min_by(F.struct(d2.alias("d2"), F.col("h3_index")), F.struct(d2, F.col("h3_index"))).alias("b"))
-        sure = best.filter(F.col("b.d2") <= F.lit((w * side) ** 2)).select(key, F.col("b.h3_index").alias("h3_res8"))
+        sure = materialize(best.filter(F.col("b.d2") <= F.lit((w * side) ** 2)).select(key, F.col("b.h3_index").alias("h3_res8")))
         found.append(sure)
-        remaining = remaining.join(sure.select(key), key, "left_anti")
+        remaining = materialize(remaining.join(sure.select(key), key, "left_anti"))
+        if remaining.isEmpty():
+            break
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)

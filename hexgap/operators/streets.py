@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexgap.config import DRIVABLE_CLASSES, HexGrid, StudyArea
 from hexgap.functions import geometry as geo
-from hexgap.functions.grid import hexagon_ring, tile_span
+from hexgap.functions.grid import hexagon_ring, plane_x, plane_y, tile_span
 
 # Side of the square tiles pairing street segments with hexagons, in degrees.
 SEGMENT_TILE = 0.01
@@ -103,22 +105,48 @@ def street_segments(streets: DataFrame) -> DataFrame:
     )
 
 
+def _segment_centre_distance(p, q, cx, cy, grid: HexGrid):
+    """Distance in the local plane from a hexagon centre to a segment (plain arithmetic, codegen'd)."""
+    px, py = plane_x(p["lng"], grid.plane), plane_y(p["lat"], grid.plane)
+    qx, qy = plane_x(q["lng"], grid.plane), plane_y(q["lat"], grid.plane)
+    dx, dy = qx - px, qy - py
+    len2 = dx * dx + dy * dy
+    t = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((cx - px) * dx + (cy - py) * dy) / len2))).otherwise(F.lit(0.0))
+    ex, ey = px + t * dx - cx, py + t * dy - cy
+    return F.sqrt(ex * ex + ey * ey)
+
+
 def road_density(cells: DataFrame, grid_cells: DataFrame, streets: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
     """Distinct streets whose polyline meets each cell's closed hexagon; 0 when none.
 
     ``cells`` lists the analysed ``h3_cell`` ids; ``grid_cells`` gives their
-    centres. Hexagons and segments meet on degree tiles, the exact
-    segment-hexagon test runs per candidate, and (cell, street) pairs are
+    centres. Hexagons and segments meet on degree tiles. Each candidate is
+    first classified by its distance to the hexagon centre in the metric
+    plane, where the hexagon is regular: within the inradius it certainly
+    meets, beyond the circumradius it certainly misses. Only segments in
+    between run the exact segment-hexagon test. (cell, street) pairs are
     counted once.
     """
     hexes = cells.select("h3_cell").join(
         grid_cells.select(F.col("h3_index").alias("h3_cell"), "h3_centroid_lng", "h3_centroid_lat"), "h3_cell"
-    ).select("h3_cell", hexagon_ring(F.col("h3_centroid_lng"), F.col("h3_centroid_lat"), grid).alias("ring"))
+    ).select(
+        "h3_cell",
+        plane_x(F.col("h3_centroid_lng"), grid.plane).alias("cx"),
+        plane_y(F.col("h3_centroid_lat"), grid.plane).alias("cy"),
+        hexagon_ring(F.col("h3_centroid_lng"), F.col("h3_centroid_lat"), grid).alias("ring"),
+    )
     env = geo.envelope(F.col("ring"))
-    hexes = hexes.select("h3_cell", "ring", F.explode(tile_span(env["min_lng"], env["max_lng"], SEGMENT_TILE)).alias("tx"), env.alias("env"))
-    hexes = hexes.select("h3_cell", "ring", "tx", F.explode(tile_span(F.col("env.min_lat"), F.col("env.max_lat"), SEGMENT_TILE)).alias("ty"))
+    hexes = hexes.select("h3_cell", "cx", "cy", "ring", F.explode(tile_span(env["min_lng"], env["max_lng"], SEGMENT_TILE)).alias("tx"), env.alias("env"))
+    hexes = hexes.select(
+        "h3_cell", "cx", "cy", "ring", "tx", F.explode(tile_span(F.col("env.min_lat"), F.col("env.max_lat"), SEGMENT_TILE)).alias("ty")
+    )
     pairs = hexes.join(street_segments(streets), ["tx", "ty"])
-    hits = pairs.filter(geo.segment_meets_ring_polygon(F.col("seg.p"), F.col("seg.q"), F.col("ring"))).select("h3_cell", "osm_id").distinct()
+    dist = _segment_centre_distance(F.col("seg.p"), F.col("seg.q"), F.col("cx"), F.col("cy"), grid)
+    inner = grid.circumradius_m * math.sqrt(3) / 2 * (1 - 1e-9)
+    outer = grid.circumradius_m * (1 + 1e-9)
+    near = pairs.withColumn("_d", dist).filter(F.col("_d") <= outer)
+    exact = geo.segment_meets_ring_polygon(F.col("seg.p"), F.col("seg.q"), F.col("ring"))
+    hits = near.filter((F.col("_d") <= inner) | exact).select("h3_cell", "osm_id").distinct()
     counts = hits.groupBy("h3_cell").agg(F.count(F.lit(1)).alias("n"))
     return cells.select("h3_cell").join(counts, "h3_cell", "left").select(
         "h3_cell", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("road_segment_count")

@@ -12,7 +12,7 @@ from hexgap.operators import roads, spatial
 from hexgap.operators import streets as street_ops
 from hexgap.plans.gap import revenue_loss_cells
 from hexgap.sources.geoparquet import read_street_geoparquet, write_street_geoparquet
-from hexgap.sources.storage import read_table, work_dir
+from hexgap.sources.storage import materialize, read_table, work_dir
 from hexgap.sources.street_table import create_street_table, insert_new_streets, read_street_table
 
 log = logging.getLogger(__name__)
@@ -73,15 +73,22 @@ def street_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_street_table(spark, path)
 
 
+def analysed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue mart computed once (one row per analysed cell, bounded by the grid)."""
+    return materialize(revenue_loss_cells(spark, data_dir))
+
+
 def road_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return street_ops.road_density(
-        revenue_loss_cells(spark, data_dir), read_table(spark, data_dir, "hex_cells"), extracted_streets(spark, data_dir)
+        analysed_cells(spark, data_dir), read_table(spark, data_dir, "hex_cells"), extracted_streets(spark, data_dir)
     )
 
 
 def serving_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue mart with each cell's road count, computed without writing."""
-    return roads.serving_cells(revenue_loss_cells(spark, data_dir), road_density(spark, data_dir))
+    revenue = analysed_cells(spark, data_dir)
+    density = street_ops.road_density(revenue, read_table(spark, data_dir, "hex_cells"), extracted_streets(spark, data_dir))
+    return roads.serving_cells(revenue, density)
 
 
 def road_density_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +99,7 @@ def road_density_update(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work_dir(spark, "street_table_serving", data_dir)
     create_street_table(spark, table)
     insert_new_streets(spark, table, streets_in_bbox(spark, data_dir))
-    revenue = revenue_loss_cells(spark, data_dir)
+    revenue = analysed_cells(spark, data_dir)
     density = street_ops.road_density(revenue, read_table(spark, data_dir, "hex_cells"), read_street_table(spark, table))
     target = work_dir(spark, "serving_cells", data_dir)
     roads.serving_cells(revenue, density).write.mode("overwrite").parquet(target)

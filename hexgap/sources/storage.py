@@ -56,3 +56,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for small results read several times.
+
+    Uses a reliable checkpoint in the session's checkpoint folder (shared by
+    the cluster); without one, writes Parquet under the shared root and reads
+    it back. Meant for results bounded by the grid or the zone list, not for
+    trip-sized data.
+    """
+    spark = df.sparkSession
+    try:
+        has_dir = spark.sparkContext.getCheckpointDir() is not None
+    except Exception:
+        has_dir = False
+    if has_dir:
+        return df.checkpoint(eager=True)
+    import uuid
+
+    path = f"{shared_root(spark)}/hexgap/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -179,3 +179,16 @@ def test_mart_data_tests_catch_planted_faults(spark):
         "gap_ratio_non_negative": 1,
         "gap_unmet_rate_range": 1,
     }
+
+
+def test_report_rounding_has_no_double_rounding(spark):
+    from hexgap.operators import roads
+
+    cells = spark.createDataFrame(
+        [("a", "z", 3, 0.12345, 4999.99, "UNDERSUPPLIED"), ("b", "y", 4, 0.5, 5000.0, "UNDERSUPPLIED"), ("c", "x", 4, 0.5, 0.0, "UNDERSUPPLIED")],
+        "h3_cell string, zone_name string, road_segment_count long, unmet_demand_rate double, estimated_revenue_loss_usd double, zone_status string",
+    )
+    rep = {r.h3_cell: r.loss_m for r in roads.undersupplied_report(cells).collect()}
+    assert rep == {"a": 0.0, "b": 0.01, "c": 0.0}
+    stats = roads.road_stats_by_status(cells).first()
+    assert stats.avg_road_segments == 3.7  # 11 / 3 = 3.666...
