@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hexgap.config import DRIVABLE_CLASSES, HexGrid, StudyArea
 from hexgap.functions import geometry as geo
 from hexgap.functions.grid import hexagon_ring, plane_x, plane_y, tile_span
+from hexgap.sources.storage import bounded_broadcast
 
 # Side of the square tiles pairing street segments with hexagons, in degrees.
 SEGMENT_TILE = 0.01
@@ -140,7 +141,10 @@ def road_density(cells: DataFrame, grid_cells: DataFrame, streets: DataFrame, gr
     hexes = hexes.select(
         "h3_cell", "cx", "cy", "ring", "tx", F.explode(tile_span(F.col("env.min_lat"), F.col("env.max_lat"), SEGMENT_TILE)).alias("ty")
     )
-    pairs = hexes.join(street_segments(streets), ["tx", "ty"])
+    # The hexagon side is bounded by the grid; broadcasting it (after a size
+    # check) keeps the growing street segments from shuffling and a dense
+    # tile from skewing the join.
+    pairs = street_segments(streets).join(bounded_broadcast(hexes), ["tx", "ty"])
     dist = _segment_centre_distance(F.col("seg.p"), F.col("seg.q"), F.col("cx"), F.col("cy"), grid)
     inner = grid.circumradius_m * math.sqrt(3) / 2 * (1 - 1e-9)
     outer = grid.circumradius_m * (1 + 1e-9)
