@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Trip columns of the normalised contract, with their Spark SQL types, in order.
-TRIP_CONTRACT: tuple[tuple[str, str], ...] = (
+# Columns of the normalised trip schema, with their Spark SQL types, in order.
+TRIP_COLUMNS: tuple[tuple[str, str], ...] = (
     ("VendorID", "bigint"),
     ("tpep_pickup_datetime", "timestamp_ntz"),
     ("tpep_dropoff_datetime", "timestamp_ntz"),
@@ -31,7 +31,7 @@ TRIP_CONTRACT: tuple[tuple[str, str], ...] = (
     ("airport_fee", "double"),
 )
 
-# Landing partition columns carried next to the contract.
+# Landing partition columns carried next to the trip columns.
 LANDING_PARTITION: tuple[tuple[str, str], ...] = (("year", "int"), ("month", "int"))
 
 # Columns the enrichment adds.

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hexgap.config import ENRICHMENT_COLUMNS, TRIP_CONTRACT, CleaningRules, GapRules
+from hexgap.config import ENRICHMENT_COLUMNS, TRIP_COLUMNS, CleaningRules, GapRules
 from hexgap.operators import gap as gap_ops
 from hexgap.operators import quality
 from hexgap.operators import trips as trip_ops
@@ -19,7 +19,7 @@ from hexgap.sources.storage import read_table, table_path, work_dir
 
 log = logging.getLogger(__name__)
 
-ENRICHED_COLUMNS = [c for c, _ in TRIP_CONTRACT] + [c for c, _ in ENRICHMENT_COLUMNS]
+ENRICHED_COLUMNS = [c for c, _ in TRIP_COLUMNS] + [c for c, _ in ENRICHMENT_COLUMNS]
 STAGING_VIEW = "stg_yellow_trips"
 MODEL_TABLES = (
     "demand_by_bucket",

@@ -12,7 +12,7 @@ SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_
        CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, CAST(RatecodeID AS DOUBLE) AS RatecodeID,
        store_and_fwd_flag, CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
        payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
-       congestion_surcharge, airport_fee, year, month
+       congestion_surcharge, airport_fee AS airport_fee, year, month
 FROM yellow_trips
 UNION ALL
 SELECT CAST(VendorID AS BIGINT), tpep_pickup_datetime, tpep_dropoff_datetime,
@@ -162,3 +162,82 @@ SELECT day_of_week, hour_of_day, CAST(sum(demand_trips) AS BIGINT) AS total_dema
        count(*) FILTER (WHERE supply_trips < demand_trips) AS undersupplied_cell_count, count(DISTINCT h3_cell) AS active_cell_count
 FROM ({BUCKET_GAP_SQL}) WHERE demand_trips > 0 GROUP BY ALL
 """
+
+STAGED_TRIPS_SQL = f"""
+SELECT h3_pickup_res8, h3_dropoff_res8, day_of_week, hour_of_day, PULocationID AS pu_location_id, DOLocationID AS do_location_id,
+       trip_distance, fare_amount, tip_amount, total_amount, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime
+FROM ({ENRICHED_TRIPS_SQL})
+"""
+
+DUPLICATE_TRIP_REPORT_SQL = f"""
+SELECT *, count(*) AS copies FROM ({NORMALIZED_TRIPS_SQL}) GROUP BY ALL HAVING count(*) > 1
+"""
+
+LANDED_FILE_AUDIT_SQL = """
+SELECT path, modification_time, length, 'trip_file_too_small' AS issue FROM landed_files
+WHERE path LIKE '%.parquet' AND contains(path, '/yellow_trips/') AND length < 10000000
+UNION ALL
+SELECT path, modification_time, length, 'zone_file_too_small' FROM landed_files
+WHERE path LIKE '%.geojson' AND length < 500000
+UNION ALL
+SELECT path, modification_time, length, 'zone_file_not_feature_collection' FROM landed_files
+WHERE path LIKE '%.geojson' AND position('FeatureCollection' IN decode(head[1:200], 'replace')) = 0
+"""
+
+STATUS_BREAKDOWN_SQL = f"""
+WITH r AS ({REVENUE_LOSS_CELLS_SQL}), s(zone_status, status_label, o) AS (
+  VALUES ('UNDERSUPPLIED', 'Undersupplied', 1), ('BALANCED', 'Balanced', 2), ('OVERSUPPLIED', 'Oversupplied', 3))
+SELECT s.zone_status, s.status_label, count(r.h3_cell) AS cell_count,
+       CASE WHEN (SELECT count(*) FROM r) > 0 THEN 100.0 * count(r.h3_cell) / (SELECT count(*) FROM r) END AS pct
+FROM s LEFT JOIN r ON r.zone_status = s.zone_status GROUP BY s.zone_status, s.status_label, s.o ORDER BY s.o
+"""
+
+GAP_KPIS_SQL = f"""
+WITH r AS ({REVENUE_LOSS_CELLS_SQL}),
+w AS (SELECT * FROM r WHERE zone_status = 'UNDERSUPPLIED' ORDER BY estimated_revenue_loss_usd DESC, h3_cell LIMIT 1),
+t AS (SELECT coalesce(sum(CAST(estimated_revenue_loss_usd AS DECIMAL(38,2))) FILTER (WHERE zone_status = 'UNDERSUPPLIED'), 0) AS total,
+             count(*) AS n, count(*) FILTER (WHERE zone_status = 'UNDERSUPPLIED') AS u, count(*) FILTER (WHERE zone_status = 'OVERSUPPLIED') AS o FROM r)
+SELECT CAST(t.total AS DOUBLE) AS total_loss_usd, t.n AS cells_analyzed, t.u AS undersupplied_cells, t.o AS oversupplied_cells,
+       CASE WHEN t.n > 0 THEN 100.0 * t.u / t.n END AS undersupplied_pct, CASE WHEN t.n > 0 THEN 100.0 * t.o / t.n END AS oversupplied_pct,
+       w.zone_name AS worst_zone_name, w.estimated_revenue_loss_usd AS worst_loss_usd,
+       CASE WHEN t.total <> 0 THEN 100.0 * w.estimated_revenue_loss_usd / CAST(t.total AS DOUBLE) END AS worst_loss_share_pct,
+       w.unmet_demand_rate AS worst_unmet_rate
+FROM t LEFT JOIN w ON TRUE
+"""
+
+LOSS_BY_BOROUGH_SQL = f"""
+WITH b AS (
+  SELECT borough, CAST(sum(CAST(estimated_revenue_loss_usd AS DECIMAL(38,2))) AS DOUBLE) AS loss_usd
+  FROM ({REVENUE_LOSS_CELLS_SQL}) WHERE zone_status = 'UNDERSUPPLIED' AND borough IS NOT NULL GROUP BY borough)
+SELECT borough, loss_usd, CASE WHEN max(loss_usd) OVER () <> 0 THEN 100.0 * loss_usd / max(loss_usd) OVER () END AS pct_of_max,
+       CASE WHEN loss_usd > 10000000 THEN 'high' WHEN loss_usd > 1000000 THEN 'medium' ELSE 'low' END AS tier
+FROM b ORDER BY loss_usd DESC, borough
+"""
+
+BOROUGH_GAP_SUMMARY_SQL = f"""
+WITH b AS (
+  SELECT borough, count(*) AS cells, CAST(sum(total_demand_trips) AS BIGINT) AS d, CAST(sum(total_supply_trips) AS BIGINT) AS s,
+         count(*) FILTER (WHERE zone_status = 'UNDERSUPPLIED') AS undersupplied_cells,
+         CAST(sum(CAST(estimated_revenue_loss_usd AS DECIMAL(38,2))) AS DOUBLE) AS revenue_loss_usd
+  FROM ({REVENUE_LOSS_CELLS_SQL}) GROUP BY borough)
+SELECT borough, cells, d AS total_demand_trips, s AS total_supply_trips,
+       ((2 * CAST(s AS HUGEINT) * 10000 + d) // (2 * d)) / 10000.0 AS supply_demand_ratio,
+       CASE WHEN s >= d THEN 0.0 ELSE ((2 * CAST(d - s AS HUGEINT) * 10000 + d) // (2 * d)) / 10000.0 END AS unmet_demand_rate,
+       undersupplied_cells, revenue_loss_usd
+FROM b
+"""
+
+LOSS_INTENSITY_SQL = f"""
+WITH u AS (SELECT h3_cell, zone_name, borough, estimated_revenue_loss_usd FROM ({REVENUE_LOSS_CELLS_SQL}) WHERE zone_status = 'UNDERSUPPLIED')
+SELECT *, CASE WHEN max(estimated_revenue_loss_usd) OVER () > 0 THEN estimated_revenue_loss_usd / max(estimated_revenue_loss_usd) OVER () ELSE 0 END AS intensity,
+       CASE WHEN max(estimated_revenue_loss_usd) OVER () > 0 THEN estimated_revenue_loss_usd / max(estimated_revenue_loss_usd) OVER () ELSE 0 END * 4500 AS elevation
+FROM u
+"""
+
+DISTINCT_BOROUGHS_SQL = f"SELECT DISTINCT borough FROM ({REVENUE_LOSS_CELLS_SQL}) WHERE borough IS NOT NULL ORDER BY borough"
+
+UNMAPPED_TRIP_PAIRS_SQL = f"""
+SELECT PULocationID AS pu_location_id, DOLocationID AS do_location_id, count(*) AS trips FROM ({CLEAN_TRIPS_SQL}) c
+WHERE PULocationID NOT IN (SELECT location_id FROM zone_lookup) OR DOLocationID NOT IN (SELECT location_id FROM zone_lookup)
+GROUP BY 1, 2 ORDER BY trips DESC, pu_location_id, do_location_id LIMIT 10
+"""

@@ -16,7 +16,7 @@ TRIP_TABLES = ("yellow_trips", "yellow_trips_jan")
 
 
 def normalized_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip rows of every schema generation in one 19-column contract plus year and month."""
+    """Trip rows of every schema generation in one 19-column trip schema plus year and month."""
     return read_trip_generations(spark, [table_path(data_dir, t) for t in TRIP_TABLES])
 
 

@@ -1,9 +1,9 @@
-"""Landed trip files: per-schema reads, the normalised contract and the union.
+"""Landed trip files: per-schema reads, the normalised trip schema and the union.
 
 Trip files changed physical schema over time: ids and codes moved between
 int, bigint and double, and the airport fee column changed letter case.
 Parquet readers refuse to merge such files, so each schema generation is read
-on its own, cast to one contract, and the generations are unioned by name.
+on its own, cast to one trip schema, and the generations are unioned by name.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexgap.config import LANDING_PARTITION, TRIP_CONTRACT
+from hexgap.config import LANDING_PARTITION, TRIP_COLUMNS
 
 
 def resolve_column(df: DataFrame, name: str) -> str:
@@ -26,7 +26,7 @@ def resolve_column(df: DataFrame, name: str) -> str:
 
 
 def normalize_trips(df: DataFrame, keep_partition: bool = True) -> DataFrame:
-    """Select the 19 contract columns, cast each to its contract type.
+    """Select the 19 trip columns, cast each to its normalised type.
 
     Names are matched ignoring case, so ``Airport_fee`` and ``airport_fee``
     both become ``airport_fee``. Values are otherwise unchanged; casts that
@@ -35,7 +35,7 @@ def normalize_trips(df: DataFrame, keep_partition: bool = True) -> DataFrame:
     """
     types = dict(df.dtypes)
     cols = []
-    wanted = list(TRIP_CONTRACT) + (list(LANDING_PARTITION) if keep_partition else [])
+    wanted = list(TRIP_COLUMNS) + (list(LANDING_PARTITION) if keep_partition else [])
     for name, typ in wanted:
         src = resolve_column(df, name)
         c = F.col(f"`{src}`")

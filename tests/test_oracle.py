@@ -19,6 +19,16 @@ CASES = [
     (reports.unmapped_zone_report, oracle_sql.UNMAPPED_ZONE_REPORT_SQL),
     (reports.lookup_cardinality, oracle_sql.LOOKUP_CARDINALITY_SQL),
     (reports.late_arrival_matrix, oracle_sql.LATE_ARRIVAL_MATRIX_SQL),
+    (trips.staged_trips, oracle_sql.STAGED_TRIPS_SQL),
+    (reports.duplicate_trip_report, oracle_sql.DUPLICATE_TRIP_REPORT_SQL),
+    (reports.landed_file_audit, oracle_sql.LANDED_FILE_AUDIT_SQL),
+    (reports.status_breakdown, oracle_sql.STATUS_BREAKDOWN_SQL),
+    (reports.gap_kpis, oracle_sql.GAP_KPIS_SQL),
+    (reports.loss_by_borough, oracle_sql.LOSS_BY_BOROUGH_SQL),
+    (reports.borough_gap_summary, oracle_sql.BOROUGH_GAP_SUMMARY_SQL),
+    (reports.loss_intensity, oracle_sql.LOSS_INTENSITY_SQL),
+    (reports.distinct_boroughs, oracle_sql.DISTINCT_BOROUGHS_SQL),
+    (reports.unmapped_trip_pairs, oracle_sql.UNMAPPED_TRIP_PAIRS_SQL),
 ]
 
 
@@ -32,6 +42,13 @@ def test_temporal_totals_match_duckdb(spark, sf001):
     assert_same_rows(gap.temporal_patterns(spark, sf001).select(*cols), duck(sf001, oracle_sql.TEMPORAL_PATTERNS_TOTALS_SQL), cols)
 
 
+def test_landed_file_audit_at_sf01(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    got = reports.landed_file_audit(spark, d)
+    assert got.count() > 0
+    assert_same_rows(got, duck(d, oracle_sql.LANDED_FILE_AUDIT_SQL))
+
+
 def test_odd_tables_match_duckdb(spark, data_root):
     odd = f"{data_root}/odd"
     for job, sql in CASES[:7]:

@@ -19,6 +19,7 @@ TRIP_SCHEMA = (
 
 
 def trip(**over):
+    """A valid trip, made up for the test, with some fields replaced."""
     base = dict(
         tpep_pickup_datetime=datetime(2023, 3, 1, 10, 0, 0),
         tpep_dropoff_datetime=datetime(2023, 3, 1, 10, 20, 0),
@@ -108,6 +109,7 @@ def test_cells_status_rank_and_loss(spark):
     rows = [(f"c{i:02d}", 0, 0, d, s) for i, (d, s, *_) in enumerate(CELLS)] + [("small", 0, 0, 499, 0)]
     gap = spark.createDataFrame(rows, "h3_cell string, day_of_week int, hour_of_day int, demand_trips long, supply_trips long")
     cells = gap_ops.gap_cells(gap, GapRules())
+    # zone and borough names are made up for the test
     lookup = spark.createDataFrame([(1, "c00", "Zone A", "Borough")], "location_id int, h3_res8 string, zone_name string, borough string")
     rev = gap_ops.revenue_loss_cells(gap_ops.gap_cells_named(cells, lookup)).orderBy("h3_cell").collect()
     assert len(rev) == len(CELLS)

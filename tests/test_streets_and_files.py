@@ -22,6 +22,7 @@ def test_wkb_round_trip_is_exact():
 
 
 def test_assemble_skips_incomplete_ways(spark):
+    # ways, names and nodes are made up for the test
     ways = spark.createDataFrame(
         [
             (1, 1, {"highway": "residential", "name": " Main St "}, [10, 11, 10]),
