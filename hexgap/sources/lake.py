@@ -49,3 +49,20 @@ def write_enriched_trips(enriched: DataFrame, target: str) -> None:
         .partitionBy("pickup_date")
         .parquet(target)
     )
+
+
+def scan_trip_months(spark, lake_root: str, year: int, months) -> DataFrame:
+    """Read chosen months of the trip lake, each month on its own, normalised and unioned.
+
+    Months may hold different file schemas, so each month folder is read
+    separately (with the lake root as base path, so ``year`` and ``month``
+    come from the folder names) and cast to the trip schema before the union.
+    Only the named folders are listed and read.
+    """
+    from hexgap.sources.trips import normalize_trips, union_trip_schemas
+
+    frames = []
+    for month in months:
+        path = f"{lake_root.rstrip('/')}/year={year}/month={month}"
+        frames.append(normalize_trips(spark.read.option("basePath", lake_root).parquet(path)))
+    return union_trip_schemas(frames)
