@@ -315,3 +315,28 @@ def supply_from_totals(totals: DataFrame) -> DataFrame:
 
 def gap_from_totals(totals: DataFrame) -> DataFrame:
     return totals.select(*BUCKET, "demand_trips", "supply_trips", *gap_metrics(F.col("demand_trips"), F.col("supply_trips")))
+
+
+def monthly_cell_gap(trips: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
+    """Demand, supply and rates of totals per cell and pickup month, to see whether gaps persist.
+
+    Both sides use the trip's pickup month (as the weekly buckets use its
+    pickup weekday and hour). One aggregation counts pickup and drop-off
+    events; rates are exact, rounded to ``rate_places``, NULL without demand.
+    """
+    month = F.trunc(F.col("tpep_pickup_datetime").cast("date"), "month").alias("pickup_month")
+    pick = F.struct(F.col("h3_pickup_res8").alias("h3_cell"), F.lit(1).alias("d"), F.lit(0).alias("s"))
+    drop = F.struct(F.col("h3_dropoff_res8").alias("h3_cell"), F.lit(0).alias("d"), F.lit(1).alias("s"))
+    events = trips.select(F.inline(F.array(pick, drop)), month)
+    agg = events.groupBy("h3_cell", "pickup_month").agg(
+        F.sum("d").cast("bigint").alias("demand_trips"), F.sum("s").cast("bigint").alias("supply_trips")
+    )
+    d, s = F.col("demand_trips"), F.col("supply_trips")
+    return agg.select(
+        "h3_cell",
+        "pickup_month",
+        "demand_trips",
+        "supply_trips",
+        round_ratio(s, d, rules.rate_places).alias("supply_demand_ratio"),
+        clamp_unit(d - s, d, rules.rate_places).alias("unmet_demand_rate"),
+    )

@@ -56,3 +56,7 @@ def undersupplied_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules = GapRules(min_demand=50)
     return revenue_loss_cells(spark, data_dir, rules).filter(F.col("zone_status") == "UNDERSUPPLIED")
+
+
+def monthly_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gap_ops.monthly_cell_gap(enriched_trips(spark, data_dir))

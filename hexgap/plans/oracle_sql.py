@@ -241,3 +241,16 @@ SELECT PULocationID AS pu_location_id, DOLocationID AS do_location_id, count(*)
 WHERE PULocationID NOT IN (SELECT location_id FROM zone_lookup) OR DOLocationID NOT IN (SELECT location_id FROM zone_lookup)
 GROUP BY 1, 2 ORDER BY trips DESC, pu_location_id, do_location_id LIMIT 10
 """
+
+MONTHLY_CELL_GAP_SQL = f"""
+WITH e AS ({ENRICHED_TRIPS_SQL}),
+ev AS (
+  SELECT h3_pickup_res8 AS h3_cell, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, 1 AS d, 0 AS s FROM e
+  UNION ALL
+  SELECT h3_dropoff_res8, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE), 0, 1 FROM e
+), t AS (SELECT h3_cell, pickup_month, CAST(sum(d) AS BIGINT) AS d, CAST(sum(s) AS BIGINT) AS s FROM ev GROUP BY ALL)
+SELECT h3_cell, pickup_month, d AS demand_trips, s AS supply_trips,
+       CASE WHEN d > 0 THEN ((2 * CAST(s AS HUGEINT) * 10000 + d) // (2 * d)) / 10000.0 END AS supply_demand_ratio,
+       CASE WHEN d > 0 THEN CASE WHEN s >= d THEN 0.0 ELSE ((2 * CAST(d - s AS HUGEINT) * 10000 + d) // (2 * d)) / 10000.0 END END AS unmet_demand_rate
+FROM t
+"""

@@ -21,9 +21,11 @@ def land_months(df: DataFrame, lake_root: str) -> None:
     Dynamic partition overwrite leaves every other month untouched, and
     landing the same rows again leaves the lake unchanged. Each write keeps
     the file schema of its input, so schema generations stay as they landed.
+    A rebalance on the month keeps files per month few, while adaptive
+    execution splits a month that holds much of the data over several tasks.
     """
     (
-        df.repartition("year", "month")
+        df.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

@@ -29,6 +29,7 @@ CASES = [
     (reports.loss_intensity, oracle_sql.LOSS_INTENSITY_SQL),
     (reports.distinct_boroughs, oracle_sql.DISTINCT_BOROUGHS_SQL),
     (reports.unmapped_trip_pairs, oracle_sql.UNMAPPED_TRIP_PAIRS_SQL),
+    (gap.monthly_cell_gap, oracle_sql.MONTHLY_CELL_GAP_SQL),
 ]
 
 
