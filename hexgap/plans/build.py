@@ -66,6 +66,14 @@ def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_enriched(spark, target)
 
 
+def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the enriched table, expose the staging view over it, and return the view's rows."""
+    target = work_dir(spark, "enriched_trips", data_dir)
+    run_trip_enrichment(spark, data_dir, target)
+    trip_ops.stage_trips(read_enriched(spark, target)).createOrReplaceTempView(STAGING_VIEW)
+    return spark.table(STAGING_VIEW)
+
+
 def build_models(spark: SparkSession, enriched: DataFrame, lookup: DataFrame, root: str, rules: GapRules = GapRules()) -> dict[str, str]:
     """Build the gap model chain from the enriched trips into tables under ``root``.
 

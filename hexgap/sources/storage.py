@@ -40,10 +40,14 @@ def work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable shared folder for the outputs of ``job`` over the tables in ``data_dir``.
 
     The same job over the same inputs always lands in the same folder, so a
-    re-run replaces its own earlier output.
+    re-run replaces its own earlier output (and a stream resumes its own
+    checkpoint). The library version is part of the path, so a changed job
+    never resumes a checkpoint written by another version.
     """
+    from hexgap import __version__
+
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/hexgap/{job}/{tag}"
+    return f"{shared_root(spark)}/hexgap/v{__version__}/{job}/{tag}"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
