@@ -204,8 +204,10 @@ def cell_polygons(cells: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
 def validate_boroughs(named: DataFrame, cells: DataFrame, features: DataFrame) -> DataFrame:
     """Each analysed cell's borough label against the zone polygon holding its centre.
 
-    When several polygons hold the centre, the smallest zone id wins, then
-    the smallest feature index.
+    Containment is even-odd with holes excluded; a centre on an edge is held
+    by every polygon it touches, so one on a shared border is never left
+    unmatched. When several polygons hold the centre, the smallest zone id
+    wins, then the smallest feature index.
     """
     centres = named.select("h3_cell", F.col("borough").alias("label_borough")).join(
         cells.select(F.col("h3_index").alias("h3_cell"), F.col("h3_centroid_lng").alias("lng"), F.col("h3_centroid_lat").alias("lat")),
@@ -216,7 +218,7 @@ def validate_boroughs(named: DataFrame, cells: DataFrame, features: DataFrame) -
         centres.filter(F.col("lng").isNotNull()).select("h3_cell", "lng", "lat"),
         features,
         ["location_id", "feature_index", "borough"],
-        boundary_inside=False,
+        boundary_inside=True,
     )
     best = hits.groupBy("h3_cell").agg(
         F.min_by("borough", F.struct(F.col("location_id"), F.col("feature_index"))).alias("located_borough")

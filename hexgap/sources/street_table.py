@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from hexgap.sources.storage import materialize
+
 STREET_SCHEMA = "osm_id bigint, version int, highway string, name string, line array<struct<lng:double,lat:double>>"
 
 
@@ -35,8 +37,8 @@ def insert_new_streets(spark: SparkSession, path: str, batch: DataFrame) -> int:
         "osm_id", "s.version", "s.highway", "s.name", "s.line"
     )
     new_rows = one_per_id.join(existing, "osm_id", "left_anti")
-    # The anti-join reads the table it appends to; a reliable checkpoint fixes the new rows first.
-    staged = new_rows.checkpoint(eager=True)
+    # The anti-join reads the table it appends to; the new rows are fixed in shared storage first.
+    staged = materialize(new_rows)
     n = staged.count()
     if n:
         staged.write.mode("append").parquet(path)

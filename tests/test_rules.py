@@ -194,3 +194,12 @@ def test_report_rounding_has_no_double_rounding(spark):
     assert rep == {"a": 0.0, "b": 0.01, "c": 0.0}
     stats = roads.road_stats_by_status(cells).first()
     assert stats.avg_road_segments == 3.7  # 11 / 3 = 3.666...
+
+
+def test_duplicate_keys_returns_every_repeated_row(spark, sf001):
+    from hexgap.operators import quality
+    from hexgap.plans import geometry
+
+    dup = quality.duplicate_keys(geometry.zone_features(spark, sf001).filter(F.col("location_id").isNotNull()), ["location_id"])
+    ids = [r.location_id for r in dup.collect()]
+    assert ids == sorted(ids) and len(ids) >= 2 and all(ids.count(i) >= 2 for i in ids)
