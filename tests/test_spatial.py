@@ -156,3 +156,50 @@ def test_hexagon_ring_is_closed_with_circumradius(spark, sf001):
     c = (np.mean([p.lng for p in ring[:6]]), np.mean([p.lat for p in ring[:6]]))
     for p in ring[:6]:
         assert math.hypot((p.lng - c[0]) * k, (p.lat - c[1]) * 111320) == pytest.approx(HexGrid().circumradius_m, rel=1e-9)
+
+
+def _ring_area_centroid(ring):
+    a2 = cx = cy = 0.0
+    x0, y0 = ring[0]
+    for (ax, ay), (bx, by) in zip(ring[:-1], ring[1:]):
+        ax, ay, bx, by = ax - x0, ay - y0, bx - x0, by - y0
+        c = ax * by - bx * ay
+        a2 += c
+        cx += (ax + bx) * c
+        cy += (ay + by) * c
+    return abs(a2) / 2, cx / (3 * a2) + x0, cy / (3 * a2) + y0
+
+
+def test_zone_centroids_equal_direct_computation(spark, sf001):
+    zones = spark.read.parquet(f"{sf001}/taxi_zones.parquet").select("feature_index", "coordinates").collect()
+    got = {r.feature_index: r for r in geometry.zone_centroids(spark, sf001).collect()}
+    for z in zones:
+        area = sx = sy = 0.0
+        for poly in z.coordinates:
+            for j, ring in enumerate(poly):
+                a, x, y = _ring_area_centroid([tuple(p) for p in ring])
+                w = a if j == 0 else -a
+                area, sx, sy = area + w, sx + w * x, sy + w * y
+        r = got[z.feature_index]
+        assert r.area_deg2 == pytest.approx(area, rel=1e-9)
+        assert r.centroid_lng == pytest.approx(sx / area, abs=1e-9) and r.centroid_lat == pytest.approx(sy / area, abs=1e-9)
+
+
+def test_borough_validation_equals_brute_force(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    feats = [
+        (r.location_id, r.feature_index, r.borough, [[[(p.lng, p.lat) for p in ring] for ring in poly] for poly in r.polygons])
+        for r in geometry.zone_features(spark, d).collect()
+    ]
+    centres = {r.h3_index: (r.h3_centroid_lng, r.h3_centroid_lat) for r in spark.read.parquet(f"{d}/hex_cells.parquet").collect()}
+    rows = geometry.borough_validation(spark, d).collect()
+    assert rows
+    for r in rows:
+        x, y = centres[r.h3_cell]
+        holders = sorted(
+            ((loc if loc is not None else -1, idx, b) for loc, idx, b, polys in feats if any(_in_polygon(x, y, p) for p in polys)),
+            key=lambda t: (t[0], t[1]),
+        )
+        located = holders[0][2] if holders else None
+        assert r.located_borough == located
+        assert r.check_result == ("unmatched" if located is None else "match" if r.label_borough == located else "mismatch")
