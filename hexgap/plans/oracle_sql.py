@@ -157,11 +157,6 @@ SELECT year, month, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
 FROM ({NORMALIZED_TRIPS_SQL}) GROUP BY ALL
 """
 
-TEMPORAL_PATTERNS_TOTALS_SQL = f"""
-SELECT day_of_week, hour_of_day, CAST(sum(demand_trips) AS BIGINT) AS total_demand_trips, CAST(sum(supply_trips) AS BIGINT) AS total_supply_trips,
-       count(*) FILTER (WHERE supply_trips < demand_trips) AS undersupplied_cell_count, count(DISTINCT h3_cell) AS active_cell_count
-FROM ({BUCKET_GAP_SQL}) WHERE demand_trips > 0 GROUP BY ALL
-"""
 
 STAGED_TRIPS_SQL = f"""
 SELECT h3_pickup_res8, h3_dropoff_res8, day_of_week, hour_of_day, PULocationID AS pu_location_id, DOLocationID AS do_location_id,
@@ -254,3 +249,27 @@ SELECT h3_cell, pickup_month, d AS demand_trips, s AS supply_trips,
        CASE WHEN d > 0 THEN CASE WHEN s >= d THEN 0.0 ELSE ((2 * CAST(d - s AS HUGEINT) * 10000 + d) // (2 * d)) / 10000.0 END END AS unmet_demand_rate
 FROM t
 """
+
+# The weekly profile without its mean and median ratios (those are checked exactly in the tests).
+TEMPORAL_PATTERN_COUNTS_SQL = f"""
+WITH g AS (SELECT * FROM ({BUCKET_GAP_SQL}) WHERE demand_trips > 0),
+t AS (
+  SELECT day_of_week, hour_of_day, CAST(sum(demand_trips) AS BIGINT) AS total_demand_trips, CAST(sum(supply_trips) AS BIGINT) AS total_supply_trips,
+         count(*) FILTER (WHERE supply_trips < demand_trips) AS undersupplied_cell_count, count(DISTINCT h3_cell) AS active_cell_count
+  FROM g GROUP BY ALL)
+SELECT day_of_week, hour_of_day, total_demand_trips, total_supply_trips,
+       undersupplied_cell_count, active_cell_count,
+       ((2 * CAST(undersupplied_cell_count AS HUGEINT) * 10000 + active_cell_count) // (2 * active_cell_count)) / 10000.0 AS undersupply_cell_rate
+FROM t
+"""
+
+PARENT_CELL_ROLLUP_SQL = f"""
+WITH g AS (
+  SELECT *, lower(hex((CAST('0x' || h3_cell AS UBIGINT) & ~(CAST(15 AS UBIGINT) << 52)) | (CAST(7 AS UBIGINT) << 52) | CAST(16777215 AS UBIGINT))) AS parent_cell
+  FROM ({BUCKET_GAP_SQL})),
+t AS (SELECT parent_cell, count(DISTINCT h3_cell) AS child_cells, CAST(sum(demand_trips) AS BIGINT) AS d, CAST(sum(supply_trips) AS BIGINT) AS s FROM g GROUP BY 1)
+SELECT parent_cell, child_cells, d AS total_demand_trips, s AS total_supply_trips,
+       CASE WHEN d > 0 THEN ((2 * CAST(s AS HUGEINT) * 10000 + d) // (2 * d)) / 10000.0 END AS supply_demand_ratio,
+       CASE WHEN d > 0 THEN CASE WHEN s >= d THEN 0.0 ELSE ((2 * CAST(d - s AS HUGEINT) * 10000 + d) // (2 * d)) / 10000.0 END END AS unmet_demand_rate
+FROM t
+"""

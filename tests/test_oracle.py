@@ -30,6 +30,7 @@ CASES = [
     (reports.distinct_boroughs, oracle_sql.DISTINCT_BOROUGHS_SQL),
     (reports.unmapped_trip_pairs, oracle_sql.UNMAPPED_TRIP_PAIRS_SQL),
     (gap.monthly_cell_gap, oracle_sql.MONTHLY_CELL_GAP_SQL),
+    (gap.parent_cell_rollup, oracle_sql.PARENT_CELL_ROLLUP_SQL),
 ]
 
 
@@ -38,9 +39,40 @@ def test_matches_duckdb(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001, sql))
 
 
-def test_temporal_totals_match_duckdb(spark, sf001):
-    cols = ["day_of_week", "hour_of_day", "total_demand_trips", "total_supply_trips", "undersupplied_cell_count", "active_cell_count"]
-    assert_same_rows(gap.temporal_patterns(spark, sf001).select(*cols), duck(sf001, oracle_sql.TEMPORAL_PATTERNS_TOTALS_SQL), cols)
+def test_temporal_patterns_match_duckdb(spark, sf001):
+    cols = ["day_of_week", "hour_of_day", "total_demand_trips", "total_supply_trips",
+            "undersupplied_cell_count", "active_cell_count", "undersupply_cell_rate"]
+    assert_same_rows(gap.temporal_patterns(spark, sf001).select(*cols), duck(sf001, oracle_sql.TEMPORAL_PATTERN_COUNTS_SQL), cols)
+
+
+def test_temporal_mean_ratio_is_exact(spark, sf001):
+    from fractions import Fraction
+
+    from pyspark.sql import functions as F
+
+    g = gap.bucket_gap(spark, sf001).filter(F.col("demand_trips") > 0)
+    sums = {}
+    for r in g.select("day_of_week", "hour_of_day", "supply_trips", "demand_trips").collect():
+        t, n = sums.get((r[0], r[1]), (Fraction(0), 0))
+        sums[(r[0], r[1])] = (t + Fraction(r[2], r[3]), n + 1)
+    for r in gap.temporal_patterns(spark, sf001).collect():
+        t, n = sums[(r.day_of_week, r.hour_of_day)]
+        q = t / n * 10000
+        assert r.avg_supply_demand_ratio == ((2 * q.numerator + q.denominator) // (2 * q.denominator)) / 10000
+
+
+def test_temporal_median_is_a_ratio_near_the_middle(spark, sf001):
+    from pyspark.sql import functions as F
+
+    g = gap.bucket_gap(spark, sf001).filter(F.col("demand_trips") > 0)
+    ratios = {}
+    for r in g.select("day_of_week", "hour_of_day", "bucket_supply_demand_ratio").collect():
+        ratios.setdefault((r[0], r[1]), []).append(r[2])
+    for r in gap.temporal_patterns(spark, sf001).collect():
+        values = sorted(ratios[(r.day_of_week, r.hour_of_day)])
+        n = len(values)
+        ranks = [k + 1 for k, v in enumerate(values) if v == r.median_supply_demand_ratio]
+        assert ranks and min(abs(k - n / 2) for k in ranks) <= 0.01 * n + 1
 
 
 def test_landed_file_audit_at_sf01(spark, data_root):
