@@ -17,7 +17,6 @@ from hexgap.functions import geometry as geo
 from hexgap.functions.grid import hexagon_ring, parent_cell, plane_x, plane_y, tile_of, tile_span
 from hexgap.sources.storage import materialize
 
-POINTS = "array<array<array<struct<lng:double,lat:double>>>>"
 # Side of the square tiles used to pair polygons and points, in degrees.
 DEGREE_TILE = 0.01
 
