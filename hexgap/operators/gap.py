@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hexgap.config import GapRules
 from hexgap.functions.rounding import clamp_unit, exact_mean, round_ratio
+from hexgap.sources.storage import bounded_broadcast
 
 BUCKET = ("h3_cell", "day_of_week", "hour_of_day")
 _UNIT_SCALE = 6
@@ -151,7 +152,7 @@ def primary_zone(lookup: DataFrame) -> DataFrame:
 
 def gap_cells_named(cells: DataFrame, lookup: DataFrame) -> DataFrame:
     """Label each cell with its primary zone's name and borough; unmatched cells keep NULLs."""
-    names = F.broadcast(primary_zone(lookup))  # one row per lookup cell: bounded by the lookup
+    names = bounded_broadcast(primary_zone(lookup))
     return cells.join(names, "h3_cell", "left").select(
         "h3_cell",
         "zone_name",
