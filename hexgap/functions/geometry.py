@@ -17,8 +17,8 @@ def point(lng: Column, lat: Column) -> Column:
 
 
 def _edges(ring: Column) -> Column:
-    """Indices 0 .. n-2 of the edges (ring[i], ring[i+1]) of a closed ring."""
-    return F.sequence(F.lit(0), F.greatest(F.size(ring) - 2, F.lit(0)))
+    """Indices 0 .. n-2 of the edges (ring[i], ring[i+1]) of a closed ring; none when n < 2."""
+    return F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(F.array().cast("array<int>"))
 
 
 def _cross(ax: Column, ay: Column, bx: Column, by: Column, px: Column, py: Column) -> Column:
@@ -32,8 +32,8 @@ def ring_area_centroid(ring: Column) -> Column:
     Coordinates are shifted by the first vertex before the products, which
     keeps the sums exact to more digits without changing the result.
     """
-    x0 = ring[0]["lng"]
-    y0 = ring[0]["lat"]
+    x0 = F.get(ring, 0)["lng"]
+    y0 = F.get(ring, 0)["lat"]
     init = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
 
     def step(acc: Column, i: Column) -> Column:
@@ -89,8 +89,9 @@ def point_in_ring(px: Column, py: Column, ring: Column) -> Column:
 
 def point_in_polygon(px: Column, py: Column, polygon: Column, boundary_inside: bool = True) -> Column:
     """Inside the outer ring and outside every hole; points on any ring count when ``boundary_inside``."""
-    holes = F.slice(polygon, 2, F.size(polygon) - 1)
-    inside = point_in_ring(px, py, polygon[0]) & ~F.exists(holes, lambda r: point_in_ring(px, py, r))
+    holes = F.slice(polygon, 2, F.greatest(F.size(polygon) - 1, F.lit(0)))
+    outer = F.coalesce(F.get(polygon, 0), F.array().cast("array<struct<lng:double,lat:double>>"))
+    inside = point_in_ring(px, py, outer) & ~F.exists(holes, lambda r: point_in_ring(px, py, r))
     if not boundary_inside:
         return inside
     return F.exists(polygon, lambda r: point_on_ring(px, py, r)) | inside

@@ -108,8 +108,8 @@ def zone_centroids(features: DataFrame) -> DataFrame:
 
 def polygon_parts(features: DataFrame, keep: list[str]) -> DataFrame:
     """One row per polygon of each feature with its envelope tiles (degree tiles) exploded."""
-    parts = features.select(*keep, F.explode("polygons").alias("polygon"))
-    env = geo.envelope(F.col("polygon")[0])
+    parts = features.select(*keep, F.explode("polygons").alias("polygon")).filter(F.size(F.get(F.col("polygon"), 0)) >= 4)
+    env = geo.envelope(F.get(F.col("polygon"), 0))
     parts = parts.withColumn("env", env)
     return parts.select(
         *keep,
