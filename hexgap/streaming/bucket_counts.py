@@ -37,7 +37,7 @@ def run_bucket_counts(
     lookup: DataFrame,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> None:
     """Fold every landed file not yet processed into the running counts, then stop."""
 

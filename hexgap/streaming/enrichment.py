@@ -16,7 +16,7 @@ from hexgap.operators import trips as trip_ops
 from hexgap.streaming.sources import LandingFeed, read_trip_stream
 
 
-def enriched_stream(spark: SparkSession, feeds: list[LandingFeed], lookup: DataFrame, max_files_per_trigger: int = 1) -> DataFrame:
+def enriched_stream(spark: SparkSession, feeds: list[LandingFeed], lookup: DataFrame, max_files_per_trigger: int = 1000) -> DataFrame:
     """Streaming enriched trips: the batch enrichment applied to each landed file."""
     return trip_ops.enrich_trips(read_trip_stream(spark, feeds, max_files_per_trigger), lookup, CleaningRules())
 
@@ -27,7 +27,7 @@ def run_incremental_enrichment(
     lookup: DataFrame,
     target: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> None:
     """Process every landed file not yet processed, append to ``target``, and stop."""
     query = (

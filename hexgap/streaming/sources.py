@@ -29,7 +29,7 @@ def feed_from_sample(spark: SparkSession, folder: str, glob: str) -> LandingFeed
     return LandingFeed(folder, glob, schema)
 
 
-def read_trip_stream(spark: SparkSession, feeds: list[LandingFeed], max_files_per_trigger: int = 1) -> DataFrame:
+def read_trip_stream(spark: SparkSession, feeds: list[LandingFeed], max_files_per_trigger: int = 1000) -> DataFrame:
     """Union of normalised file streams; each file is processed exactly once per checkpoint."""
     streams = []
     for feed in feeds:

@@ -27,14 +27,14 @@ def test_incremental_and_counts_survive_restarts(spark, sf0001, scratch):
     feeds = [feed_from_sample(spark, landing, "later-*.parquet"), feed_from_sample(spark, landing, "early-*.parquet")]
     lookup = trips.zone_lookup(spark, sf0001)
     table, counts = f"{scratch}/enriched", f"{scratch}/counts"
-    run_incremental_enrichment(spark, feeds, lookup, table, f"{scratch}/ck1")
-    run_bucket_counts(spark, feeds, lookup, counts, f"{scratch}/ck2")
+    run_incremental_enrichment(spark, feeds, lookup, table, f"{scratch}/ck1", max_files_per_trigger=1)
+    run_bucket_counts(spark, feeds, lookup, counts, f"{scratch}/ck2", max_files_per_trigger=1)
     # more files land; both jobs restart from their checkpoints, and a rerun with nothing new changes nothing
     _land_in_parts(f"{sf0001}/yellow_trips.parquet", landing, "later", 4, 2, 4)
     _land_in_parts(f"{sf0001}/yellow_trips_jan.parquet", landing, "early", 2, 1, 2)
     for _ in range(2):
-        run_incremental_enrichment(spark, feeds, lookup, table, f"{scratch}/ck1")
-        run_bucket_counts(spark, feeds, lookup, counts, f"{scratch}/ck2")
+        run_incremental_enrichment(spark, feeds, lookup, table, f"{scratch}/ck1", max_files_per_trigger=1)
+        run_bucket_counts(spark, feeds, lookup, counts, f"{scratch}/ck2", max_files_per_trigger=1)
     batch = trips.enriched_trips(spark, sf0001)
     streamed = spark.read.parquet(table).select(*ENRICHED_COLUMNS)
     assert streamed.count() == batch.count()
