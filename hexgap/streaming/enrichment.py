@@ -10,6 +10,7 @@ static, size-checked broadcast joined to the stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexgap.config import CleaningRules
 from hexgap.operators import trips as trip_ops
@@ -29,10 +30,15 @@ def run_incremental_enrichment(
     checkpoint: str,
     max_files_per_trigger: int = 1000,
 ) -> None:
-    """Process every landed file not yet processed, append to ``target``, and stop."""
+    """Process every landed file not yet processed, append to ``target``, and stop.
+
+    ``target`` has the layout of the batch enriched table: partitioned by
+    pickup date.
+    """
+    enriched = enriched_stream(spark, feeds, lookup, max_files_per_trigger).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
     query = (
-        enriched_stream(spark, feeds, lookup, max_files_per_trigger)
-        .writeStream.format("parquet")
+        enriched.writeStream.format("parquet")
+        .partitionBy("pickup_date")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
