@@ -284,3 +284,31 @@ def hub_loss_summary(hubs: DataFrame, near: DataFrame) -> DataFrame:
             F.coalesce(F.col("_loss").cast("double"), F.lit(0.0)).alias("loss_usd"),
         )
     )
+
+
+def index_zones(features: DataFrame, cells: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
+    """Index each zone feature to grid cells: its centroid's cell and the cells whose centres it holds.
+
+    Uses the given resolution-8 cell table as the grid: points go to the
+    cell with the nearest centre, polygons to the cells whose centres lie
+    inside them (edges count). Each feature's cell list is bounded by the
+    grid. Features that hold no centre get an empty list.
+    """
+    cent = features.select("feature_index", "location_id", multipolygon_centroid(F.col("polygons")).alias("c"))
+    pts = cent.filter(F.col("c.lng").isNotNull()).select("feature_index", F.col("c.lng").alias("lng"), F.col("c.lat").alias("lat"))
+    centroid_cell = nearest_cells(pts, cells, "feature_index", grid).withColumnRenamed("h3_res8", "centroid_cell")
+    centres = cells.select("h3_index", F.col("h3_centroid_lng").alias("lng"), F.col("h3_centroid_lat").alias("lat"))
+    held = points_in_zones(centres, features, ["feature_index"], boundary_inside=True)
+    filled = held.groupBy("feature_index").agg(F.array_sort(F.collect_set("h3_index")).alias("cells"))
+    return (
+        cent.select("feature_index", "location_id")
+        .join(centroid_cell, "feature_index", "left")
+        .join(filled, "feature_index", "left")
+        .select(
+            "feature_index",
+            "location_id",
+            "centroid_cell",
+            F.coalesce(F.col("cells"), F.array().cast("array<string>")).alias("cells"),
+        )
+        .withColumn("cell_count", F.size("cells"))
+    )

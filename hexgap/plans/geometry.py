@@ -79,3 +79,8 @@ def cells_near_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hub_loss_summary(read_table(spark, data_dir, "transit_hubs"), _near_hubs(spark, data_dir))
+
+
+def h3_cell_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone feature indexed to resolution-8 cell ids of the grid table."""
+    return spatial.index_zones(zone_features(spark, data_dir), read_table(spark, data_dir, "hex_cells"))

@@ -203,3 +203,16 @@ def test_borough_validation_equals_brute_force(spark, data_root):
         located = holders[0][2] if holders else None
         assert r.located_borough == located
         assert r.check_result == ("unmatched" if located is None else "match" if r.label_borough == located else "mismatch")
+
+
+def test_zone_index_agrees_with_lookup_and_polyfill(spark, sf001):
+    idx = geometry.h3_cell_indexing(spark, sf001)
+    rows = idx.collect()
+    assert len(rows) == 265 and all(r.cell_count == len(r.cells) for r in rows)
+    lookup = {r.location_id: r.h3_res8 for r in geometry.zone_lookup_build(spark, sf001).collect()}
+    first = {}
+    for r in sorted(rows, key=lambda r: r.feature_index):
+        first.setdefault(r.location_id, r)
+    assert all(first[k].centroid_cell == v for k, v in lookup.items())
+    union = {c for r in rows for c in r.cells}
+    assert union == {r.h3_index for r in geometry.zone_grid(spark, sf001).collect()}
