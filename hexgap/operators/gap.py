@@ -116,15 +116,27 @@ def rate_columns(d: Column, s: Column, places: int) -> tuple[Column, Column, Col
     return ratio, unmet, over
 
 
+def significant_cells(totals: DataFrame, min_demand: int) -> DataFrame:
+    """Cells whose total demand is at least ``min_demand``, whatever their supply."""
+    return totals.filter(F.col("total_demand_trips") >= min_demand)
+
+
+def rank_cells(scored: DataFrame) -> DataFrame:
+    """``gap_rank``: by rounded unmet rate, then demand, both descending; ties share a rank.
+
+    A window over all kept cells, whose number is bounded by the grid.
+    """
+    order = Window.orderBy(F.col("unmet_demand_rate").desc(), F.col("total_demand_trips").desc())
+    return scored.withColumn("gap_rank", F.rank().over(order).cast("int"))
+
+
 def gap_cells(gap: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
     """Busy cells scored, classified and ranked.
 
     Cells with at least ``min_demand`` pickups are kept. Status and rank use
-    the rates already rounded to ``rate_places``. The rank orders by unmet
-    rate, then demand, both descending; ties share a rank. The rank is a
-    window over the kept cells, whose number is bounded by the grid.
+    the rates already rounded to ``rate_places``.
     """
-    totals = cell_totals(gap).filter(F.col("total_demand_trips") >= rules.min_demand)
+    totals = significant_cells(cell_totals(gap), rules.min_demand)
     d, s = F.col("total_demand_trips"), F.col("total_supply_trips")
     ratio, unmet, over = rate_columns(d, s, rules.rate_places)
     scored = totals.select(
@@ -138,8 +150,7 @@ def gap_cells(gap: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
         "active_time_buckets",
         "undersupplied_buckets",
     ).withColumn("zone_status", status_of(F.col("supply_demand_ratio"), rules))
-    order = Window.orderBy(F.col("unmet_demand_rate").desc(), F.col("total_demand_trips").desc())
-    return scored.withColumn("gap_rank", F.rank().over(order).cast("int"))
+    return rank_cells(scored)
 
 
 def primary_zone(lookup: DataFrame) -> DataFrame:
@@ -195,9 +206,14 @@ def revenue_loss_cells(named: DataFrame, rules: GapRules = GapRules()) -> DataFr
         loss_dec.cast("decimal(38,2)").alias("_loss"),
         trips.alias("estimated_unmet_trips"),
     )
+    return with_total_loss(out)
+
+
+def with_total_loss(priced: DataFrame) -> DataFrame:
+    """Repeat the grand total of the decimal ``_loss`` on every row (a window at cell grain)."""
     total = F.sum("_loss").over(Window.partitionBy())
-    return out.select(
-        *[c for c in out.columns if c not in ("_loss", "estimated_unmet_trips")],
+    return priced.select(
+        *[c for c in priced.columns if c not in ("_loss", "estimated_unmet_trips")],
         F.col("_loss").cast("double").alias("estimated_revenue_loss_usd"),
         "estimated_unmet_trips",
         total.cast("double").alias("total_revenue_loss_usd"),

@@ -136,8 +136,12 @@ def polyfill_cells(features: DataFrame, cells: DataFrame, grid: HexGrid = HexGri
     """Grid cells whose centre lies in the union of all zone polygons (edges count as inside)."""
     pts = cells.select("h3_index", "h3_centroid_lat", "h3_centroid_lng", F.col("h3_centroid_lng").alias("lng"), F.col("h3_centroid_lat").alias("lat"))
     hits = points_in_zones(pts, features, ["feature_index"], boundary_inside=True)
-    inside = hits.select("h3_index", "h3_centroid_lat", "h3_centroid_lng").distinct()
-    return inside.select(
+    return grid_attributes(hits.select("h3_index", "h3_centroid_lat", "h3_centroid_lng").distinct(), grid)
+
+
+def grid_attributes(cells: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
+    """Centre, resolution and resolution-7 parent id of each cell."""
+    return cells.select(
         "h3_index",
         "h3_centroid_lat",
         "h3_centroid_lng",
