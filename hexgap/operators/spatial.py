@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hexgap.config import HexGrid, HubRules
 from hexgap.functions import geometry as geo
 from hexgap.functions.grid import hexagon_ring, parent_cell, plane_x, plane_y, tile_of, tile_span
-from hexgap.sources.storage import materialize
+from hexgap.sources.storage import bounded_broadcast, materialize
 
 # Side of the square tiles used to pair polygons and points, in degrees.
 DEGREE_TILE = 0.01
@@ -126,7 +126,7 @@ def points_in_zones(points: DataFrame, features: DataFrame, keep: list[str], bou
     ``keep`` columns. Pairs are found by a degree-tile equi-join.
     """
     tiled = points.withColumn("tx", tile_of(F.col("lng"), DEGREE_TILE)).withColumn("ty", tile_of(F.col("lat"), DEGREE_TILE))
-    parts = polygon_parts(features, keep)
+    parts = bounded_broadcast(polygon_parts(features, keep))  # zone polygons: a fixed dimension
     pairs = tiled.join(parts, ["tx", "ty"])
     inside = geo.point_in_polygon(F.col("lng"), F.col("lat"), F.col("polygon"), boundary_inside)
     return pairs.filter(inside).drop("tx", "ty", "polygon")
@@ -170,6 +170,7 @@ def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid =
     tiled_cells = cells.select("h3_index", cx.alias("cx"), cy.alias("cy")).select(
         "h3_index", "cx", "cy", tile_of(F.col("cx"), side).alias("tx"), tile_of(F.col("cy"), side).alias("ty")
     )
+    grid_tiles = bounded_broadcast(tiled_cells)  # grid cells: a fixed dimension
     remaining = materialize(points.select(key, plane_x(F.col("lng"), grid.plane).alias("px"), plane_y(F.col("lat"), grid.plane).alias("py")))
     found = []
     for w in widths:
@@ -177,7 +178,7 @@ def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid =
         pts = remaining.select(key, "px", "py", F.explode(F.transform(around, lambda d: tile_of(F.col("px"), side) + d)).alias("tx"))
         pts = pts.select(key, "px", "py", "tx", F.explode(F.transform(around, lambda d: tile_of(F.col("py"), side) + d)).alias("ty"))
         d2 = (F.col("px") - F.col("cx")) ** 2 + (F.col("py") - F.col("cy")) ** 2
-        best = pts.join(tiled_cells, ["tx", "ty"]).groupBy(key).agg(F.min_by(F.struct(d2.alias("d2"), F.col("h3_index")), F.struct(d2, F.col("h3_index"))).alias("b"))
+        best = pts.join(grid_tiles, ["tx", "ty"]).groupBy(key).agg(F.min_by(F.struct(d2.alias("d2"), F.col("h3_index")), F.struct(d2, F.col("h3_index"))).alias("b"))
         sure = materialize(best.filter(F.col("b.d2") <= F.lit((w * side) ** 2)).select(key, F.col("b.h3_index").alias("h3_res8")))
         found.append(sure)
         remaining = materialize(remaining.join(sure.select(key), key, "left_anti"))
@@ -256,7 +257,7 @@ def cells_near_hubs(under: DataFrame, cells: DataFrame, hubs: DataFrame, rules:
     h = hubs.select(F.col("name").alias("hub_name"), F.col("lng").alias("hub_lng"), F.col("lat").alias("hub_lat"))
     h = h.select("*", F.explode(tile_span(hx - reach, hx + reach, side)).alias("tx"))
     h = h.select("*", F.explode(tile_span(hy - reach, hy + reach, side)).alias("ty"))
-    pairs = c.join(h, ["tx", "ty"])
+    pairs = c.join(bounded_broadcast(h), ["tx", "ty"])  # hub search tiles: a fixed dimension
     dist = geo.haversine_m(F.col("hub_lng"), F.col("hub_lat"), F.col("h3_centroid_lng"), F.col("h3_centroid_lat"), rules.earth_radius_m)
     near = pairs.filter(dist <= rules.radius_m)
     ring = hexagon_ring(F.col("h3_centroid_lng"), F.col("h3_centroid_lat"), grid)
