@@ -278,12 +278,20 @@ def temporal_patterns(gap: DataFrame, rules: GapRules = GapRules()) -> DataFrame
     )
 
 
-def parent_cell_rollup(gap: DataFrame, parent: Column, rules: GapRules = GapRules()) -> DataFrame:
-    """Bucket gap rolled up to parent cells, with no volume floor; rates from totals."""
-    agg = gap.groupBy(parent.alias("parent_cell")).agg(
-        F.count_distinct("h3_cell").alias("child_cells"),
-        F.sum("demand_trips").cast("bigint").alias("total_demand_trips"),
-        F.sum("supply_trips").cast("bigint").alias("total_supply_trips"),
+def parent_cell_rollup(gap: DataFrame, parent, rules: GapRules = GapRules()) -> DataFrame:
+    """Bucket gap rolled up to parent cells, with no volume floor; rates from totals.
+
+    Buckets are summed per cell first, then cells per parent, so child cells
+    are counted without a distinct aggregate. ``parent`` maps ``h3_cell`` to
+    the parent id.
+    """
+    per_cell = gap.groupBy("h3_cell").agg(
+        F.sum("demand_trips").alias("d"), F.sum("supply_trips").alias("s")
+    )
+    agg = per_cell.groupBy(parent.alias("parent_cell")).agg(
+        F.count(F.lit(1)).alias("child_cells"),
+        F.sum("d").cast("bigint").alias("total_demand_trips"),
+        F.sum("s").cast("bigint").alias("total_supply_trips"),
     )
     d, s = F.col("total_demand_trips"), F.col("total_supply_trips")
     return agg.select(
@@ -306,10 +314,22 @@ def top_pickup_cells(trips: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_cell_gap(trips: DataFrame, gap: DataFrame, k: int = 5) -> DataFrame:
-    """Every gap bucket of the ``k`` busiest pickup cells, ordered by cell, weekday, hour."""
-    top = F.broadcast(top_pickup_cells(trips, k).select("h3_cell"))  # at most k rows
-    return gap.join(top, "h3_cell", "left_semi").orderBy(*BUCKET)
+def top_cell_gap(gap: DataFrame, k: int = 5) -> DataFrame:
+    """Every gap bucket of the ``k`` busiest pickup cells, ordered by cell, weekday, hour.
+
+    A cell's pickups are the sum of its buckets' demand (every enriched trip
+    is one demand event at its pickup cell), so the ranking reads only the
+    bucket table; ties go to the smaller cell id.
+    """
+    busiest = (
+        gap.groupBy("h3_cell")
+        .agg(F.sum("demand_trips").alias("pickups"))
+        .filter(F.col("pickups") > 0)
+        .orderBy(F.col("pickups").desc(), F.col("h3_cell").asc())
+        .limit(k)
+        .select("h3_cell")
+    )
+    return gap.join(F.broadcast(busiest), "h3_cell", "left_semi").orderBy(*BUCKET)  # at most k rows broadcast
 
 
 def frequency_table(trips: DataFrame, column: str, name: str = "trips") -> DataFrame:

@@ -116,14 +116,20 @@ def borough_gap_summary(cells: DataFrame, rules: GapRules = GapRules()) -> DataF
 def unmapped_zone_report(cleaned: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per trip end, zone ids with no lookup row and the cleaned trips carrying them.
 
-    Trips are counted per zone first, so only one row per zone reaches the anti-join.
+    Both ends are counted in one pass (each trip emits a pickup and a
+    drop-off zone); only one row per (end, zone) reaches the anti-join.
     """
     ids = lookup.select(F.col("location_id").cast("bigint").alias("location_id"))
-    ends = []
-    for end, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
-        per_zone = cleaned.groupBy(F.col(column).alias("location_id")).agg(F.count(F.lit(1)).alias("trips"))
-        ends.append(per_zone.join(ids, "location_id", "left_anti").select(F.lit(end).alias("trip_end"), "location_id", "trips"))
-    return ends[0].unionByName(ends[1])
+    ends = cleaned.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("pickup").alias("trip_end"), F.col("PULocationID").alias("location_id")),
+                F.struct(F.lit("dropoff").alias("trip_end"), F.col("DOLocationID").alias("location_id")),
+            )
+        )
+    )
+    per_zone = ends.groupBy("trip_end", "location_id").agg(F.count(F.lit(1)).alias("trips"))
+    return per_zone.join(ids, "location_id", "left_anti").select("trip_end", "location_id", "trips")
 
 
 def unmapped_trip_pairs(cleaned: DataFrame, lookup: DataFrame, k: int = 10) -> DataFrame:

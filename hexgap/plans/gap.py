@@ -9,7 +9,7 @@ from hexgap.config import GapRules
 from hexgap.functions.grid import parent_cell
 from hexgap.operators import gap as gap_ops
 from hexgap.plans.trips import enriched_trips
-from hexgap.sources.storage import read_table
+from hexgap.sources.storage import materialize, read_table
 
 
 def demand_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,12 @@ def revenue_loss_cells(spark: SparkSession, data_dir: str, rules: GapRules = Gap
 
 
 def temporal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gap_ops.temporal_patterns(bucket_gap(spark, data_dir))
+    # the bucket table (bounded by cells x 168) feeds two aggregations; computed once
+    return gap_ops.temporal_patterns(materialize(bucket_gap(spark, data_dir)))
 
 
 def top_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = enriched_trips(spark, data_dir)
-    return gap_ops.top_cell_gap(trips, gap_ops.bucket_gap(trips), 5)
+    return gap_ops.top_cell_gap(materialize(bucket_gap(spark, data_dir)), 5)
 
 
 def parent_cell_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hexgap.operators import spatial
 from hexgap.operators.quality import check_row_count
 from hexgap.plans.gap import gap_cells_named, revenue_loss_cells
-from hexgap.sources.storage import read_table, work_dir
+from hexgap.sources.storage import materialize, read_table, work_dir
 from hexgap.sources.zones import read_lookup_csv, write_grid, write_lookup_csv
 
 GRID_CELL_RANGE = (900, 1200)
@@ -59,9 +59,8 @@ def cell_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borough_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spatial.validate_boroughs(
-        gap_cells_named(spark, data_dir), read_table(spark, data_dir, "hex_cells"), zone_features(spark, data_dir)
-    )
+    named = materialize(gap_cells_named(spark, data_dir))  # read twice; bounded by the grid
+    return spatial.validate_boroughs(named, read_table(spark, data_dir, "hex_cells"), zone_features(spark, data_dir))
 
 
 def _near_hubs(spark: SparkSession, data_dir: str) -> DataFrame:

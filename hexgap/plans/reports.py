@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexgap.operators import drift, quality, reports
 from hexgap.operators import trips as trip_ops
-from hexgap.plans.gap import gap_cells, revenue_loss_cells
+from hexgap.plans.gap import revenue_loss_cells
 from hexgap.plans.trips import TRIP_TABLES, clean_trips, enriched_trips, normalized_trips
 from hexgap.sources.storage import read_table, table_path
 
@@ -64,7 +64,7 @@ def trip_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = trip_ops.stage_trips(enriched_trips(spark, data_dir))
-    return quality.mart_data_tests(staged, gap_cells(spark, data_dir))
+    return quality.mart_data_tests_one_pass(staged)
 
 
 def landed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,16 @@ def test_spatial_joins_are_equi_joins(spark, sf001):
     for df in (streets.road_density(spark, sf001), geometry.zone_grid(spark, sf001), geometry.cells_near_hubs(spark, sf001)):
         plan = plan_of(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _trip_scans(df) -> int:
+    df.collect()
+    locations = [line for line in plan_of(df).splitlines() if line.startswith("Location")]
+    return sum("yellow_trips.parquet" in line for line in locations)
+
+
+def test_queries_read_the_trips_once(spark, sf001):
+    from hexgap.plans import reports
+
+    for job in (gap.bucket_gap, gap.parent_cell_rollup, gap.revenue_loss_cells, reports.unmapped_zone_report, reports.cleaning_funnel if hasattr(reports, "cleaning_funnel") else gap.gap_cells):
+        assert _trip_scans(job(spark, sf001)) == 1, job.__name__

@@ -203,3 +203,25 @@ def test_duplicate_keys_returns_every_repeated_row(spark, sf001):
     dup = quality.duplicate_keys(geometry.zone_features(spark, sf001).filter(F.col("location_id").isNotNull()), ["location_id"])
     ids = [r.location_id for r in dup.collect()]
     assert ids == sorted(ids) and len(ids) >= 2 and all(ids.count(i) >= 2 for i in ids)
+
+
+def test_one_pass_data_tests_equal_two_pass(spark, sf001):
+    from hexgap.operators import quality
+    from hexgap.plans.trips import enriched_trips
+
+    staged = trip_ops.stage_trips(enriched_trips(spark, sf001))
+    one = {r.test_name: r.failing_rows for r in quality.mart_data_tests_one_pass(staged).collect()}
+    two = {r.test_name: r.failing_rows for r in quality.mart_data_tests(staged, gap_ops.gap_cells(gap_ops.bucket_gap(staged))).collect()}
+    assert one == two and len(one) == 10
+
+
+def test_top_cell_gap_from_buckets_equals_ranking_trips(spark, sf001):
+    from hexgap.plans.trips import enriched_trips
+
+    trips = enriched_trips(spark, sf001)
+    gap = gap_ops.bucket_gap(trips)
+    top = [r.h3_cell for r in gap_ops.top_pickup_cells(trips, 5).collect()]
+    rows = gap_ops.top_cell_gap(gap, 5).collect()
+    assert sorted({r.h3_cell for r in rows}) == sorted(top)
+    assert [(r.h3_cell, r.day_of_week, r.hour_of_day) for r in rows] == sorted((r.h3_cell, r.day_of_week, r.hour_of_day) for r in rows)
+    assert len(rows) == gap.filter(F.col("h3_cell").isin(top)).count()
