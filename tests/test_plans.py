@@ -39,7 +39,7 @@ def _trip_scans(df) -> int:
 
 
 def test_queries_read_the_trips_once(spark, sf001):
-    from hexgap.plans import reports
+    from hexgap.plans import reports, trips
 
-    for job in (gap.bucket_gap, gap.parent_cell_rollup, gap.revenue_loss_cells, reports.unmapped_zone_report, reports.cleaning_funnel if hasattr(reports, "cleaning_funnel") else gap.gap_cells):
+    for job in (gap.bucket_gap, gap.parent_cell_rollup, gap.revenue_loss_cells, reports.unmapped_zone_report, trips.cleaning_funnel):
         assert _trip_scans(job(spark, sf001)) == 1, job.__name__
