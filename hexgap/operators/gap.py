@@ -337,23 +337,28 @@ def frequency_table(trips: DataFrame, column: str, name: str = "trips") -> DataF
     return trips.groupBy(column).agg(F.count(F.lit(1)).alias(name)).orderBy(column)
 
 
-def bucket_totals(trips: DataFrame) -> DataFrame:
+def bucket_totals(trips: DataFrame, flags: dict[str, Column] | None = None) -> DataFrame:
     """Per cell and bucket, everything the demand, supply and gap tables need, in one pass.
 
     Each trip emits a pickup event (carrying its fare and distance) and a
     drop-off event; one aggregation sums both sides. The result is bounded by
-    cells x 168 buckets whatever the number of trips.
+    cells x 168 buckets whatever the number of trips. Optional ``flags``
+    (name -> row predicate) are counted on pickup events, one per trip, as
+    columns ``_flag_<i>`` in the order given.
     """
+    flags = flags or {}
     fare, dist = _units(F.col("fare_amount")), _units(F.col("trip_distance"))
     pick = F.struct(
         F.col("h3_pickup_res8").alias("h3_cell"), F.lit(1).alias("d"), F.lit(0).alias("s"),
         fare.alias("fare"), dist.alias("dist"),
         F.col("fare_amount").isNotNull().cast("int").alias("nf"), F.col("trip_distance").isNotNull().cast("int").alias("nd"),
+        *[F.coalesce(cond, F.lit(False)).cast("int").alias(f"_flag_{i}") for i, cond in enumerate(flags.values())],
     )
     drop = F.struct(
         F.col("h3_dropoff_res8").alias("h3_cell"), F.lit(0).alias("d"), F.lit(1).alias("s"),
         F.lit(None).cast("bigint").alias("fare"), F.lit(None).cast("bigint").alias("dist"),
         F.lit(0).alias("nf"), F.lit(0).alias("nd"),
+        *[F.lit(0).alias(f"_flag_{i}") for i in range(len(flags))],
     )
     events = trips.select(F.inline(F.array(pick, drop)), "day_of_week", "hour_of_day")
     return events.groupBy(*BUCKET).agg(
@@ -363,6 +368,20 @@ def bucket_totals(trips: DataFrame) -> DataFrame:
         F.sum("dist").alias("_dist_units"),
         F.sum("nf").alias("_n_fare"),
         F.sum("nd").alias("_n_dist"),
+        *[F.sum(f"_flag_{i}").alias(f"_flag_{i}") for i in range(len(flags))],
+    )
+
+
+def flag_counts(totals: DataFrame, names: list[str]) -> DataFrame:
+    """One row per flag of ``bucket_totals`` with its total count (``test_name``, ``failing_rows``)."""
+    sums = totals.agg(*[F.coalesce(F.sum(f"_flag_{i}"), F.lit(0)).cast("bigint").alias(f"_flag_{i}") for i in range(len(names))])
+    pairs = F.array(*[F.struct(F.lit(n).alias("test_name"), F.col(f"_flag_{i}").alias("failing_rows")) for i, n in enumerate(names)])
+    return sums.select(F.inline(pairs))
+
+
+def gap_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.filter(F.col("h3_cell").isNotNull()).select(
+        *BUCKET, "demand_trips", "supply_trips", *gap_metrics(F.col("demand_trips"), F.col("supply_trips"))
     )
 
 
@@ -379,8 +398,6 @@ def supply_from_totals(totals: DataFrame) -> DataFrame:
     return totals.filter(F.col("supply_trips") > 0).select(*BUCKET, "supply_trips")
 
 
-def gap_from_totals(totals: DataFrame) -> DataFrame:
-    return totals.select(*BUCKET, "demand_trips", "supply_trips", *gap_metrics(F.col("demand_trips"), F.col("supply_trips")))
 
 
 def monthly_cell_gap(trips: DataFrame, rules: GapRules = GapRules()) -> DataFrame:

@@ -72,33 +72,16 @@ def mart_data_tests(staged: DataFrame, cells: DataFrame) -> DataFrame:
 def mart_data_tests_one_pass(staged: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
     """The ten data tests with one pass over the staged trips.
 
-    The staging checks ride along the bucket aggregation as flag sums on
+    The staging checks ride along the bucket aggregation as flag counts on
     pickup events (one per trip); the bucket table, bounded by cells x 168,
     is materialised once and yields both the staging counts and the gap mart.
     """
-    from hexgap.operators.gap import BUCKET, gap_cells, gap_metrics
+    from hexgap.operators.gap import bucket_totals, flag_counts, gap_cells, gap_from_totals
     from hexgap.sources.storage import materialize
 
     tests = staged_trip_tests()
-    flags = [F.coalesce(cond, F.lit(False)).cast("int").alias(f"f{i}") for i, cond in enumerate(tests.values())]
-    zeros = [F.lit(0).alias(f"f{i}") for i in range(len(tests))]
-    pick = F.struct(F.col("h3_pickup_res8").alias("h3_cell"), F.lit(1).alias("d"), F.lit(0).alias("s"), *flags)
-    drop = F.struct(F.col("h3_dropoff_res8").alias("h3_cell"), F.lit(0).alias("d"), F.lit(1).alias("s"), *zeros)
-    events = staged.select(F.inline(F.array(pick, drop)), "day_of_week", "hour_of_day")
-    totals = materialize(
-        events.groupBy(*BUCKET).agg(
-            F.sum("d").cast("bigint").alias("demand_trips"),
-            F.sum("s").cast("bigint").alias("supply_trips"),
-            *[F.sum(f"f{i}").alias(f"f{i}") for i in range(len(tests))],
-        )
-    )
-    sums = totals.agg(*[F.coalesce(F.sum(f"f{i}"), F.lit(0)).cast("bigint").alias(f"f{i}") for i in range(len(tests))])
-    pairs = F.array(*[F.struct(F.lit(n).alias("test_name"), F.col(f"f{i}").alias("failing_rows")) for i, n in enumerate(tests)])
-    staged_counts = sums.select(F.inline(pairs))
-    gap = totals.filter(F.col("h3_cell").isNotNull()).select(
-        *BUCKET, "demand_trips", "supply_trips", *gap_metrics(F.col("demand_trips"), F.col("supply_trips"))
-    )
-    return staged_counts.unionByName(failing_rows(gap_cells(gap, rules), gap_cell_tests()))
+    totals = materialize(bucket_totals(staged, tests))
+    return flag_counts(totals, list(tests)).unionByName(failing_rows(gap_cells(gap_from_totals(totals), rules), gap_cell_tests()))
 
 
 def check_row_count(df: DataFrame, low: int, high: int) -> DataFrame:

@@ -78,9 +78,10 @@ def build_models(spark: SparkSession, enriched: DataFrame, lookup: DataFrame, ro
     """Build the gap model chain from the enriched trips into tables under ``root``.
 
     Staging is a temporary view. The bucket tables come from one aggregation
-    over the staged trips, written once and read back by the later models;
-    each table is fully replaced. The ten data tests then run, and a failing
-    row fails the build.
+    over the staged trips (which also counts the staging checks), written
+    once and read back by the later models; each table is fully replaced.
+    The ten data tests then run on the written tables, and a failing row
+    fails the build. The enriched table is read once.
     """
     staged = trip_ops.stage_trips(enriched)
     staged.createOrReplaceTempView(STAGING_VIEW)
@@ -90,10 +91,8 @@ def build_models(spark: SparkSession, enriched: DataFrame, lookup: DataFrame, ro
         df.write.mode("overwrite").parquet(paths[name])
         return spark.read.parquet(paths[name])
 
-    trips = spark.table(STAGING_VIEW).select(
-        F.col("h3_pickup_res8"), F.col("h3_dropoff_res8"), "day_of_week", "hour_of_day", "fare_amount", "trip_distance"
-    )
-    totals = write("bucket_totals", gap_ops.bucket_totals(trips))
+    tests = quality.staged_trip_tests()
+    totals = write("bucket_totals", gap_ops.bucket_totals(spark.table(STAGING_VIEW), tests))
     write("demand_by_bucket", gap_ops.demand_from_totals(totals))
     write("supply_by_bucket", gap_ops.supply_from_totals(totals))
     gap = write("bucket_gap", gap_ops.gap_from_totals(totals))
@@ -101,7 +100,8 @@ def build_models(spark: SparkSession, enriched: DataFrame, lookup: DataFrame, ro
     named = write("gap_cells_named", gap_ops.gap_cells_named(cells, lookup))
     write("revenue_loss_cells", gap_ops.revenue_loss_cells(named, rules))
     write("temporal_patterns", gap_ops.temporal_patterns(gap, rules))
-    failures = [r for r in quality.mart_data_tests(spark.table(STAGING_VIEW), cells).collect() if r["failing_rows"] > 0]
+    checks = gap_ops.flag_counts(totals, list(tests)).unionByName(quality.failing_rows(cells, quality.gap_cell_tests()))
+    failures = [r for r in checks.collect() if r["failing_rows"] > 0]
     if failures:
         raise ValueError(f"data tests failed: {[(r['test_name'], r['failing_rows']) for r in failures]}")
     return paths
