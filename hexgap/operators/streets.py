@@ -34,8 +34,9 @@ def assemble_streets(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     Rows equal in (osm_id, version) are copies, so each distinct way is
     assembled once and then repeated. Node ids are exploded with their
     position and joined to the nodes (a shuffle join; adaptive execution
-    splits hot nodes), then gathered back per way in position order. A way
-    with fewer than 2 nodes or with any unknown node is skipped.
+    splits hot nodes), then gathered back per way in position order; a
+    way's gathered list is as long as its own node list. A way with fewer
+    than 2 nodes or with any unknown node is skipped.
     """
     key = ["osm_id", "version"]
     distinct_ways = (
@@ -48,22 +49,36 @@ def assemble_streets(ways: DataFrame, nodes: DataFrame) -> DataFrame:
             F.first("node_ids").alias("node_ids"),
         )
     )
-    refs = distinct_ways.select(*key, F.size("node_ids").alias("_n"), F.posexplode("node_ids").alias("_pos", "_node"))
+    refs = distinct_ways.select(
+        *key, "highway", "name", "_copies", F.size("node_ids").alias("_n"), F.posexplode("node_ids").alias("_pos", "_node")
+    )
+    # Way attributes travel on the first node reference only (NULL elsewhere), so the ways are read once.
+    first = F.col("_pos") == 0
+    refs = refs.select(
+        *key,
+        "_n",
+        "_pos",
+        "_node",
+        F.when(first, F.col("highway")).alias("highway"),
+        F.when(first, F.col("name")).alias("name"),
+        F.when(first, F.col("_copies")).alias("_copies"),
+    )
     pts = nodes.select(F.col("id").alias("_node"), "lng", "lat")
     located = refs.join(pts, "_node", "left")
     lines = located.groupBy(*key).agg(
         F.first("_n").alias("_n"),
         F.count("lng").alias("_found"),
+        F.max("highway").alias("highway"),
+        F.max("name").alias("name"),
+        F.max("_copies").alias("_copies"),
         F.array_sort(F.collect_list(F.struct(F.col("_pos"), F.col("lng"), F.col("lat")))).alias("_pts"),
     )
     complete = lines.filter(F.col("_found") == F.col("_n")).select(
-        *key, F.transform("_pts", lambda p: F.struct(p["lng"].alias("lng"), p["lat"].alias("lat"))).alias("line")
-    )
-    return (
-        distinct_ways.join(complete, key)
-        .select("osm_id", "version", "highway", "name", "line", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_c"))
-        .drop("_c")
+        *key, "highway", "name", "_copies", F.transform("_pts", lambda p: F.struct(p["lng"].alias("lng"), p["lat"].alias("lat"))).alias("line")
     )
+    return complete.select(
+        "osm_id", "version", "highway", "name", "line", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_c")
+    ).drop("_c")
 
 
 def streets_in_bbox(streets: DataFrame, area: StudyArea = StudyArea()) -> DataFrame:
