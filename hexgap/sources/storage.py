@@ -50,14 +50,36 @@ def work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{shared_root(spark)}/hexgap/v{__version__}/{job}/{tag}"
 
 
+# Row counts already proven for a plan over a given set of files, per session.
+_PROVEN_ROWS: dict[tuple, int] = {}
+
+
+def proven_rows(df: DataFrame) -> int:
+    """Row count of ``df``, counted once per session, plan and set of input files.
+
+    Only plans that read files are remembered; anything else is counted each time.
+    """
+    try:
+        files = tuple(sorted(df.inputFiles()))
+        key = (id(df.sparkSession), df.semanticHash(), files)
+    except Exception:
+        return df.count()
+    if not files:
+        return df.count()
+    if key not in _PROVEN_ROWS:
+        _PROVEN_ROWS[key] = df.count()
+    return _PROVEN_ROWS[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
 
     Larger inputs are returned unmarked, so the planner falls back to a
     shuffle join (which adaptive execution may still turn into a broadcast
-    from measured sizes).
+    from measured sizes). The count is remembered for the same plan over the
+    same files, so a dimension read by many queries is counted once.
     """
-    if df.count() <= max_rows:
+    if proven_rows(df) <= max_rows:
         return F.broadcast(df)
     return df
 
