@@ -46,11 +46,14 @@ JOIN zone_lookup dz ON dz.location_id = c.DOLocationID
 """
 
 CLEANING_FUNNEL_SQL = f"""
-SELECT r.n AS raw_rows, c.n AS cleaned_rows, e.n AS enriched_rows, c.n - e.n AS unmapped_rows,
-       CASE WHEN r.n > 0 THEN 100.0 * (r.n - c.n) / r.n ELSE 0 END AS dropped_pct
-FROM (SELECT count(*) AS n FROM ({NORMALIZED_TRIPS_SQL})) r,
-     (SELECT count(*) AS n FROM ({CLEAN_TRIPS_SQL})) c,
-     (SELECT count(*) AS n FROM ({ENRICHED_TRIPS_SQL})) e
+WITH n AS (
+  SELECT (SELECT count(*) FROM ({NORMALIZED_TRIPS_SQL})) AS raw_rows,
+         (SELECT count(*) FROM ({CLEAN_TRIPS_SQL})) AS cleaned_rows,
+         (SELECT count(*) FROM ({ENRICHED_TRIPS_SQL})) AS enriched_rows
+)
+SELECT raw_rows, cleaned_rows, enriched_rows, cleaned_rows - enriched_rows AS unmapped_rows,
+       CASE WHEN raw_rows > 0 THEN 100.0 * (raw_rows - cleaned_rows) / raw_rows ELSE 0 END AS dropped_pct
+FROM n
 """
 
 DEMAND_BY_BUCKET_SQL = f"""
@@ -192,12 +195,12 @@ WITH r AS ({REVENUE_LOSS_CELLS_SQL}),
 w AS (SELECT * FROM r WHERE zone_status = 'UNDERSUPPLIED' ORDER BY estimated_revenue_loss_usd DESC, h3_cell LIMIT 1),
 t AS (SELECT coalesce(sum(CAST(estimated_revenue_loss_usd AS DECIMAL(38,2))) FILTER (WHERE zone_status = 'UNDERSUPPLIED'), 0) AS total,
              count(*) AS n, count(*) FILTER (WHERE zone_status = 'UNDERSUPPLIED') AS u, count(*) FILTER (WHERE zone_status = 'OVERSUPPLIED') AS o FROM r)
-SELECT CAST(t.total AS DOUBLE) AS total_loss_usd, t.n AS cells_analyzed, t.u AS undersupplied_cells, t.o AS oversupplied_cells,
-       CASE WHEN t.n > 0 THEN 100.0 * t.u / t.n END AS undersupplied_pct, CASE WHEN t.n > 0 THEN 100.0 * t.o / t.n END AS oversupplied_pct,
-       w.zone_name AS worst_zone_name, w.estimated_revenue_loss_usd AS worst_loss_usd,
-       CASE WHEN t.total <> 0 THEN 100.0 * w.estimated_revenue_loss_usd / CAST(t.total AS DOUBLE) END AS worst_loss_share_pct,
-       w.unmet_demand_rate AS worst_unmet_rate
-FROM t LEFT JOIN w ON TRUE
+SELECT CAST(total AS DOUBLE) AS total_loss_usd, n AS cells_analyzed, u AS undersupplied_cells, o AS oversupplied_cells,
+       CASE WHEN n > 0 THEN 100.0 * u / n END AS undersupplied_pct, CASE WHEN n > 0 THEN 100.0 * o / n END AS oversupplied_pct,
+       (SELECT zone_name FROM w) AS worst_zone_name, (SELECT estimated_revenue_loss_usd FROM w) AS worst_loss_usd,
+       CASE WHEN total <> 0 THEN 100.0 * (SELECT estimated_revenue_loss_usd FROM w) / CAST(total AS DOUBLE) END AS worst_loss_share_pct,
+       (SELECT unmet_demand_rate FROM w) AS worst_unmet_rate
+FROM t
 """
 
 LOSS_BY_BOROUGH_SQL = f"""
