@@ -82,7 +82,7 @@ def test_landed_file_audit_at_sf01(spark, data_root):
     assert_same_rows(got, duck(d, oracle_sql.LANDED_FILE_AUDIT_SQL))
 
 
-def test_odd_tables_match_duckdb(spark, data_root):
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_tables_match_duckdb(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
-    for job, sql in CASES[:7]:
-        assert_same_rows(job(spark, odd), duck(odd, sql))
+    assert_same_rows(job(spark, odd), duck(odd, sql))
