@@ -68,7 +68,7 @@ def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched table, expose the staging view over it, and return the view's rows."""
-    target = work_dir(spark, "enriched_trips", data_dir)
+    target = work_dir(spark, "staging/enriched_trips", data_dir)
     run_trip_enrichment(spark, data_dir, target)
     trip_ops.stage_trips(read_enriched(spark, target)).createOrReplaceTempView(STAGING_VIEW)
     return spark.table(STAGING_VIEW)
@@ -109,10 +109,10 @@ def build_models(spark: SparkSession, enriched: DataFrame, lookup: DataFrame, ro
 
 def supply_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the trips, build every gap model table, run the data tests, return the revenue mart."""
-    enriched_path = work_dir(spark, "enriched_trips", data_dir)
+    enriched_path = work_dir(spark, "build/enriched_trips", data_dir)
     run_trip_enrichment(spark, data_dir, enriched_path)
     paths = build_models(
-        spark, read_enriched(spark, enriched_path), read_table(spark, data_dir, "zone_lookup"), work_dir(spark, "models", data_dir)
+        spark, read_enriched(spark, enriched_path), read_table(spark, data_dir, "zone_lookup"), work_dir(spark, "build/models", data_dir)
     )
     return spark.read.parquet(paths["revenue_loss_cells"])
 
