@@ -58,3 +58,98 @@ def schema_position_check(inventory: DataFrame, baseline: str, compared: str) ->
         .filter(F.col("old_type") != F.col("new_type"))
         .select("position", "baseline_name", "compared_name", "old_type", "new_type")
     )
+
+
+def _spark_type_name(arrow_type) -> str:
+    """Spark SQL type name of a Parquet column as Spark reads it."""
+    import pyarrow as pa
+
+    t = arrow_type
+    if pa.types.is_int8(t):
+        return "tinyint"
+    if pa.types.is_int16(t):
+        return "smallint"
+    if pa.types.is_int32(t):
+        return "int"
+    if pa.types.is_int64(t):
+        return "bigint"
+    if pa.types.is_float32(t):
+        return "float"
+    if pa.types.is_float64(t):
+        return "double"
+    if pa.types.is_boolean(t):
+        return "boolean"
+    if pa.types.is_string(t) or pa.types.is_large_string(t):
+        return "string"
+    if pa.types.is_binary(t) or pa.types.is_large_binary(t):
+        return "binary"
+    if pa.types.is_date(t):
+        return "date"
+    if pa.types.is_timestamp(t):
+        return "timestamp" if t.tz is not None else "timestamp_ntz"
+    if pa.types.is_decimal(t):
+        return f"decimal({t.precision},{t.scale})"
+    return str(t)
+
+
+def file_schema_inventory(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Columns of every file from its own Parquet footer, read on the executors.
+
+    One row per (file, column): 1-based position, name as stored, Spark SQL
+    type name, and the file's column count. Only footers are read, spread
+    over tasks, so thousands of landed files are inventoried without
+    scanning data or merging their schemas.
+    """
+    import pyarrow as pa
+
+    def read_footers(batches):
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        for batch in batches:
+            out = {"file": [], "position": [], "column_name": [], "data_type": [], "column_count": []}
+            for path in batch.column("file").to_pylist():
+                filesystem, local = fs.FileSystem.from_uri(path)
+                schema = pq.read_schema(local, filesystem=filesystem)
+                for i, field in enumerate(schema):
+                    out["file"].append(path)
+                    out["position"].append(i + 1)
+                    out["column_name"].append(field.name)
+                    out["data_type"].append(_spark_type_name(field.type))
+                    out["column_count"].append(len(schema))
+            yield pa.record_batch(
+                [
+                    pa.array(out["file"], pa.string()),
+                    pa.array(out["position"], pa.int32()),
+                    pa.array(out["column_name"], pa.string()),
+                    pa.array(out["data_type"], pa.string()),
+                    pa.array(out["column_count"], pa.int32()),
+                ],
+                names=list(out),
+            )
+
+    listing = spark.createDataFrame([(f,) for f in files], "file string")
+    parts = max(1, min(len(files), spark.sparkContext.defaultParallelism))
+    return listing.repartition(parts).mapInArrow(
+        read_footers, "file string, position int, column_name string, data_type string, column_count int"
+    )
+
+
+def schema_generations(inventory: DataFrame) -> DataFrame:
+    """Files grouped by identical schema (names, types and order): one row per generation.
+
+    ``generation`` is the schema written as ``name type, ...``; ``files``
+    counts its files and ``first_file``/``last_file`` bound them by path.
+    """
+    per_file = inventory.groupBy("file").agg(
+        F.array_join(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("position", "column_name", "data_type"))),
+                lambda c: F.concat(c["column_name"], F.lit(" "), c["data_type"]),
+            ),
+            ", ",
+        ).alias("generation")
+    )
+    return per_file.groupBy("generation").agg(
+        F.count(F.lit(1)).alias("files"), F.min("file").alias("first_file"), F.max("file").alias("last_file")
+    )

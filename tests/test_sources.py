@@ -49,3 +49,24 @@ def test_zone_geojson_round_trip(spark, sf0001, scratch):
     lines = read_zone_geojson(spark, f"{scratch}/zones.jsonl", line_delimited=True)
     ordered = [r.objectid for r in lines.orderBy("feature_index").collect()]
     assert ordered == [z.objectid for z in zones]
+
+
+def test_file_schema_inventory_finds_both_generations(spark, sf0001, scratch):
+    from hexgap.operators import drift
+
+    lake = f"{scratch}/lake"
+    land_months(spark.read.parquet(f"{sf0001}/yellow_trips.parquet"), lake)
+    land_months(spark.read.parquet(f"{sf0001}/yellow_trips_jan.parquet"), lake)
+    files = spark.read.parquet(lake).inputFiles()
+    inv = drift.file_schema_inventory(spark, list(files))
+    gens = drift.schema_generations(inv).collect()
+    assert len(gens) == 2 and sum(g.files for g in gens) == len(files)
+    jan = [g for g in gens if "month=1/" in g.first_file]
+    assert jan and "passenger_count double" in jan[0].generation and "airport_fee double" in jan[0].generation
+    later = [g for g in gens if g is not jan[0]][0]
+    assert "passenger_count bigint" in later.generation and "Airport_fee double" in later.generation
+    # footer types agree with what Spark reads for each generation
+    spark_types = dict(spark.read.parquet(f"{sf0001}/yellow_trips_jan.parquet").dtypes)
+    for r in inv.filter(inv.file == jan[0].first_file).collect():
+        if r.column_name in spark_types:
+            assert r.data_type == spark_types[r.column_name]
