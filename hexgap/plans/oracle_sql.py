@@ -7,6 +7,8 @@ Rounded rates use integer arithmetic: for n >= 0 and d > 0,
 round(n / d, k) = (2 * n * 10^k + d) // (2 * d) / 10^k.
 """
 
+from hexgap.config import LANDING_PARTITION, TRIP_COLUMNS
+
 NORMALIZED_TRIPS_SQL = """
 SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
        CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, CAST(RatecodeID AS DOUBLE) AS RatecodeID,
@@ -276,3 +278,11 @@ SELECT parent_cell, child_cells, d AS total_demand_trips, s AS total_supply_trip
        CASE WHEN d > 0 THEN CASE WHEN s >= d THEN 0.0 ELSE ((2 * CAST(d - s AS HUGEINT) * 10000 + d) // (2 * d)) / 10000.0 END END AS unmet_demand_rate
 FROM t
 """
+
+# Columns of the normalised trips, in order (the 19 trip columns, then year and month).
+_NORMALIZED_COLUMNS = [c for c, _ in TRIP_COLUMNS] + [c for c, _ in LANDING_PARTITION]
+
+TRIP_NULL_PROFILE_SQL = f"WITH n AS ({NORMALIZED_TRIPS_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, count(*) AS total_rows FROM n"
+    for c in _NORMALIZED_COLUMNS
+)

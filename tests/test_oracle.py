@@ -31,6 +31,7 @@ CASES = [
     (reports.unmapped_trip_pairs, oracle_sql.UNMAPPED_TRIP_PAIRS_SQL),
     (gap.monthly_cell_gap, oracle_sql.MONTHLY_CELL_GAP_SQL),
     (gap.parent_cell_rollup, oracle_sql.PARENT_CELL_ROLLUP_SQL),
+    (reports.trip_null_profile, oracle_sql.TRIP_NULL_PROFILE_SQL),
 ]
 
 
