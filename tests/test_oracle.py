@@ -6,6 +6,8 @@ from hexgap.plans import gap, oracle_sql, reports, trips
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
+    (trips.normalized_trips, oracle_sql.NORMALIZED_TRIPS_SQL),
+    (trips.clean_trips, oracle_sql.CLEAN_TRIPS_SQL),
     (trips.cleaning_funnel, oracle_sql.CLEANING_FUNNEL_SQL),
     (gap.demand_by_bucket, oracle_sql.DEMAND_BY_BUCKET_SQL),
     (gap.supply_by_bucket, oracle_sql.SUPPLY_BY_BUCKET_SQL),
