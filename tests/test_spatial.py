@@ -216,3 +216,28 @@ def test_zone_index_agrees_with_lookup_and_polyfill(spark, sf001):
     assert all(first[k].centroid_cell == v for k, v in lookup.items())
     union = {c for r in rows for c in r.cells}
     assert union == {r.h3_index for r in geometry.zone_grid(spark, sf001).collect()}
+
+
+def _point_segment(px, py, ax, ay, bx, by):
+    dx, dy = bx - ax, by - ay
+    t = 0.0 if dx == dy == 0 else max(0.0, min(1.0, ((px - ax) * dx + (py - ay) * dy) / (dx * dx + dy * dy)))
+    return math.hypot(px - (ax + t * dx), py - (ay + t * dy))
+
+
+def test_hub_distance_to_hexagon_equals_direct_computation(spark, sf001):
+    cells = spark.read.parquet(f"{sf001}/hex_cells.parquet")
+    hubs = spark.read.parquet(f"{sf001}/transit_hubs.parquet")
+    every = cells.select(F.col("h3_index").alias("h3_cell"), F.lit("z").alias("zone_name"), F.lit("b").alias("borough"), F.lit(1.0).alias("estimated_revenue_loss_usd"))
+    got = spatial.cells_near_hubs(every, cells, hubs).collect()
+    k = 111320 * math.cos(math.radians(40.71))
+    centre = {c.h3_index: ((c.h3_centroid_lng + 73.94) * k, (c.h3_centroid_lat - 40.71) * 111320) for c in cells.collect()}
+    hub = {h.name: ((h.lng + 73.94) * k, (h.lat - 40.71) * 111320) for h in hubs.collect()}
+    R = HexGrid().circumradius_m
+    assert got
+    for r in got:
+        cx, cy = centre[r.h3_cell]
+        ring = [(cx + R * math.sin(math.radians(60 * i)), cy + R * math.cos(math.radians(60 * i))) for i in range(7)]
+        hx, hy = hub[r.hub_name]
+        inside = _in_ring(hx, hy, ring)
+        d = 0.0 if inside else min(_point_segment(hx, hy, *ring[i], *ring[i + 1]) for i in range(6))
+        assert abs(r.distance_meters - d) <= 1.0
