@@ -241,3 +241,15 @@ def test_hub_distance_to_hexagon_equals_direct_computation(spark, sf001):
         inside = _in_ring(hx, hy, ring)
         d = 0.0 if inside else min(_point_segment(hx, hy, *ring[i], *ring[i + 1]) for i in range(6))
         assert abs(r.distance_meters - d) <= 1.0
+
+
+def test_hub_summary_agrees_with_pairs(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    pairs = geometry._near_hubs(spark, d).collect()
+    summary = {r.hub_name: r for r in geometry.hub_loss_summary(spark, d).collect()}
+    hubs = {r.name for r in spark.read.parquet(f"{d}/transit_hubs.parquet").collect()}
+    assert set(summary) == hubs
+    for name in hubs:
+        mine = [p for p in pairs if p.hub_name == name]
+        assert summary[name].near_cells == len(mine)
+        assert summary[name].loss_usd == pytest.approx(sum(p.estimated_revenue_loss_usd for p in mine), abs=1e-6)
