@@ -253,3 +253,17 @@ def test_hub_summary_agrees_with_pairs(spark, data_root):
         mine = [p for p in pairs if p.hub_name == name]
         assert summary[name].near_cells == len(mine)
         assert summary[name].loss_usd == pytest.approx(sum(p.estimated_revenue_loss_usd for p in mine), abs=1e-6)
+
+
+def test_zone_dedupe_and_duplicates_equal_direct(spark, sf001):
+    raw = sorted(spark.read.parquet(f"{sf001}/taxi_zones.parquet").select("feature_index", "locationid").collect())
+    ids = {}
+    for r in raw:
+        text = r.locationid.strip()
+        loc = int(text) if text.lstrip("+-").isdigit() else None
+        if loc is not None:
+            ids.setdefault(loc, []).append(r.feature_index)
+    deduped = {r.location_id: r.feature_index for r in geometry.zone_features_deduped(spark, sf001).collect()}
+    assert deduped == {k: min(v) for k, v in ids.items()}
+    dups = [(r.location_id, r.feature_index, r.feature_count) for r in geometry.duplicate_zone_features(spark, sf001).collect()]
+    assert dups == [(k, f, len(v)) for k, v in sorted(ids.items()) if len(v) > 1 for f in sorted(v)]
