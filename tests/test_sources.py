@@ -70,3 +70,30 @@ def test_file_schema_inventory_finds_both_generations(spark, sf0001, scratch):
     for r in inv.filter(inv.file == jan[0].first_file).collect():
         if r.column_name in spark_types:
             assert r.data_type == spark_types[r.column_name]
+
+
+def test_streets_by_class_equals_counter(spark, sf001):
+    from collections import Counter
+
+    from hexgap.plans import streets
+
+    counts = Counter(r.highway for r in streets.extracted_streets(spark, sf001).collect())
+    got = [(r.highway, r.streets) for r in streets.streets_by_class(spark, sf001).collect()]
+    assert got == sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+
+
+def test_schema_drift_equals_schema_comparison(spark, sf001):
+    from hexgap.plans import reports
+
+    old = dict(spark.read.parquet(f"{sf001}/yellow_trips_jan.parquet").dtypes)
+    new = dict(spark.read.parquet(f"{sf001}/yellow_trips.parquet").dtypes)
+    want = set()
+    for name in set(old) | set(new):
+        if name not in new:
+            want.add((name, "missing", old[name], None))
+        elif name not in old:
+            want.add((name, "added", None, new[name]))
+        elif old[name] != new[name]:
+            want.add((name, "retyped", old[name], new[name]))
+    got = {(r.column_name, r.change, r.old_type, r.new_type) for r in reports.schema_drift_report(spark, sf001).collect()}
+    assert got == want and ("Airport_fee", "added", None, "double") in got
