@@ -97,3 +97,13 @@ def test_schema_drift_equals_schema_comparison(spark, sf001):
             want.add((name, "retyped", old[name], new[name]))
     got = {(r.column_name, r.change, r.old_type, r.new_type) for r in reports.schema_drift_report(spark, sf001).collect()}
     assert got == want and ("Airport_fee", "added", None, "double") in got
+
+
+def test_schema_position_check_equals_schema_comparison(spark, sf001):
+    from hexgap.plans import reports
+
+    old = spark.read.parquet(f"{sf001}/yellow_trips_jan.parquet").dtypes
+    new = spark.read.parquet(f"{sf001}/yellow_trips.parquet").dtypes
+    want = {(i + 1, o[0], n[0], o[1], n[1]) for i, (o, n) in enumerate(zip(old, new)) if o[1] != n[1]}
+    got = {(r.position, r.baseline_name, r.compared_name, r.old_type, r.new_type) for r in reports.schema_position_check(spark, sf001).collect()}
+    assert got == want and got
