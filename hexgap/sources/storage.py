@@ -50,6 +50,29 @@ def work_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{shared_root(spark)}/hexgap/v{__version__}/{job}/{tag}"
 
 
+def arrow_filesystem(path: str):
+    """PyArrow's file system for a path that Spark uses, and the path within it.
+
+    Spark's names for object stores (``s3a://``, ``s3n://``, ``gs://``) and mounted
+    folders (``dbfs:/``) are translated; a scheme unknown to PyArrow raises
+    a ValueError that names it.
+    """
+    from pyarrow import fs
+
+    scheme, _, rest = path.partition(":")
+    if "/" in scheme or not rest:
+        return fs.LocalFileSystem(), path
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    if scheme == "dbfs":
+        return fs.LocalFileSystem(), "/dbfs/" + rest.lstrip("/")
+    uri = f"s3:{rest}" if scheme in ("s3a", "s3n") else path
+    try:
+        return fs.FileSystem.from_uri(uri)
+    except (ValueError, NotImplementedError) as error:
+        raise ValueError(f"PyArrow cannot open {scheme}:// paths such as {path}") from error
+
+
 # Row counts already proven for a plan over a given set of files, per session.
 _PROVEN_ROWS: dict[tuple, int] = {}
 
