@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexgap.llm import bpe, minhash, packing, passages, quality, sequences, simhash, toxicity
+from hexgap.llm import bpe, licenses, minhash, neighbours, packing, passages, quality, sequences, simhash, toxicity
 from hexgap.llm.tokens import tokenizer_path
 from hexgap.sources.storage import read_table, work_dir
 
@@ -86,3 +86,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of over 50 words that a document shares with an earlier one, exact or slightly changed."""
     found = passages.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.explode("passages").alias("passage")).select("doc_id", "passage.*")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License statements in all documents, with the share of the template they cover."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
