@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgap.llm.tokens import TextEncoder, blocks
+from hexgap.llm.tokens import TextEncoder, blocks, slices
 
 
 class BoundaryEncoder(TextEncoder):
@@ -54,7 +54,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         import numpy as np
 
         encoder = boundary_encoder(path)
-        for batch in batches:
+        for batch in slices(batches):
             at = 0
             for texts in blocks(batch.column(1).to_pylist()):
                 ids = encoder.encode(texts)
@@ -62,6 +62,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
                 columns = [batch.column(0).slice(at, len(texts)), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
                 yield pa.record_batch(columns, ["doc_id", "ids", "decoded"])
                 at += len(texts)
+        encoder.forget_rare()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(run, "doc_id long, ids binary, decoded string")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexgap.llm.tokens import slices
 from hexgap.sources.storage import shared_root
 
 SAMPLE_ROWS = 20_000
@@ -48,11 +49,8 @@ def with_features(rows: DataFrame, features: Callable[[], Callable[[str], list[f
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = features()
-        for batch in batches:
-            found = pa.array([of(t) for t in batch.column(0).to_pylist()], pa.list_(pa.float64()))
-            yield pa.record_batch([*batch.columns[1:], found], [*keep, "features"])
-
-    text = F.coalesce("text", F.lit("")).alias("text")
-    return rows.select(text, *keep).mapInArrow(run, schema) if "text" not in keep else rows.select(
-        F.coalesce("text", F.lit("")).alias("_read"), *keep
-    ).mapInArrow(run, schema)
+        for batch in slices(batches):
+            found = pa.array([of(t or "") for t in batch.column("text").to_pylist()], pa.list_(pa.float64()))
+            yield pa.record_batch([*(batch.column(c) for c in keep), found], [*keep, "features"])
+
+    return rows.select(*dict.fromkeys(["text", *keep])).mapInArrow(run, schema)

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexgap.llm.tokens import slices
+
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 MIN_COVERAGE = 0.8
 
@@ -133,7 +135,7 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
     types = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.float64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = [(doc_id, *f) for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True) for f in find_licenses(text, split, least)]
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types, strict=True)], names)

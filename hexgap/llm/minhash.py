@@ -10,6 +10,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexgap.llm.tokens import slices
+
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
 
@@ -112,7 +114,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for bucket, ends, doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if before and before[0] != bucket:

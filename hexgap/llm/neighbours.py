@@ -165,10 +165,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, parts: int = PA
         parts = probes = 1
         weights = np.zeros((len(sample.embedding[0]) + 1 if len(sample) else 1, 1))
     else:
-        known = unit(np.stack(sample.embedding.to_numpy()))
-        graph = neighbour_graph(known)
-        weights = fit_router(known, balanced_parts(known, graph, parts), parts)
-        probes = probes_needed(known, graph, weights, recall)
+        own = np.stack(sample.embedding.to_numpy())
+        known = unit(own)
+        weights = fit_router(known, balanced_parts(known, neighbour_graph(known), parts), parts)
+        probes = probes_needed(known, neighbour_graph(own), weights, recall)
     filed, sent = _routed(base, weights, 1), _routed(asked, weights, probes)
 
     sizes = {r.part: r["count"] for r in filed.groupBy("part").count().collect()}

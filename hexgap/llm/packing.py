@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgap.llm.tokens import blocks, text_encoder
+from hexgap.llm.tokens import blocks, slices, text_encoder
 
 PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -93,7 +93,7 @@ def pack_documents(
         doc_ids: list[int | None] = []
         ids: list[bytes] = []
         size = 0
-        for batch in batches:
+        for batch in slices(batches):
             keys, at = batch.column(0).to_pylist(), 0
             for texts in blocks(batch.column(1).to_pylist()):
                 doc_ids += keys[at : at + len(texts)]
@@ -108,6 +108,7 @@ def pack_documents(
                     doc_ids, ids, size = [], [], 0
         if ids:
             yield packed(doc_ids, ids, first)
+        encoder.forget_rare()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(run, PIECES)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hexgap.llm.labelled import saved
+from hexgap.llm.tokens import slices
 
 SEED_WORDS = 8
 WINDOW = 20
@@ -180,7 +181,7 @@ def _matches(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        for batch in batches:
+        for batch in slices(batches):
             keys = batch.column(0).to_numpy()
             found = [seeds(t) for t in batch.column(1).to_pylist()]
             counts = [len(s) for s, _ in found]
@@ -233,7 +234,7 @@ def _first_texts(docs: DataFrame, chains: DataFrame) -> DataFrame:
     wanted = chains.groupBy(F.col("first_doc_id").alias("doc_id")).agg(F.collect_set(F.struct(*block)).alias("blocks"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for doc_id, text, blocks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "blocks")), strict=True):
                 words = (text or "").split()
@@ -278,7 +279,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64()), ("identity", pa.float64())]))
-        for batch in batches:
+        for batch in slices(batches):
             texts, found = batch.column("text").to_pylist(), []
             for i, chained in enumerate(batch.column("_chains").to_pylist()):
                 own = []

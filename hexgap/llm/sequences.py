@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hexgap.llm.bpe import boundary_encoder
-from hexgap.llm.tokens import blocks
+from hexgap.llm.tokens import blocks, slices
 from hexgap.sources.storage import arrow_filesystem
 
 BATCH = 256
@@ -119,7 +119,7 @@ def write_sequences(docs: DataFrame, tokenizer: str, folder: str, end_id: int, l
             pa.ipc.new_file(documents, DOCUMENTS) as index,
         ):
             writer = SequenceWriter(tokens, length, item)
-            for batch in batches:
+            for batch in slices(batches):
                 starts, counts = [], []
                 for texts in blocks(batch.column(1).to_pylist()):
                     for ids in encoder.encode(texts):
@@ -129,6 +129,7 @@ def write_sequences(docs: DataFrame, tokenizer: str, folder: str, end_id: int, l
                         counts.append(writer.n_tokens - starts[-1])
                 index.write_batch(pa.record_batch([batch.column(0), pa.array(starts), pa.array(counts)], schema=DOCUMENTS))
             writer.close()
+        encoder.forget_rare()
         if writer.n_tokens:
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([f"{folder}/{name}"]), pa.array([writer.n_tokens])], ["part", "path", "n_tokens"])
 

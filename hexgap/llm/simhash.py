@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexgap.llm.components import components
+from hexgap.llm.tokens import slices
 from hexgap.sources.storage import materialize
 
 GOLAY_POLYNOMIAL = 0b101011100011
@@ -55,7 +56,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        for batch in batches:
+        for batch in slices(batches):
             found = np.array([simhash(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
             yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 

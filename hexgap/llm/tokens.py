@@ -9,6 +9,8 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
+
 # Unicode's white space. No token spans the end of a word and the white space after it.
 WHITE = "\t-\r " + "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 SPACES = re.compile(f"[{WHITE}]+")
@@ -37,6 +39,13 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def blocks(texts: Iterable[str], chars: int = 2_000_000) -> Iterator[list[str]]:
     """Lists of successive texts of about ``chars`` characters, so that work lists stay small."""
     block, size = [], 0
@@ -68,10 +77,10 @@ class TextEncoder:
     Texts are cut into words at white space. A word of Latin characters is
     normalised, split into pre-tokens and encoded by the library's model, each
     distinct pre-token once; the library encodes any other word as a whole.
-    ``keep`` bounds the number of remembered words.
+    ``keep`` bounds the number of remembered words; beyond it, those seen once go.
     """
 
-    def __init__(self, path: str, keep: int = 700_000):
+    def __init__(self, path: str, keep: int = 300_000):
         import regex
         from tokenizers import Tokenizer
         from tokenizers.models import BPE
@@ -84,15 +93,16 @@ class TextEncoder:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.whole = load_tokenizer(path)
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
-        ending = {"end_of_word_suffix": self.suffix} if self.suffix else {}
-        self.model = Tokenizer(BPE(self.vocabulary, merges, **ending))
-        self.inner_model = Tokenizer(BPE(self.vocabulary, merges))
+        self.inner_model = self.model = Tokenizer(BPE(self.vocabulary, merges))
+        if self.suffix:
+            self.model = Tokenizer(BPE(self.vocabulary, merges, end_of_word_suffix=self.suffix))
         split = next((p["pattern"]["Regex"] for p in spec["pre_tokenizer"].get("pretokenizers", []) if p["type"] == "Split"), None)
         self.split = regex.compile(split or BYTE_LEVEL_SPLIT).findall
         self.cut = words if split else PIECE.findall
         self.letters = byte_alphabet()
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.repeated: set[str] = set()
 
     def fragments(self, token: str) -> list[str]:
         """Parts of a pre-token that can be encoded on their own; all but the last end in a space."""
@@ -132,15 +142,23 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         of_text = [self.cut(t) for t in texts]
-        new = list(set().union(*of_text).difference(self.known))
+        present = set().union(*of_text)
+        new = present.difference(self.known)
+        self.repeated |= present - new
+        new = list(new)
         for start in range(0, len(new), 20_000):
             self._learn(new[start : start + 20_000])
         out = [b"".join(map(self.known.__getitem__, w)) for w in of_text]
         if len(self.known) > self.keep:
-            self.known.clear()
-            self.parts.clear()
+            self.forget_rare()
         return out
 
+    def forget_rare(self) -> None:
+        """Keep only words seen more than once; tasks end with this, as their worker lives on."""
+        self.known = {w: self.known[w] for w in self.repeated} if 2 * len(self.repeated) < self.keep else {}
+        self.parts.clear()
+        self.repeated.clear()
+
     def decode(self, ids: list[list[int]]) -> list[str]:
         """Texts of id lists, special tokens included."""
         return self.whole.decode_batch(ids, skip_special_tokens=False)

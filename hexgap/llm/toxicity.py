@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexgap.llm.labelled import labelled_sample, saved, with_features
+from hexgap.llm.tokens import slices
 
 STEMS = (4, 5, 6)
 LEXICON_ENTRIES = 3_000
@@ -47,7 +48,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
-        for batch in batches:
+        for batch in slices(batches):
             for text, label in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = {w.strip(EDGES) for w in text.lower().split()}
                 seen[label].update({s for w in words if w for s in stems(w)})
@@ -82,7 +83,7 @@ class WordWeights(dict):
         if weight == 0 and not plain.isalpha():
             shown = self._weight(plain.translate(DISGUISES))
             weight = shown + 100 if shown else 0.0
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = weight
         return weight
