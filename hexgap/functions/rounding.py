@@ -36,24 +36,17 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     return F.when(d > 0, value)
 
 
-def round_decimal(x: Column, places: int) -> Column:
-    """Round a decimal column half away from zero and return it as a double."""
-    return F.round(x, places).cast("double")
+def exact(x: Column) -> Column:
+    """Decimal of a double's shortest decimal form, with 16 places."""
+    return x.cast("decimal(38,16)")
 
 
-def to_decimal(x: Column, precision: int = 24, scale: int = 6) -> Column:
-    """Exact decimal of a double's shortest decimal form, up to ``scale`` places."""
-    return x.cast(f"decimal({precision},{scale})")
-
-
-def unscaled(x: Column, scale: int = 6) -> Column:
-    """Integer count of ``10**-scale`` units in a double's decimal form."""
-    return (to_decimal(x, 24, scale) * F.lit(10**scale)).cast(_INT)
-
-
-def exact_mean(unscaled_sum: Column, count: Column, scale: int, places: int) -> Column:
-    """Mean of values summed in ``10**-scale`` units, rounded half away to ``places``."""
-    return round_ratio(unscaled_sum, count.cast(_INT) * F.lit(10**scale).cast(_INT), places)
+def exact_mean(total: Column, count: Column, places: int) -> Column:
+    """Mean of ``count`` values whose ``exact`` forms sum to ``total``, rounded half away to ``places``."""
+    unit = F.lit(10**16).cast("decimal(17,0)")
+    whole = F.floor(total)
+    part = ((total - whole).cast("decimal(17,16)") * unit).cast(_INT)
+    return round_ratio((whole.cast("decimal(20,0)") * unit).cast(_INT) + part, count.cast(_INT) * unit, places)
 
 
 def clamp_unit(num: Column, den: Column, places: int) -> Column:

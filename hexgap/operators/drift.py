@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from hexgap.sources.storage import arrow_filesystem
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 INVENTORY_SCHEMA = StructType(
@@ -104,12 +106,11 @@ def file_schema_inventory(spark: SparkSession, files: list[str]) -> DataFrame:
 
     def read_footers(batches):
         import pyarrow.parquet as pq
-        from pyarrow import fs
 
         for batch in batches:
             out = {"file": [], "position": [], "column_name": [], "data_type": [], "column_count": []}
             for path in batch.column("file").to_pylist():
-                filesystem, local = fs.FileSystem.from_uri(path)
+                filesystem, local = arrow_filesystem(path)
                 schema = pq.read_schema(local, filesystem=filesystem)
                 for i, field in enumerate(schema):
                     out["file"].append(path)

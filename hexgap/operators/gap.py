@@ -12,32 +12,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexgap.config import GapRules
-from hexgap.functions.rounding import clamp_unit, exact_mean, round_ratio
+from hexgap.functions.rounding import clamp_unit, exact, exact_mean, round_ratio
 from hexgap.sources.storage import bounded_broadcast
 
 BUCKET = ("h3_cell", "day_of_week", "hour_of_day")
-_UNIT_SCALE = 6
-
-
-def _units(x: Column, scale: int = _UNIT_SCALE) -> Column:
-    """Integer count of 10**-scale units of a decimal value held in a double."""
-    return F.floor(x * F.lit(float(10**scale)) + F.lit(0.5))
 
 
 def demand_by_bucket(trips: DataFrame) -> DataFrame:
     """Pickups per cell, weekday and hour, with mean fare and distance to 2 places."""
     agg = trips.groupBy(F.col("h3_pickup_res8").alias("h3_cell"), "day_of_week", "hour_of_day").agg(
         F.count(F.lit(1)).alias("demand_trips"),
-        F.sum(_units(F.col("fare_amount"))).alias("_fare_units"),
-        F.sum(_units(F.col("trip_distance"))).alias("_dist_units"),
+        F.sum(exact(F.col("fare_amount"))).alias("_fare"),
+        F.sum(exact(F.col("trip_distance"))).alias("_dist"),
         F.count("fare_amount").alias("_n_fare"),
         F.count("trip_distance").alias("_n_dist"),
     )
     return agg.select(
         *BUCKET,
         "demand_trips",
-        exact_mean(F.col("_fare_units"), F.col("_n_fare"), _UNIT_SCALE, 2).alias("avg_fare"),
-        exact_mean(F.col("_dist_units"), F.col("_n_dist"), _UNIT_SCALE, 2).alias("avg_distance"),
+        exact_mean(F.col("_fare"), F.col("_n_fare"), 2).alias("avg_fare"),
+        exact_mean(F.col("_dist"), F.col("_n_dist"), 2).alias("avg_distance"),
     )
 
 
@@ -347,7 +341,7 @@ def bucket_totals(trips: DataFrame, flags: dict[str, Column] | None = None) -> D
     columns ``_flag_<i>`` in the order given.
     """
     flags = flags or {}
-    fare, dist = _units(F.col("fare_amount")), _units(F.col("trip_distance"))
+    fare, dist = exact(F.col("fare_amount")), exact(F.col("trip_distance"))
     pick = F.struct(
         F.col("h3_pickup_res8").alias("h3_cell"), F.lit(1).alias("d"), F.lit(0).alias("s"),
         fare.alias("fare"), dist.alias("dist"),
@@ -356,7 +350,7 @@ def bucket_totals(trips: DataFrame, flags: dict[str, Column] | None = None) -> D
     )
     drop = F.struct(
         F.col("h3_dropoff_res8").alias("h3_cell"), F.lit(0).alias("d"), F.lit(1).alias("s"),
-        F.lit(None).cast("bigint").alias("fare"), F.lit(None).cast("bigint").alias("dist"),
+        exact(F.lit(None)).alias("fare"), exact(F.lit(None)).alias("dist"),
         F.lit(0).alias("nf"), F.lit(0).alias("nd"),
         *[F.lit(0).alias(f"_flag_{i}") for i in range(len(flags))],
     )
@@ -364,8 +358,8 @@ def bucket_totals(trips: DataFrame, flags: dict[str, Column] | None = None) -> D
     return events.groupBy(*BUCKET).agg(
         F.sum("d").cast("bigint").alias("demand_trips"),
         F.sum("s").cast("bigint").alias("supply_trips"),
-        F.sum("fare").alias("_fare_units"),
-        F.sum("dist").alias("_dist_units"),
+        F.sum("fare").alias("_fare"),
+        F.sum("dist").alias("_dist"),
         F.sum("nf").alias("_n_fare"),
         F.sum("nd").alias("_n_dist"),
         *[F.sum(f"_flag_{i}").alias(f"_flag_{i}") for i in range(len(flags))],
@@ -389,8 +383,8 @@ def demand_from_totals(totals: DataFrame) -> DataFrame:
     return totals.filter(F.col("demand_trips") > 0).select(
         *BUCKET,
         "demand_trips",
-        exact_mean(F.col("_fare_units"), F.col("_n_fare"), _UNIT_SCALE, 2).alias("avg_fare"),
-        exact_mean(F.col("_dist_units"), F.col("_n_dist"), _UNIT_SCALE, 2).alias("avg_distance"),
+        exact_mean(F.col("_fare"), F.col("_n_fare"), 2).alias("avg_fare"),
+        exact_mean(F.col("_dist"), F.col("_n_dist"), 2).alias("avg_distance"),
     )
 
 

@@ -9,6 +9,8 @@ nested loop over all pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ DEGREE_TILE = 0.01
 
 def zone_features(raw: DataFrame) -> DataFrame:
     """Zone features with an integer zone id and polygons of (lng, lat) structs, in file order."""
-    text = F.trim(F.col("locationid"))
+    text = F.regexp_replace("locationid", r"(?U)^\s+|\s+$", "")
     location_id = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
     polygons = F.transform(
         F.col("coordinates"),
@@ -150,44 +152,35 @@ def grid_attributes(cells: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
     )
 
 
-def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid = HexGrid(), widths: tuple[int, ...] = (1, 4, 16, 64)) -> DataFrame:
+def nearest_cells(points: DataFrame, cells: DataFrame, key: str, grid: HexGrid = HexGrid()) -> DataFrame:
     """For each point row (``key``, ``lng``, ``lat``), the cell whose centre is nearest in the local plane.
 
-    Cells are bucketed into square plane tiles of side twice the hexagon
-    circumradius. A point first searches the tiles within ``widths[0]`` of
-    its own, a square that contains every centre closer than ``w`` tile
-    sides; a candidate that close is provably the nearest. Points without
-    such a candidate search a wider square in the next pass. Inside the grid
-    the first pass always succeeds (the hexagon holding a point has its
-    centre within one circumradius). Exact ties go to the smaller cell id.
-    Points farther than the last width from every centre get no row. The
-    points (one per zone) are materialised between passes, and later passes
-    run only when points remain.
+    Points and centres are dealt into square tiles, and a point searches its own
+    tile and the eight around it. A centre found there within one tile side is
+    provably the nearest. The first tiles are as wide as a hexagon, so points in
+    the grid are done at once; the others search again with tiles four times as
+    wide, until all are found. Exact ties go to the smaller cell id. Points
+    without finite coordinates get no row.
     """
-    side = 2 * grid.circumradius_m
-    cx = plane_x(F.col("h3_centroid_lng"), grid.plane)
-    cy = plane_y(F.col("h3_centroid_lat"), grid.plane)
-    tiled_cells = cells.select("h3_index", cx.alias("cx"), cy.alias("cy")).select(
-        "h3_index", "cx", "cy", tile_of(F.col("cx"), side).alias("tx"), tile_of(F.col("cy"), side).alias("ty")
+    side = 2.0 * grid.circumradius_m
+    centres = cells.select(
+        "h3_index", plane_x(F.col("h3_centroid_lng"), grid.plane).alias("cx"), plane_y(F.col("h3_centroid_lat"), grid.plane).alias("cy")
     )
-    grid_tiles = bounded_broadcast(tiled_cells)  # grid cells: a fixed dimension
-    remaining = materialize(points.select(key, plane_x(F.col("lng"), grid.plane).alias("px"), plane_y(F.col("lat"), grid.plane).alias("py")))
-    found = []
-    for w in widths:
-        around = F.sequence(F.lit(-w), F.lit(w))
-        pts = remaining.select(key, "px", "py", F.explode(F.transform(around, lambda d: tile_of(F.col("px"), side) + d)).alias("tx"))
-        pts = pts.select(key, "px", "py", "tx", F.explode(F.transform(around, lambda d: tile_of(F.col("py"), side) + d)).alias("ty"))
-        d2 = (F.col("px") - F.col("cx")) ** 2 + (F.col("py") - F.col("cy")) ** 2
-        best = pts.join(grid_tiles, ["tx", "ty"]).groupBy(key).agg(F.min_by(F.struct(d2.alias("d2"), F.col("h3_index")), F.struct(d2, F.col("h3_index"))).alias("b"))
-        sure = materialize(best.filter(F.col("b.d2") <= F.lit((w * side) ** 2)).select(key, F.col("b.h3_index").alias("h3_res8")))
-        found.append(sure)
-        remaining = materialize(remaining.join(sure.select(key), key, "left_anti"))
-        if remaining.isEmpty():
-            break
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
-    return out
+    placed = points.select(key, plane_x(F.col("lng"), grid.plane).alias("px"), plane_y(F.col("lat"), grid.plane).alias("py"))
+    remaining = materialize(placed.where("abs(px) < 1e9 AND abs(py) < 1e9"))
+    d2 = (F.col("px") - F.col("cx")) ** 2 + (F.col("py") - F.col("cy")) ** 2
+    found = remaining.select(key, F.lit(None).cast("string").alias("h3_res8")).limit(0)
+    while not (remaining.isEmpty() or centres.isEmpty()):
+        tiled = centres.withColumns({"tx": tile_of(F.col("cx"), side), "ty": tile_of(F.col("cy"), side)})
+        around = F.array(*(F.lit(d) for d in (-1, 0, 1)))
+        asked = remaining.withColumn("tx", F.explode(F.transform(around, lambda d: tile_of(F.col("px"), side) + d)))
+        asked = asked.withColumn("ty", F.explode(F.transform(around, lambda d: tile_of(F.col("py"), side) + d)))
+        best = asked.join(bounded_broadcast(tiled), ["tx", "ty"]).groupBy(key).agg(F.min(F.struct(d2.alias("d2"), "h3_index")).alias("b"))
+        sure = materialize(best.where(F.col("b.d2") <= side**2).select(key, F.col("b.h3_index").alias("h3_res8")))
+        found = found.union(sure)
+        remaining = materialize(remaining.join(sure, key, "left_anti"))
+        side *= 4
+    return found
 
 
 def build_zone_lookup(deduped: DataFrame, cells: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
@@ -245,7 +238,7 @@ def cells_near_hubs(under: DataFrame, cells: DataFrame, hubs: DataFrame, rules:
     The reported distance is from the hub to the cell's hexagon, 0 inside.
     """
     side = 1000.0
-    reach = rules.radius_m * 1.05 + 10.0
+    reach = rules.radius_m * 1.01 + 10.0
     c = under.join(
         cells.select(F.col("h3_index").alias("h3_cell"), "h3_centroid_lng", "h3_centroid_lat"), "h3_cell"
     )
@@ -254,8 +247,11 @@ def cells_near_hubs(under: DataFrame, cells: DataFrame, hubs: DataFrame, rules:
     )
     hx = plane_x(F.col("hub_lng"), grid.plane)
     hy = plane_y(F.col("hub_lat"), grid.plane)
+    # The plane stretches distances along a parallel by the ratio of the cosines.
+    edge = F.least(F.abs("hub_lat") + reach / 110_000, F.lit(89.9))
+    reach_x = reach * F.greatest(F.lit(1.0), math.cos(math.radians(grid.plane.ref_lat)) / F.cos(F.radians(edge)))
     h = hubs.select(F.col("name").alias("hub_name"), F.col("lng").alias("hub_lng"), F.col("lat").alias("hub_lat"))
-    h = h.select("*", F.explode(tile_span(hx - reach, hx + reach, side)).alias("tx"))
+    h = h.select("*", F.explode(tile_span(hx - reach_x, hx + reach_x, side)).alias("tx"))
     h = h.select("*", F.explode(tile_span(hy - reach, hy + reach, side)).alias("ty"))
     pairs = c.join(bounded_broadcast(h), ["tx", "ty"])  # hub search tiles: a fixed dimension
     dist = geo.haversine_m(F.col("hub_lng"), F.col("hub_lat"), F.col("h3_centroid_lng"), F.col("h3_centroid_lat"), rules.earth_radius_m)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,18 +61,31 @@ def read_enriched(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """Short digest of the names, sizes and times of the files that the enriched table is made from."""
+    paths = [table_path(data_dir, name) for name in (*TRIP_TABLES, "zone_lookup")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", F.col("modificationTime").cast("string"))
+    return hashlib.sha1(repr(sorted(map(tuple, files.collect()))).encode()).hexdigest()[:12]
+
+
+def enriched_table(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the enriched trip table, written first unless it is there for the present inputs."""
+    target = f"{work_dir(spark, 'enriched_trips', data_dir)}/{input_state(spark, data_dir)}"
+    try:
+        spark.read.parquet(target)
+    except AnalysisException:  # no table yet, or a write that never finished
+        run_trip_enrichment(spark, data_dir, target)
+    return target
+
+
 def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched trip table (replacing any earlier version) and return its rows."""
-    target = work_dir(spark, "enriched_trips", data_dir)
-    run_trip_enrichment(spark, data_dir, target)
-    return read_enriched(spark, target)
+    """The enriched trip table, written once for the same inputs."""
+    return read_enriched(spark, enriched_table(spark, data_dir))
 
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched table, expose the staging view over it, and return the view's rows."""
-    target = work_dir(spark, "staging/enriched_trips", data_dir)
-    run_trip_enrichment(spark, data_dir, target)
-    trip_ops.stage_trips(read_enriched(spark, target)).createOrReplaceTempView(STAGING_VIEW)
+    """Expose the staging view over the enriched table, and return the view's rows."""
+    trip_ops.stage_trips(read_enriched(spark, enriched_table(spark, data_dir))).createOrReplaceTempView(STAGING_VIEW)
     return spark.table(STAGING_VIEW)
 
 
@@ -108,11 +123,9 @@ def build_models(spark: SparkSession, enriched: DataFrame, lookup: DataFrame, ro
 
 
 def supply_demand_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the trips, build every gap model table, run the data tests, return the revenue mart."""
-    enriched_path = work_dir(spark, "build/enriched_trips", data_dir)
-    run_trip_enrichment(spark, data_dir, enriched_path)
+    """Build every gap model table from the enriched trips, run the data tests, return the revenue mart."""
     paths = build_models(
-        spark, read_enriched(spark, enriched_path), read_table(spark, data_dir, "zone_lookup"), work_dir(spark, "build/models", data_dir)
+        spark, read_enriched(spark, enriched_table(spark, data_dir)), read_table(spark, data_dir, "zone_lookup"), work_dir(spark, "build/models", data_dir)
     )
     return spark.read.parquet(paths["revenue_loss_cells"])
 

@@ -53,9 +53,8 @@ def extract_street_file(spark: SparkSession, data_dir: str) -> str:
 
 
 def street_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract and write the street file; return the extracted streets."""
-    extract_street_file(spark, data_dir)
-    return extracted_streets(spark, data_dir)
+    """Extract and write the street file; return the streets that it holds."""
+    return read_street_geoparquet(spark, extract_street_file(spark, data_dir))
 
 
 def street_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +127,9 @@ def undersupplied_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.undersupplied_report(serving_cells(spark, data_dir))
 
 
-def zone_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail table of all statuses and boroughs."""
-    return roads.zone_detail(serving_cells(spark, data_dir))
+def zone_detail(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
+    """Detail table of all cells, or of the ``statuses`` and ``borough`` chosen."""
+    return roads.zone_detail(serving_cells(spark, data_dir), **chosen)
 
 
 def export_cell_features(spark: SparkSession, data_dir: str) -> DataFrame:

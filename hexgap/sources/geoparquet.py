@@ -16,17 +16,41 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hexgap.sources.storage import arrow_filesystem
+
 POINT_TYPE = pa.struct([("lng", pa.float64()), ("lat", pa.float64())])
 _HEADER = np.dtype([("order", "u1"), ("kind", "<u4"), ("count", "<u4")])
 _LINESTRING = 2
 
 
+# EPSG:4326 as a PROJJSON object, which GeoParquet asks for.
+WGS84 = {
+    "$schema": "https://proj.org/schemas/v0.7/projjson.schema.json",
+    "type": "GeographicCRS",
+    "name": "WGS 84",
+    "datum": {
+        "type": "GeodeticReferenceFrame",
+        "name": "World Geodetic System 1984",
+        "ellipsoid": {"name": "WGS 84", "semi_major_axis": 6378137, "inverse_flattening": 298.257223563},
+    },
+    "coordinate_system": {
+        "subtype": "ellipsoidal",
+        "axis": [
+            {"name": "Geodetic latitude", "abbreviation": "Lat", "direction": "north", "unit": "degree"},
+            {"name": "Geodetic longitude", "abbreviation": "Lon", "direction": "east", "unit": "degree"},
+        ],
+    },
+    "id": {"authority": "EPSG", "code": 4326},
+}
+STORED = "osm_id bigint, highway string, name string, geometry binary"
+
+
 def geo_metadata(column: str = "geometry") -> dict:
     """GeoParquet 1.0 file metadata for one WKB LineString column in EPSG:4326."""
     return {
         "version": "1.0.0",
         "primary_column": column,
-        "columns": {column: {"encoding": "WKB", "geometry_types": ["LineString"], "crs": "EPSG:4326"}},
+        "columns": {column: {"encoding": "WKB", "geometry_types": ["LineString"], "crs": WGS84}},
     }
 
 
@@ -78,11 +102,10 @@ def decode_wkb(blobs: pa.Array) -> pa.ListArray:
 def _writer(path: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import pyarrow.parquet as pq
-        from pyarrow import fs
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        filesystem, root = fs.FileSystem.from_uri(path)
+        filesystem, root = arrow_filesystem(path)
         target = f"{root}/part-{part:05d}.parquet"
         writer = None
         rows = 0
@@ -114,7 +137,7 @@ def write_street_geoparquet(streets: DataFrame, path: str) -> DataFrame:
     """
     from pyarrow import fs
 
-    filesystem, root = fs.FileSystem.from_uri(path)
+    filesystem, root = arrow_filesystem(path)
     if filesystem.get_file_info(root).type != fs.FileType.NotFound:
         raise FileExistsError(f"street file folder already exists: {path}")
     filesystem.create_dir(root, recursive=True)
@@ -125,7 +148,7 @@ def write_street_geoparquet(streets: DataFrame, path: str) -> DataFrame:
 
 def read_street_geoparquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a GeoParquet street file back to (osm_id, highway, name, line)."""
-    raw = spark.read.parquet(path)
+    raw = spark.read.schema(STORED).parquet(path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -142,7 +165,7 @@ def parquet_footer_metadata(path: str) -> dict:
     import pyarrow.parquet as pq
     from pyarrow import fs
 
-    filesystem, root = fs.FileSystem.from_uri(path)
+    filesystem, root = arrow_filesystem(path)
     out = {}
     for info in filesystem.get_file_info(fs.FileSelector(root)):
         if info.base_name.endswith(".parquet"):

@@ -24,8 +24,9 @@ def land_months(df: DataFrame, lake_root: str) -> None:
     A rebalance on the month keeps files per month few, while adaptive
     execution splits a month that holds much of the data over several tasks.
     """
+    folders = df.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
     (
-        df.hint("rebalance", "year", "month")
+        folders.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
@@ -65,6 +66,6 @@ def scan_trip_months(spark, lake_root: str, year: int, months) -> DataFrame:
 
     frames = []
     for month in months:
-        path = f"{lake_root.rstrip('/')}/year={year}/month={month}"
+        path = f"{lake_root.rstrip('/')}/year={year}/month={month:02d}"
         frames.append(normalize_trips(spark.read.option("basePath", lake_root).parquet(path)))
     return union_trip_schemas(frames)

@@ -108,13 +108,17 @@ def read_zone_geojson(spark: SparkSession, path: str, line_delimited: bool = Fal
     )
 
 
+# Keeps padding, line breaks, quotes and the difference between empty and NULL.
+LOSSLESS_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_lookup_csv(lookup: DataFrame, path: str) -> None:
     """Write the lookup as one headed CSV file (the lookup is one row per zone)."""
-    lookup.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    lookup.coalesce(1).write.mode("overwrite").options(**LOSSLESS_CSV, emptyValue='""', nullValue="").csv(path)
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LOOKUP_SCHEMA).option("header", True).csv(path)
+    return spark.read.schema(LOOKUP_SCHEMA).options(**LOSSLESS_CSV, multiLine=True, nullValue="\\N").csv(path)
 
 
 def write_grid(grid: DataFrame, path: str) -> None:

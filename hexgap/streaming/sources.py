@@ -37,6 +37,7 @@ def read_trip_stream(spark: SparkSession, feeds: list[LandingFeed], max_files_pe
             spark.readStream.schema(feed.schema)
             .option("pathGlobFilter", feed.glob)
             .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", "36500d")  # a file may land with the times of an old original
             .parquet(feed.folder)
         )
         streams.append(normalize_trips(raw, keep_partition=False))

@@ -61,7 +61,7 @@ def test_file_schema_inventory_finds_both_generations(spark, sf0001, scratch):
     inv = drift.file_schema_inventory(spark, list(files))
     gens = drift.schema_generations(inv).collect()
     assert len(gens) == 2 and sum(g.files for g in gens) == len(files)
-    jan = [g for g in gens if "month=1/" in g.first_file]
+    jan = [g for g in gens if "month=01/" in g.first_file]
     assert jan and "passenger_count double" in jan[0].generation and "airport_fee double" in jan[0].generation
     later = [g for g in gens if g is not jan[0]][0]
     assert "passenger_count bigint" in later.generation and "Airport_fee double" in later.generation

@@ -47,7 +47,7 @@ def test_street_file_round_trip(spark, sf001, scratch):
     back = read_street_geoparquet(spark, path)
     assert back.exceptAll(extracted).count() == 0 and extracted.exceptAll(back).count() == 0
     metas = parquet_footer_metadata(path)
-    assert metas and all(m["columns"]["geometry"]["crs"] == "EPSG:4326" for m in metas.values())
+    assert metas and all(m["columns"]["geometry"]["crs"]["id"] == {"authority": "EPSG", "code": 4326} for m in metas.values())
 
 
 def test_insert_ignore_is_idempotent(spark, sf001, scratch):
@@ -70,7 +70,7 @@ def test_landing_replaces_only_landed_months(spark, sf001, scratch):
     counts = {(r.year, r.month): r["count"] for r in spark.read.parquet(lake).groupBy("year", "month").count().collect()}
     expected = {(r.year, r.month): r["count"] for r in trips.normalized_trips(spark, sf001).groupBy("year", "month").count().collect()}
     assert counts == expected
-    jan = spark.read.parquet(f"{lake}/year=2023/month=1")
+    jan = spark.read.parquet(f"{lake}/year=2023/month=01")
     assert dict(jan.dtypes)["passenger_count"] == "double"
 
 
