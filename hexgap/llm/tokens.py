@@ -44,6 +44,7 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()  # the Python worker outlives the task
 
 
 def blocks(texts: Iterable[str], chars: int = 2_000_000) -> Iterator[list[str]]:
@@ -80,7 +81,7 @@ class TextEncoder:
     ``keep`` bounds the number of remembered words; beyond it, those seen once go.
     """
 
-    def __init__(self, path: str, keep: int = 300_000):
+    def __init__(self, path: str, keep: int = 200_000):
         import regex
         from tokenizers import Tokenizer
         from tokenizers.models import BPE
