@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE = 12_000
+SAMPLE = 6_000
 PARTS = 16
 GRAPH_NEIGHBOURS = 10
 BASE_BLOCK, QUERY_BLOCK = 4096, 1024
@@ -26,8 +26,8 @@ def neighbour_graph(vectors, k: int = GRAPH_NEIGHBOURS):
     import numpy as np
 
     found = []
-    for start in range(0, len(vectors), 1000):
-        likeness = vectors[start : start + 1000] @ vectors.T
+    for start in range(0, len(vectors), 200):
+        likeness = vectors[start : start + 200] @ vectors.T
         likeness[np.arange(len(likeness)), start + np.arange(len(likeness))] = -np.inf
         found.append(np.argpartition(likeness, -k, axis=1)[:, -k:])
     return np.concatenate(found)
