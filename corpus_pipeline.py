@@ -9,6 +9,7 @@ reads it back, so a lost executor never repeats earlier stages.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +20,26 @@ from hexgap.llm.queries import BYTE_TOKENIZER
 from hexgap.llm.tokens import tokenizer_path
 from hexgap.sources.storage import read_table, work_dir
 
+OWN_COLUMNS = ("doc_id", "text", "source", "lang")
+
+
+def with_plain_names(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` applied to ``docs`` while its extra columns have names that no operator uses."""
+    names = docs.columns
+    plain = [name if name in OWN_COLUMNS else f"extra column {i}" for i, name in enumerate(names)]
+    return stage(docs.toDF(*plain)).select(*(f"`{name}`" for name in plain)).toDF(*names)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier takes for good."""
-    scored = quality.score_quality(docs, read_table(spark, data_dir, "labels"), keep=docs.columns)
-    return scored.where(F.col("score") >= quality.KEEP_FROM).select(docs.columns)
+    labels = read_table(spark, data_dir, "labels")
+    return with_plain_names(docs, lambda d: quality.score_quality(d, labels, keep=d.columns).where(F.col("score") >= quality.KEEP_FROM))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic."""
-    scored = toxicity.score_toxicity(docs, read_table(spark, data_dir, "labels"), keep=docs.columns)
-    return scored.where(F.col("score") < 0.5).select(docs.columns)
+    labels = read_table(spark, data_dir, "labels")
+    return with_plain_names(docs, lambda d: toxicity.score_toxicity(d, labels, keep=d.columns).where(F.col("score") < 0.5))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,7 +51,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has."""
-    return passages.find_repeats(docs).select(docs.columns)
+    return with_plain_names(docs, passages.find_repeats)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
