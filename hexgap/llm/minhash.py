@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +77,9 @@ def in_descending_runs(docs: DataFrame) -> DataFrame:
     limits of the ranges and their highest ids pass through Spark's driver.
     Columns: ``bucket``, ``ends`` (true for the added row), ``doc_id``, ``text``.
     """
+    # Imported here because tasks import this module too, and need none of it in their memory.
+    from pyspark.ml.feature import Bucketizer
+
     spark = docs.sparkSession
     rows = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("place")

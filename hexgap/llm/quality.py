@@ -14,8 +14,6 @@ import math
 from collections.abc import Callable
 from operator import eq
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +93,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     as sites of their own. Without labels of both kinds nothing tells good from
     bad, and every document scores 1.
     """
+    # Imported here because tasks import this module too, and need none of it in their memory.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
     keep = keep or ["doc_id"]
     sample = labelled_sample(docs, labels, "quality")
     counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}

@@ -13,9 +13,6 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,6 +135,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
     to score; a null text counts as empty. Without labels of both kinds every
     score is the share of toxic labels, or 0 without any.
     """
+    # Imported here because tasks import this module too, and need none of it in their memory.
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.regression import IsotonicRegression
+
     keep = keep or ["doc_id"]
     sample = labelled_sample(docs, labels.where(bucket(F.col("doc_id")) != 0), "toxic")
     counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
