@@ -136,13 +136,9 @@ def file_schema_inventory(spark: SparkSession, files: list[str]) -> DataFrame:
     )
 
 
-def schema_generations(inventory: DataFrame) -> DataFrame:
-    """Files grouped by identical schema (names, types and order): one row per generation.
-
-    ``generation`` is the schema written as ``name type, ...``; ``files``
-    counts its files and ``first_file``/``last_file`` bound them by path.
-    """
-    per_file = inventory.groupBy("file").agg(
+def file_generations(inventory: DataFrame) -> DataFrame:
+    """``file`` and its ``generation``: the file's schema written as ``name type, ...``."""
+    return inventory.groupBy("file").agg(
         F.array_join(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("position", "column_name", "data_type"))),
@@ -151,6 +147,14 @@ def schema_generations(inventory: DataFrame) -> DataFrame:
             ", ",
         ).alias("generation")
     )
-    return per_file.groupBy("generation").agg(
+
+
+def schema_generations(inventory: DataFrame) -> DataFrame:
+    """Files grouped by identical schema (names, types and order): one row per generation.
+
+    ``files`` counts a generation's files and ``first_file``/``last_file`` bound
+    them by path.
+    """
+    return file_generations(inventory).groupBy("generation").agg(
         F.count(F.lit(1)).alias("files"), F.min("file").alias("first_file"), F.max("file").alias("last_file")
     )

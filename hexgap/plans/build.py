@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,8 +17,9 @@ from hexgap.operators import gap as gap_ops
 from hexgap.operators import quality
 from hexgap.operators import trips as trip_ops
 from hexgap.plans.trips import TRIP_TABLES, normalized_trips, zone_lookup
-from hexgap.sources.lake import add_lineage, land_months, write_enriched_trips
-from hexgap.sources.storage import read_table, table_path, work_dir
+from hexgap.sources.lake import add_lineage, land_months, scan_trip_months, write_enriched_trips
+from hexgap.sources.storage import bounded_broadcast, read_table, table_path, work_dir
+from hexgap.sources.zones import scan_zone_lookup
 
 log = logging.getLogger(__name__)
 
@@ -41,22 +43,41 @@ class EnrichmentCounts:
     enriched_rows: int
 
 
-def run_trip_enrichment(spark: SparkSession, data_dir: str, target: str) -> EnrichmentCounts:
-    """Normalise, clean, attach cells and buckets, and write the enriched table to ``target``.
+def write_enrichment(raw: DataFrame, lookup: DataFrame, target: str) -> EnrichmentCounts:
+    """Clean normalised trips, attach cells and buckets, and replace the enriched table ``target``.
 
-    The three funnel counts are observed during the single write pass.
+    Raw rows are counted from file footers, so that the cleaning bounds reach the
+    scan; the other two counts are observed during the single write pass.
     """
-    raw_obs, clean_obs, final_obs = Observation("raw"), Observation("cleaned"), Observation("enriched")
-    raw = normalized_trips(spark, data_dir).observe(raw_obs, F.count(F.lit(1)).alias("n"))
+    clean_obs, final_obs = Observation("cleaned"), Observation("enriched")
     cleaned = trip_ops.clean_trips(raw, CleaningRules()).observe(clean_obs, F.count(F.lit(1)).alias("n"))
-    mapped = trip_ops.drop_unmapped_trips(trip_ops.attach_cells(cleaned, zone_lookup(spark, data_dir)))
+    mapped = trip_ops.drop_unmapped_trips(trip_ops.attach_cells(cleaned, lookup))
     enriched = trip_ops.add_week_buckets(mapped).select(*ENRICHED_COLUMNS).observe(final_obs, F.count(F.lit(1)).alias("n"))
     write_enriched_trips(enriched, target)
-    counts = EnrichmentCounts(raw_obs.get["n"], clean_obs.get["n"], final_obs.get["n"])
+    counts = EnrichmentCounts(raw.count(), clean_obs.get["n"], final_obs.get["n"])
     log.info("trip enrichment: %s", counts)
     return counts
 
 
+def run_trip_enrichment(spark: SparkSession, data_dir: str, target: str) -> EnrichmentCounts:
+    """Write the enriched table ``target`` from the trip tables and the lookup table in ``data_dir``."""
+    return write_enrichment(normalized_trips(spark, data_dir), zone_lookup(spark, data_dir), target)
+
+
+def enrich_landed_months(
+    spark: SparkSession, lake_root: str, lookup_csv: str, target: str, months: Iterable[tuple[int, int]] | None = None
+) -> EnrichmentCounts:
+    """Replace the enriched table ``target`` with the trips that landed in the chosen months.
+
+    ``months`` are (year, month) pairs, by default every month in the lake; one that
+    has not landed raises FileNotFoundError before anything is written. The landing
+    month decides, not the pickup date. Zones get their cells from ``lookup_csv``.
+    """
+    trips = scan_trip_months(spark, lake_root, months)
+    lookup = bounded_broadcast(trip_ops.prepare_lookup(scan_zone_lookup(spark, lookup_csv)))
+    return write_enrichment(trips, lookup, target)
+
+
 def read_enriched(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
 

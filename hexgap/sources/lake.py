@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexgap.operators.drift import file_generations, file_schema_inventory
+from hexgap.sources.trips import normalize_trips, union_trip_schemas
+
 
 def add_lineage(df: DataFrame, run_ts: datetime) -> DataFrame:
     """Add ``_source_file`` (the file each row was read from) and ``_ingested_at``."""
@@ -54,18 +59,27 @@ def write_enriched_trips(enriched: DataFrame, target: str) -> None:
     )
 
 
-def scan_trip_months(spark, lake_root: str, year: int, months) -> DataFrame:
-    """Read chosen months of the trip lake, each month on its own, normalised and unioned.
+def month_folder(lake_root: str, year: int, month: int) -> str:
+    return f"{lake_root.rstrip('/')}/year={year}/month={month:02d}"
 
-    Months may hold different file schemas, so each month folder is read
-    separately (with the lake root as base path, so ``year`` and ``month``
-    come from the folder names) and cast to the trip schema before the union.
-    Only the named folders are listed and read.
-    """
-    from hexgap.sources.trips import normalize_trips, union_trip_schemas
 
-    frames = []
-    for month in months:
-        path = f"{lake_root.rstrip('/')}/year={year}/month={month:02d}"
-        frames.append(normalize_trips(spark.read.option("basePath", lake_root).parquet(path)))
-    return union_trip_schemas(frames)
+def scan_trip_months(spark: SparkSession, lake_root: str, months: Iterable[tuple[int, int]] | None = None) -> DataFrame:
+    """Trips of the chosen (year, month) pairs of the lake, by default of every month present.
+
+    A month may hold several files, and their schemas may differ. Files are
+    grouped by the schema in their footers; each group is read with its own
+    schema, normalised and added to the others. Only the chosen folders are
+    listed and read; one that is missing or has no files raises FileNotFoundError.
+    """
+    chosen = None if months is None else sorted(set(months))
+    folders = [lake_root] if chosen is None else [month_folder(lake_root, *m) for m in chosen]
+    listing = spark.read.format("binaryFile").options(basePath=lake_root, pathGlobFilter="*.parquet")
+    try:
+        files = listing.load(folders).select("path", "year", "month").collect()
+    except AnalysisException as error:
+        raise FileNotFoundError(f"months {chosen or 'of any kind'} have not all landed in {lake_root}") from error
+    missing = set(chosen or []) - {(int(f.year), int(f.month)) for f in files}
+    if missing or not files:
+        raise FileNotFoundError(f"no landed files in {lake_root} for {sorted(missing) or 'any month'}")
+    by_schema = file_generations(file_schema_inventory(spark, [f.path for f in files])).groupBy("generation").agg(F.collect_list("file").alias("files"))
+    return union_trip_schemas(normalize_trips(spark.read.option("basePath", lake_root).parquet(*g.files)) for g in by_schema.collect())

@@ -40,7 +40,7 @@ def test_staging_is_a_named_view_over_the_written_table(spark, sf001):
     rows = build.staged_trips(spark, sf001)
     assert spark.catalog.tableExists(build.STAGING_VIEW)
     assert rows.count() == spark.table(build.STAGING_VIEW).count() > 0
-    written = spark.read.parquet(work_dir(spark, "staging/enriched_trips", sf001))
+    written = spark.read.parquet(build.enriched_table(spark, sf001))
     assert "pickup_date" in written.columns
 
 

@@ -13,7 +13,7 @@ def test_scan_chosen_months_of_a_drifted_lake(spark, sf0001, scratch):
     lake = f"{scratch}/lake"
     land_months(spark.read.parquet(f"{sf0001}/yellow_trips.parquet"), lake)
     land_months(spark.read.parquet(f"{sf0001}/yellow_trips_jan.parquet"), lake)
-    got = scan_trip_months(spark, lake, 2023, [1, 5])
+    got = scan_trip_months(spark, lake, [(2023, 1), (2023, 5)])
     want = trips.normalized_trips(spark, sf0001).filter(F.col("month").isin(1, 5))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
