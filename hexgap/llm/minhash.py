@@ -1,4 +1,4 @@
-"""MinHash fingerprints of texts, and how they follow an edit."""
+"""MinHash fingerprints of texts, how they follow an edit, and near copies found by them."""
 
 from __future__ import annotations
 
@@ -9,10 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexgap.llm.components import components
+from hexgap.llm.labelled import saved
 from hexgap.llm.tokens import slices
 
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
+BANDS, BAND_VALUES = 21, 6
+MIN_JACCARD = 0.8
 
 
 @lru_cache(maxsize=1)
@@ -26,7 +30,7 @@ def permutations():
 
 
 def shingle_hashes(text: str):
-    """32-bit hashes of the runs of five words in ``text``; a shorter text is one run."""
+    """64-bit hashes of the runs of five words in ``text``; a shorter text is one run."""
     from zlib import crc32
 
     import numpy as np
@@ -37,7 +41,7 @@ def shingle_hashes(text: str):
     for i in range(min(SHINGLE_WORDS, len(words))):
         mixed = (mixed + hashes[i : i + len(mixed)] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)).astype(np.uint32)
+    return mixed * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def signature(text: str):
@@ -50,7 +54,7 @@ def signature(text: str):
 
     factor, offset = permutations()
     least = np.full(PERMUTATIONS, 2**32 - 1, np.uint32)
-    hashes = shingle_hashes(text)
+    hashes = (shingle_hashes(text) >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(hashes), 1024):
         np.minimum(least, (hashes[start : start + 1024] * factor + offset).min(axis=1), out=least)
     return least.astype("<u2")
@@ -138,3 +142,99 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     return in_descending_runs(docs).mapInArrow(run, EDITS)
+
+
+def band_keys(signatures):
+    """A 64-bit key for each band of each signature (one per row); equal bands have equal keys."""
+    import numpy as np
+
+    values = signatures[:, : BANDS * BAND_VALUES].reshape(-1, BANDS, BAND_VALUES).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
+    for i in range(BAND_VALUES):
+        keys = (keys + values[:, :, i] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(31)
+    return keys.view(np.int64)
+
+
+def _signed(texts: DataFrame) -> DataFrame:
+    """Digest, number of distinct shingles and band keys of every text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        for batch in slices(batches):
+            own = batch.column("text").to_pylist()
+            if own:
+                sizes = pa.array([len(np.unique(shingle_hashes(t))) for t in own], pa.int32())
+                keys = band_keys(np.stack([signature(t) for t in own]))
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
+                yield pa.record_batch([batch.column("doc_id"), batch.column("digest"), sizes, bands], ["doc_id", "digest", "size", "bands"])
+
+    return texts.mapInArrow(run, "doc_id long, digest string, size int, bands array<long>")
+
+
+def _shingle_sets(texts: DataFrame) -> DataFrame:
+    """Distinct shingle hashes of every text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        for batch in slices(batches):
+            sets = [np.unique(shingle_hashes(t)).view(np.int64) for t in batch.column("text").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose shingle sets have a Jaccard similarity of ``least`` or more."""
+    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    union = F.size("of_a") + F.size("of_b") - common
+    return both.where((union == 0) | (common / F.nullif(union, F.lit(0)) >= least)).select("a", "b")
+
+
+def near_copies(docs: DataFrame, least: float = MIN_JACCARD) -> DataFrame:
+    """``doc_id`` and ``component_id`` of every document: the smallest ``doc_id`` reachable over near copies.
+
+    Two texts are near copies if their shingles' Jaccard similarity is at least
+    ``least``. Candidates share a band of their signatures (at a similarity of 0.8
+    all but one pair in 500 do), and each is verified on the full shingle sets.
+
+    Equal texts count once. Where many texts share a band, they are not paired with
+    one another: all are held against a few leaders, twice as many in each pass,
+    and only while they are not yet in the leader's component. A leader then leaves
+    the band, and so do bands within one component. Passes end when none is left,
+    so every candidate pair is either verified or connected already.
+
+    A null text counts as empty, and texts without words are near copies of each
+    other. Rows that share a ``doc_id`` are returned each. Rows without one take no
+    part and have a null ``component_id``.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = rows.where("doc_id IS NOT NULL")
+    signed = saved(_signed(texts.withColumn("digest", F.md5(F.col("text").cast("binary")))))
+    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    filed = firsts.select("node", "size", F.explode("bands").alias("band"))
+    shared = filed.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    left = saved(filed.join(shared, "band").withColumn("root", F.col("node")))
+    sets = saved(_shingle_sets(texts.join(left.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")))
+    links, groups, leaders_per_band = None, None, 1
+    while not left.isEmpty():
+        slot = F.pmod(F.xxhash64("node"), F.lit(leaders_per_band))
+        leaders = left.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("node", "size", "root")).alias("leader")).select("band", "leader")
+        alike_in_size = F.least("size", "leader.size") >= least * F.greatest("size", "leader.size")
+        pairs = left.join(leaders, "band").where((F.col("root") != F.col("leader.root")) & alike_in_size)
+        new = saved(_verified(pairs.select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct(), sets, least))
+        links = new if links is None else links.union(new)
+        groups = saved(components(links))
+        left = left.join(leaders.select("band", F.col("leader.node").alias("node")), ["band", "node"], "left_anti").drop("root")
+        left = left.join(groups.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        apart = left.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+        left = saved(left.join(apart, "band", "left_semi"))
+        leaders_per_band *= 2
+    named = firsts.select("digest", "node")
+    if groups is not None:
+        named = named.join(groups.toDF("node", "root"), "node", "left").select("digest", F.coalesce("root", "node").alias("node"))
+    found = signed.select("doc_id", "digest").join(named, "digest").select("doc_id", F.col("node").alias("component_id"))
+    return found.union(rows.where("doc_id IS NULL").select("doc_id", F.lit(None).cast("long")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hexgap.llm.minhash import edited, fingerprint_edits, likeness, signature
+from hexgap.llm.minhash import edited, fingerprint_edits, likeness, near_copies, signature
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
 
@@ -39,3 +39,38 @@ def test_odd_tables(spark):
     assert [(r.doc_id, r.edited, r.near_next) for r in alone] == [(1, "abcdab", 1.0)]
     repeated = [(None, "x y"), (5, "a"), (5, "a"), (5, None), (2, "b")]
     assert fingerprint_edits(documents(spark, repeated)).count() == 5
+
+
+def direct_components(rows):
+    """Smallest id reachable, with every pair of texts compared."""
+    root = {i: i for i, _ in rows}
+    for i, a in rows:
+        for j, b in rows:
+            if i < j and (a == b or not (a or "").split() and not (b or "").split() or jaccard(a or "", b or "") >= 0.8):
+                low, high = sorted((root[i], root[j]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    return root
+
+
+def test_near_copies_equal_a_comparison_of_all_pairs(spark):
+    texts = [t for t in ODD_TEXTS if t is None or len(t) < 20_000]
+    for group in range(6):
+        base = prose(group, 300)
+        for copy in range(12):  # every copy has changes of its own, up to too many
+            words = base.copy()
+            for i in range(copy * (group % 3 + 1) // 3):
+                words[(37 * i + 11 * copy) % 300] = f"changed{copy}x{i}"
+            texts.append(" ".join(words))
+        half = base[:150] + prose(100 + group, 150)
+        texts += [" ".join(half), " ".join(base)]
+    rows = [(1000 - 3 * i, t) for i, t in enumerate(texts)]
+    found = near_copies(documents(spark, rows).repartition(3)).collect()
+    assert {r.doc_id: r.component_id for r in found} == direct_components(rows)
+    assert len(found) == len(rows)
+
+
+def test_near_copies_of_odd_tables(spark):
+    assert near_copies(documents(spark, [])).count() == 0
+    repeated = [(None, "x y"), (5, "a"), (5, "a"), (5, "b"), (2, "b"), (7, None), (6, " ")]
+    found = sorted(near_copies(documents(spark, repeated)).collect(), key=str)
+    assert [tuple(r) for r in found] == [(2, 2), (5, 2), (5, 5), (5, 5), (6, 6), (7, 6), (None, None)]
