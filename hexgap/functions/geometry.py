@@ -59,6 +59,30 @@ def ring_area_centroid(ring: Column) -> Column:
     return F.aggregate(_edges(ring), init, step, finish)
 
 
+def area_within(ring: Column, convex: Column) -> Column:
+    """Area that a closed ring has in common with a convex ring whose corners run clockwise.
+
+    The ring is cut along one edge of the convex ring after the other. Where that
+    leaves several parts, the lines that join them enclose no area.
+    """
+
+    def cut(points: Column, edge: Column) -> Column:
+        a, b = convex[edge], convex[edge + 1]
+
+        def side(p: Column) -> Column:
+            return _cross(a["lng"], a["lat"], b["lng"], b["lat"], p["lng"], p["lat"])
+
+        def kept(p: Column, i: Column) -> Column:
+            q = points[(i + 1) % F.size(points)]
+            share = side(p) / (side(p) - side(q))
+            crossing = point(p["lng"] + share * (q["lng"] - p["lng"]), p["lat"] + share * (q["lat"] - p["lat"]))
+            return F.array_compact(F.array(F.when(side(p) <= 0, p), F.when((side(p) <= 0) != (side(q) <= 0), crossing)))
+
+        return F.flatten(F.transform(points, kept))
+
+    return F.aggregate(_edges(convex), ring, cut, lambda r: ring_area_centroid(F.concat(r, F.slice(r, 1, 1)))["area"])
+
+
 def point_on_ring(px: Column, py: Column, ring: Column) -> Column:
     """True when the point lies on an edge of the ring (vertices included)."""
 

@@ -20,9 +20,12 @@ def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """Each distinct row value that occurs at least twice, with its number of occurrences.
 
     NULL equals NULL and floating values compare by value, as in grouping.
-    Grouping combines partial counts before the shuffle, so hot values stay cheap.
+    Rows are first counted by a 64-bit hash; only those whose hash repeats are
+    shuffled and compared in full.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)).filter(F.col(copies) > 1)
+    row_hash = F.xxhash64(*df.columns)
+    repeated = df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return df.join(repeated, row_hash == repeated["_hash"], "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)).filter(F.col(copies) > 1)
 
 
 def null_profile(df: DataFrame) -> DataFrame:

@@ -198,6 +198,41 @@ def cell_polygons(cells: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
     return cells.select("h3_index", hexagon_ring(F.col("h3_centroid_lng"), F.col("h3_centroid_lat"), grid).alias("boundary"))
 
 
+def zone_cell_coverage(features: DataFrame, cells: DataFrame, lookup: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
+    """How much of each zone its grid cells cover, and how much its single lookup cell does.
+
+    A zone holds the cells whose centres lie in one of its polygons (edges count
+    as inside). Shares are areas in the lng/lat plane, holes taken off, over all
+    polygons of all features of the zone; they are null for a zone without area.
+    """
+    zones = features.where("location_id IS NOT NULL").select("location_id", "polygons")
+    centres = cells.select("h3_index", F.col("h3_centroid_lng").alias("lng"), F.col("h3_centroid_lat").alias("lat"))
+    held = points_in_zones(centres, zones, ["location_id"], boundary_inside=True).select("location_id", "h3_index").distinct()
+    chosen = lookup.where("h3_res8 IS NOT NULL").select("location_id", F.col("h3_res8").alias("h3_index"), F.lit(True).alias("chosen"))
+    pairs = held.withColumn("held", F.lit(True)).join(chosen, ["location_id", "h3_index"], "full").join(cell_polygons(cells, grid), "h3_index")
+
+    def net(area) -> Column:
+        signed = F.flatten(F.transform("polygons", lambda poly: F.transform(poly, lambda ring, i: F.when(i == 0, area(ring)).otherwise(-area(ring)))))
+        return F.aggregate(signed, F.lit(0.0), lambda total, one: total + one)
+
+    areas = zones.groupBy("location_id").agg(F.sum(net(lambda ring: geo.ring_area_centroid(ring)["area"])).alias("area"))
+    common = zones.join(pairs, "location_id").withColumn("common", net(lambda ring: geo.area_within(ring, F.col("boundary"))))
+    covered = common.groupBy("location_id").agg(
+        F.count_distinct(F.when(F.col("held"), F.col("h3_index"))).alias("held_cells"),
+        F.sum(F.when(F.col("held"), F.col("common"))).alias("covered"),
+        F.max(F.when(F.col("chosen"), F.col("h3_index"))).alias("lookup_cell"),
+        F.sum(F.when(F.col("chosen"), F.col("common"))).alias("in_lookup_cell"),
+    )
+    area = F.nullif("area", F.lit(0.0))
+    return areas.join(covered, "location_id", "left").select(
+        "location_id",
+        F.coalesce("held_cells", F.lit(0)).alias("held_cells"),
+        (F.coalesce("covered", F.lit(0.0)) / area).alias("covered_share"),
+        "lookup_cell",
+        (F.col("in_lookup_cell") / area).alias("lookup_share"),
+    )
+
+
 def validate_boroughs(named: DataFrame, cells: DataFrame, features: DataFrame) -> DataFrame:
     """Each analysed cell's borough label against the zone polygon holding its centre.
 

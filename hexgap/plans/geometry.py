@@ -58,6 +58,12 @@ def cell_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.cell_polygons(read_table(spark, data_dir, "hex_cells"))
 
 
+def zone_cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of every zone that its cells and its lookup cell cover, to judge the zone-to-cell lookup."""
+    features = materialize(zone_features(spark, data_dir))
+    return spatial.zone_cell_coverage(features, read_table(spark, data_dir, "hex_cells"), zone_lookup_build(spark, data_dir))
+
+
 def borough_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     named = materialize(gap_cells_named(spark, data_dir))  # read twice; bounded by the grid
     return spatial.validate_boroughs(named, read_table(spark, data_dir, "hex_cells"), zone_features(spark, data_dir))

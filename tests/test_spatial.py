@@ -267,3 +267,36 @@ def test_zone_dedupe_and_duplicates_equal_direct(spark, sf001):
     assert deduped == {k: min(v) for k, v in ids.items()}
     dups = [(r.location_id, r.feature_index, r.feature_count) for r in geometry.duplicate_zone_features(spark, sf001).collect()]
     assert dups == [(k, f, len(v)) for k, v in sorted(ids.items()) if len(v) > 1 for f in sorted(v)]
+
+
+def test_zone_coverage_equals_a_count_of_raster_points(spark):
+    grid = HexGrid()
+    lng, lat = grid.plane.origin_lng, grid.plane.ref_lat
+    notched = [(-0.012, -0.01), (0.012, -0.01), (0.012, 0.01), (0.001, 0.01), (0.0, -0.006), (-0.001, 0.01), (-0.012, 0.01), (-0.012, -0.01)]
+    hole = [(0.004, -0.004), (0.004, 0.001), (0.009, 0.001), (0.009, -0.004), (0.004, -0.004)]
+    polygon = [[(lng + x, lat + y) for x, y in ring] for ring in (notched, hole)]
+    shape = "location_id int, polygons array<array<array<struct<lng: double, lat: double>>>>"
+    flat = [[(lng, lat)] * 4]
+    zones = spark.createDataFrame([(1, [polygon]), (2, [flat]), (None, [polygon])], shape)
+    centres = {"a": (lng - 0.006, lat), "b": (lng + 0.0062, lat - 0.0015), "c": (lng + 0.011, lat + 0.009), "d": (lng + 0.013, lat)}
+    cells = spark.createDataFrame([(k, x, y) for k, (x, y) in centres.items()], "h3_index string, h3_centroid_lng double, h3_centroid_lat double")
+    lookup = spark.createDataFrame([(1, "d"), (2, None)], "location_id int, h3_res8 string")
+    found = {r.location_id: r for r in spatial.zone_cell_coverage(zones, cells, lookup).collect()}
+
+    xs, ys = np.meshgrid(np.linspace(-0.02, 0.02, 1201) + lng, np.linspace(-0.02, 0.02, 1201) + lat)
+
+    def inside(ring):
+        odd = np.zeros(xs.shape, bool)
+        for (ax, ay), (bx, by) in zip(ring[:-1], ring[1:]):
+            if ay != by:
+                odd ^= ((ay > ys) != (by > ys)) & (xs < (bx - ax) * (ys - ay) / (by - ay) + ax)
+        return odd
+
+    zone = inside(polygon[0]) & ~inside(polygon[1])
+    rings = {r.h3_index: [(p.lng, p.lat) for p in r.boundary] for r in spatial.cell_polygons(cells).collect()}
+    share = {k: (zone & inside(r)).sum() / zone.sum() for k, r in rings.items()}
+    assert found.keys() == {1, 2}
+    assert (found[1].held_cells, found[1].lookup_cell) == (2, "d")  # b's centre lies in the hole
+    assert found[1].covered_share == pytest.approx(share["a"] + share["c"], abs=0.003)
+    assert found[1].lookup_share == pytest.approx(share["d"], abs=0.003)
+    assert tuple(found[2])[1:] == (0, None, None, None)
