@@ -55,9 +55,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MinHash fingerprints of all documents and of their edited texts, with their likeness."""
-    found = minhash.fingerprint_edits(read_table(spark, data_dir, "documents"))
-    return found.select(
+    """MinHash fingerprints of all documents and of their edited texts, their likeness, and the component of near copies each document is in.
+
+    Rows that share a ``doc_id`` share the smallest ``component_id`` of their texts.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    components = minhash.near_copies(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    found = minhash.fingerprint_edits(docs).select(
         "doc_id",
         "n_chars",
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
@@ -66,6 +70,7 @@ def edited_text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+    return found.join(components, "doc_id", "left")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

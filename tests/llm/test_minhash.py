@@ -3,6 +3,7 @@
 import pytest
 
 from hexgap.llm.minhash import edited, fingerprint_edits, likeness, near_copies, signature
+from hexgap.llm.queries import edited_text_fingerprints
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
 
@@ -74,3 +75,12 @@ def test_near_copies_of_odd_tables(spark):
     repeated = [(None, "x y"), (5, "a"), (5, "a"), (5, "b"), (2, "b"), (7, None), (6, " ")]
     found = sorted(near_copies(documents(spark, repeated)).collect(), key=str)
     assert [tuple(r) for r in found] == [(2, 2), (5, 2), (5, 5), (5, 5), (6, 6), (7, 6), (None, None)]
+
+
+def test_fingerprints_name_near_copies_anywhere_in_the_table(spark, tmp_path):
+    base = prose(1, 300)
+    texts = {2: base, 4: prose(2, 300), 6: prose(3, 300), 9: [*base[:299], "changed"]}
+    rows = [*((i, " ".join(t)) for i, t in texts.items()), (9, " ".join(prose(4, 300))), (None, " ".join(base))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = edited_text_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == [(2, 2), (4, 4), (6, 6), (9, 2), (9, 2), (None, None)]
