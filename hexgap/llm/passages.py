@@ -35,11 +35,16 @@ WORD = re.compile(r"\S+")
 FOUND = "array<struct<start: int, end: int, first_doc_id: long, identity: double>>"
 
 
+def words_of(text: str) -> list[str]:
+    """``text`` cut at all Unicode white space; every word position counts these words, as ``WORD`` does."""
+    return text.split()
+
+
 def seeds(text: str):
     """Hashes and word positions of the seeds of ``text``; none if it is too short for a passage."""
     import numpy as np
 
-    words = text.encode().split()
+    words = " ".join(words_of(text)).encode().split(b" ")
     if len(words) < MIN_WORDS:
         return np.zeros(0, np.int64), np.zeros(0, np.int32)
     hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
@@ -237,7 +242,7 @@ def _first_texts(docs: DataFrame, chains: DataFrame) -> DataFrame:
         for batch in slices(batches):
             out = []
             for doc_id, text, blocks in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "blocks")), strict=True):
-                words = (text or "").split()
+                words = words_of(text or "")
                 out += [(doc_id, b["from_block"], b["to_block"], " ".join(words[b["from_block"] * BLOCK : b["to_block"] * BLOCK])) for b in blocks]
             types = [pa.int64(), pa.int32(), pa.int32(), pa.string()]
             if out:
@@ -283,11 +288,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             texts, found = batch.column("text").to_pylist(), []
             for i, chained in enumerate(batch.column("_chains").to_pylist()):
                 own = []
-                words = texts[i].split() if chained else []
+                words = words_of(texts[i]) if chained else []
                 for c in chained or []:
                     shift = c["from_block"] * BLOCK
                     anchors = [(a, b - shift) for a, b in zip(c["anchors"][::2], c["anchors"][1::2], strict=True)]
-                    start, end, identity = align(words, c["words"].split(), anchors)
+                    start, end, identity = align(words, words_of(c["words"]), anchors)
                     if end - start >= MIN_WORDS and identity >= MIN_IDENTITY:
                         own.append({"start": start, "end": end, "first_doc_id": c["first_doc_id"], "identity": identity})
                 if own:

@@ -50,3 +50,11 @@ def test_alignment_reaches_the_ends_of_the_passage():
 
 def test_removal_keeps_other_white_space():
     assert without_passages(" a  b\nc d ", [(1, 3)]) == " a  d "
+
+
+def test_words_are_counted_alike_after_other_white_space(spark):
+    shared = " ".join(prose(1, 120))
+    before = "\u00a0".join(prose(2, 70)) + "\u2003" + "\x1f".join(prose(3, 30))
+    found = cleaned(spark, [(1, " ".join(prose(4, 90)) + " " + shared), (2, f"{before} {shared}")])
+    assert found[2].text == before + " "
+    assert [(p.start, p.end, p.identity) for p in found[2].passages] == [(100, 220, 1.0)]
