@@ -1,11 +1,12 @@
 """Passages that documents share, exact or slightly changed, by collinear chaining.
 
-Every document gives seeds: hashes of runs of ``SEED_WORDS`` words, the lowest of
-each ``WINDOW`` neighbours, so equal passages give equal seeds. A seed is matched
-with its first occurrence only (lowest ``doc_id``), which keeps the matches as
-many as the seeds however often a passage is repeated. Matches in the same order
-in both documents are chained, with costs for the gaps between them, and chains
-are aligned word by word with the text that they point to.
+Every run of ``SEED_WORDS`` words of a document is a seed. In a passage of
+``MIN_WORDS`` words of which a fifth is changed, at least one such run is whole
+wherever the changes lie, and seven seeds are. A seed is matched with its first
+occurrence only (lowest ``doc_id``), which keeps the matches as many as the seeds
+however often a passage is repeated. Matches in the same order in both documents
+are chained, with costs for the gaps between them, and chains are aligned word by
+word with the text that they point to.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ from pyspark.sql.types import StructType
 from hexgap.llm.labelled import saved
 from hexgap.llm.tokens import slices
 
-SEED_WORDS = 8
-WINDOW = 20
+SEED_WORDS = 4
+MIN_SEEDS = 2
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 MAX_GAP = 60
+MARGIN = 80
 GAP_COST = 0.08
 BLOCK = 128
 WORD = re.compile(r"\S+")
@@ -52,10 +54,7 @@ def seeds(text: str):
     for i in range(SEED_WORDS):
         runs = (runs + hashes[i : i + len(runs)] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         runs ^= runs >> np.uint64(31)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW)
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    at = at[(at % SEED_WORDS == 0) | (runs[at] != runs[at - 1])]  # fewer where one word is repeated
-    return runs[at].view(np.int64), at.astype(np.int32)
+    return runs.view(np.int64), np.arange(len(runs), dtype=np.int32)
 
 
 class PrefixMaximum:
@@ -113,25 +112,31 @@ def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return chains
 
 
+def ends_of_steps(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The matches without most of those between two that are one word before and after them in both texts."""
+    known = set(matches)
+    return [(i, j) for i, j in matches if i % SEED_WORDS == 0 or (i - 1, j - 1) not in known or (i + 1, j + 1) not in known]
+
+
 def document_chains(matches: list[tuple[int, int, int]]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Chains of one document's matches (position, other document, other position).
 
-    Matches with any documents that lie close together form a run; a run too
-    short to hold a passage, seeds missing at its ends allowed for, is left out.
+    Matches with one document that lie close together form a group; a group of fewer
+    than ``MIN_SEEDS`` is left out, as a passage shares more seeds than that.
     """
-    matches.sort()
-    start = 0
-    for end in range(1, len(matches) + 1):
-        if end < len(matches) and matches[end][0] - matches[end - 1][0] <= MAX_GAP:
-            continue
-        if matches[end - 1][0] - matches[start][0] + SEED_WORDS + 2 * WINDOW >= MIN_WORDS:
-            by_other: dict[int, list[tuple[int, int]]] = {}
-            for at, other, there in matches[start:end]:
-                by_other.setdefault(other, []).append((at, there))
-            for other, own in by_other.items():
-                for found in chain(own):
-                    yield other, found
-        start = end
+    by_other: dict[int, list[tuple[int, int]]] = {}
+    for at, other, there in sorted(set(matches)):
+        by_other.setdefault(other, []).append((at, there))
+    for other, own in by_other.items():
+        start = 0
+        for end in range(1, len(own) + 1):
+            if end < len(own) and own[end][0] - own[end - 1][0] <= MAX_GAP:
+                continue
+            if end - start >= MIN_SEEDS:
+                for found in chain(ends_of_steps(own[start:end])):
+                    if len(found) >= MIN_SEEDS:
+                        yield other, found
+            start = end
 
 
 def extend(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int, int]:
@@ -195,9 +200,14 @@ def _matches(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(c) for c in columns], ["seed", "doc_id", "at"])
 
     every = saved(docs.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(run, "seed long, doc_id long, at int"))
+    return _with_firsts(every).where("doc_id > first_doc_id").select("doc_id", "at", "first_doc_id", "first_at")
+
+
+def _with_firsts(every: DataFrame) -> DataFrame:
+    """Rows whose ``seed`` several documents have, with the place of its first occurrence."""
     firsts = every.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
     firsts = firsts.where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("first_doc_id"), F.col("first.at").alias("first_at"))
-    return every.join(firsts, "seed").where("doc_id > first_doc_id").select("doc_id", "at", "first_doc_id", "first_at")
+    return every.join(firsts, "seed")
 
 
 def _chains(matches: DataFrame) -> DataFrame:
@@ -207,7 +217,7 @@ def _chains(matches: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(doc_id: int, own: list[tuple[int, int, int]]) -> Iterator[tuple]:
             for other, found in document_chains(own):
-                low, high = found[0][1] - MAX_GAP - WINDOW, found[-1][1] + SEED_WORDS + MAX_GAP + WINDOW
+                low, high = found[0][1] - MARGIN, found[-1][1] + SEED_WORDS + MARGIN
                 yield doc_id, other, [x for pair in found for x in pair], max(0, low // BLOCK), high // BLOCK + 1
 
         def batch_of(out: list[tuple]) -> pa.RecordBatch:

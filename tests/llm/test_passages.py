@@ -58,3 +58,15 @@ def test_words_are_counted_alike_after_other_white_space(spark):
     found = cleaned(spark, [(1, " ".join(prose(4, 90)) + " " + shared), (2, f"{before} {shared}")])
     assert found[2].text == before + " "
     assert [(p.start, p.end, p.identity) for p in found[2].passages] == [(100, 220, 1.0)]
+
+
+def test_passages_with_evenly_changed_words_are_found(spark):
+    rows = []
+    for i, every in enumerate((5, 8, 10, 20)):
+        shared = prose(10 + i, 200)
+        changed = [f"changed{j}" if j % every == every - 1 else w for j, w in enumerate(shared)]
+        rows += [(i, " ".join([*prose(20 + i, 60), *shared])), (10 + i, " ".join([*prose(30 + i, 70), *changed]))]
+    found = cleaned(spark, rows)
+    for i in range(4):
+        assert [(p.start, p.first_doc_id) for p in found[10 + i].passages] == [(70, i)]
+        assert found[10 + i].passages[0].end >= 269
