@@ -4,9 +4,11 @@ Every run of ``SEED_WORDS`` words of a document is a seed. In a passage of
 ``MIN_WORDS`` words of which a fifth is changed, at least one such run is whole
 wherever the changes lie, and seven seeds are. A seed is matched with its first
 occurrence only (lowest ``doc_id``), which keeps the matches as many as the seeds
-however often a passage is repeated. Matches in the same order in both documents
-are chained, with costs for the gaps between them, and chains are aligned word by
-word with the text that they point to.
+however often a passage is repeated. Parts of a passage may have occurred first in
+different documents, so every run of ``MIN_WORDS`` words made of repeated seeds is
+matched with its own first occurrence too. Matches in the same order in both
+documents are chained, with costs for the gaps between them, and chains are
+aligned word by word with the text that they point to.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from operator import eq
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -200,7 +202,16 @@ def _matches(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(c) for c in columns], ["seed", "doc_id", "at"])
 
     every = saved(docs.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(run, "seed long, doc_id long, at int"))
-    return _with_firsts(every).where("doc_id > first_doc_id").select("doc_id", "at", "first_doc_id", "first_at")
+    repeated = saved(_with_firsts(every))
+    # Seeds at these distances cover all words of a run; all seeds between them are repeated ones.
+    last = MIN_WORDS - SEED_WORDS
+    place = Window.partitionBy("doc_id").orderBy("at")
+    whole = F.xxhash64(*(F.lead("seed", i).over(place) for i in (*range(0, last, SEED_WORDS), last)))
+    runs = repeated.select(whole.alias("seed"), "doc_id", "at", F.lead("at", last).over(place).alias("to")).where(F.col("to") == F.col("at") + last)
+    both_ends = F.explode(F.array(F.lit(0), F.lit(last))).alias("step")
+    runs = _with_firsts(saved(runs.drop("to"))).where("doc_id > first_doc_id").select("*", both_ends)
+    runs = runs.select("doc_id", (F.col("at") + F.col("step")).alias("at"), "first_doc_id", (F.col("first_at") + F.col("step")).alias("first_at"))
+    return repeated.where("doc_id > first_doc_id").select(runs.columns).union(runs)
 
 
 def _with_firsts(every: DataFrame) -> DataFrame:

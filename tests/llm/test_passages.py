@@ -60,6 +60,14 @@ def test_words_are_counted_alike_after_other_white_space(spark):
     assert [(p.start, p.end, p.identity) for p in found[2].passages] == [(100, 220, 1.0)]
 
 
+def test_a_repeat_whose_parts_occurred_first_elsewhere(spark):
+    shared = prose(1, 60)
+    texts = {1: [*shared[:34], *prose(2, 50)], 2: [*prose(3, 50), *shared[26:]], 5: [*prose(4, 70), *shared], 9: [*prose(5, 80), *shared]}
+    found = cleaned(spark, [(i, " ".join(t)) for i, t in texts.items()])
+    assert [(p.start, p.end, p.first_doc_id) for p in found[9].passages] == [(80, 140, 5)]
+    assert not any(found[i].passages for i in (1, 2, 5))
+
+
 def test_passages_with_evenly_changed_words_are_found(spark):
     rows = []
     for i, every in enumerate((5, 8, 10, 20)):
