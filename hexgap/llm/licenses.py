@@ -3,7 +3,7 @@
 Words that occur once in both a passage and a template anchor them. The longest
 rising sequence of anchors is kept, and the gaps between its members are aligned
 the same way. The share of the template's words that find a partner is its
-coverage.
+coverage. Names and versions, which tell licenses apart, must all find one.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +23,10 @@ from hexgap.llm.tokens import slices
 
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 MIN_COVERAGE = 0.8
+# Words that tell licenses apart. Versions and kinds do so in short notices only; elsewhere they are common words.
+NAMES = frozenset("affero apache artistic boost bsd cc0 eclipse gnu isc lesser mit mozilla".split())
+KINDS = frozenset("1 1.1 2 2.1 3 4 2-clause 3-clause 4-clause cc by by-sa by-nc by-nd by-nc-sa by-nc-nd".split())
+SHORT_WORDS, NOTICE_WORDS, TITLE_WORDS = 15, 100, 12
 
 # Notices by which texts and programs name their license, as the licenses word them.
 TEMPLATES = {
@@ -31,11 +36,32 @@ TEMPLATES = {
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
     "GPL-3.0": "licensed under the GNU General Public License, version 3",
+    "GPL-2.0": "licensed under the GNU General Public License, version 2",
+    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
+    "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
+    "LGPL-2.0": "licensed under the GNU Library General Public License, version 2",
+    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
+    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
+    "MPL-1.1": "Licensed under the Mozilla Public License, Version 1.1",
     "GPL notice": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation"
     ),
+    "LGPL notice": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation"
+    ),
+    "AGPL notice": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation"
+    ),
+    "MPL-2.0 notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "MIT": "Released under the MIT License",
+    "BSD": "Released under the BSD License",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License",
+    "ISC": "Released under the ISC License",
+    "CC0-1.0": "Released under CC0 1.0",
     "MIT permission": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
         '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
@@ -44,12 +70,16 @@ TEMPLATES = {
     "BSD conditions": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
     ),
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    **{f"CC-{kind}-{v}": f"Licensed under CC {kind} {v}" for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("2.0", "3.0", "4.0")},
+    **{f"{file.name.removesuffix('.txt')} text": file.read_text("utf-8") for file in files("hexgap.llm").joinpath("license_texts").iterdir()},
 }
 
 
+def words_of(text: str) -> list[str]:
+    """Words of ``text`` in lower case; version 2.0 is version 2."""
+    return [w[:-2] if w[-2:] == ".0" else w for w in WORD.findall(text.lower())]
+
+
 def rising(values: list[int]) -> list[int]:
     """Indices of a longest rising subsequence of ``values``."""
     tops: list[int] = []
@@ -91,6 +121,17 @@ def patience(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return pairs + [(len(a) - k, len(b) - k) for k in range(tail, 0, -1)]
 
 
+def same_name(words: list[str], template: list[str], pairs: list[tuple[int, int]]) -> bool:
+    """Whether all words that tell licenses apart are paired, in the stretch and in the template; in a full text, those of its title."""
+    telling = NAMES | KINDS if len(template) <= SHORT_WORDS else NAMES
+    (first, _), (last, _) = pairs[0], pairs[-1]
+    size = TITLE_WORDS if len(template) > NOTICE_WORDS else len(words)
+    here, there = ({p[side] for p in pairs} for side in (0, 1))
+    return all(i in here or words[i] not in telling for i in range(first, min(last + 1, first + size))) and all(
+        j in there or w not in telling for j, w in enumerate(template[:size])
+    )
+
+
 def find_license(words: list[str], template: list[str], least: float) -> Iterator[tuple[int, int, float]]:
     """Start, end and coverage of each stretch of ``words`` that covers the share ``least`` of ``template``.
 
@@ -99,21 +140,24 @@ def find_license(words: list[str], template: list[str], least: float) -> Iterato
     """
     known, length = set(template), len(template) + max(2, len(template) // 4)
     at = [i for i, w in enumerate(words) if w in known]
-    need, done = math.ceil(least * len(template)), 0
+    need, done = max(1, math.ceil(least * len(template))), 0
     for first, last in zip(at, at[need - 1 :]):
         if first >= done and last - first < length:
-            pairs = patience(words[first : first + length], template)
-            if len(pairs) >= need:
+            near = words[first : first + length]
+            pairs = patience(near, template)
+            if len(pairs) < need and len(template) > NOTICE_WORDS:
+                done = first + need - len(pairs)  # each further word adds one pair at most
+            elif len(pairs) >= need and same_name(near, template, pairs):
                 done = first + pairs[-1][0] + 1
                 yield first + pairs[0][0], done, len(pairs) / len(template)
 
 
 def find_licenses(text: str, templates: Mapping[str, list[str]], least: float) -> list[tuple[str, int, int, float]]:
     """Name, word positions and coverage of every license statement in ``text``, the best of those that overlap."""
-    words = WORD.findall(text.lower())
+    words = words_of(text)
     present, found = set(words), []
     for name, template in templates.items():
-        if template and sum(w in present for w in template) >= least * len(template):
+        if template and len(words) >= least * len(template) and sum(w in present for w in template) >= least * len(template):
             found += [(name, *f) for f in find_license(words, template, least)]
     kept: list[tuple[str, int, int, float]] = []
     for f in sorted(found, key=lambda f: (-f[3], f[1] - f[2], f[1], f[0])):
@@ -130,7 +174,7 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
     don't count. Documents without a statement, and null or empty texts, give no
     rows; repeated rows give theirs each time. Other columns are ignored.
     """
-    split = {name: WORD.findall(text.lower()) for name, text in templates.items()}
+    split = {name: words_of(text) for name, text in templates.items()}
     names = ["doc_id", "license", "start", "end", "coverage"]
     types = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.float64()]
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from hexgap.llm.licenses import TEMPLATES, patience, scan_licenses
+from hexgap.llm.licenses import TEMPLATES, find_licenses, patience, scan_licenses, words_of
 from hexgap.llm.neighbours import nearest
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
@@ -60,3 +60,25 @@ def test_patience_alignment_rises():
     a, b = "x a b c y d e".split(), "a b q c d z e".split()
     assert [a[i] for i, _ in patience(a, b)] == ["a", "b", "c", "d", "e"]
     assert all(a[i] == b[j] for i, j in patience(a, b))
+
+
+def test_licenses_are_told_apart_by_name_and_version():
+    split = {name: words_of(text) for name, text in TEMPLATES.items()}
+    notices = {
+        "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0",
+        "Released under the BSD License": "BSD",
+        "licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "licensed under the GNU General Public License, version 3.0": "GPL-3.0",
+        "licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "Licensed under the MIT License": "MIT",
+        "Licensed under CC BY 3.0": "CC-BY-3.0",
+    }
+    assert {n: [f[0] for f in find_licenses(f"Some words. {n}. More.", split, 0.8)] for n in notices} == {n: [name] for n, name in notices.items()}
+    assert not find_licenses("Released under the Eclipse License", split, 0.8)
+
+
+def test_full_license_texts_are_found():
+    split = {name: words_of(text) for name, text in TEMPLATES.items()}
+    for name, text in TEMPLATES.items():
+        if name.endswith(" text"):
+            assert [f[0] for f in find_licenses(f"Some words first. {text}", split, 0.8)] == [name]
