@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -89,9 +90,18 @@ def input_state(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1(repr(sorted(map(tuple, files.collect()))).encode()).hexdigest()[:12]
 
 
+# Folders of the tables that trip_enrichment wrote last, by the folder that enriched_table would use.
+NEWEST: dict[str, str] = {}
+
+
+def enriched_path(spark: SparkSession, data_dir: str) -> str:
+    return f"{work_dir(spark, 'enriched_trips', data_dir)}/{input_state(spark, data_dir)}"
+
+
 def enriched_table(spark: SparkSession, data_dir: str) -> str:
     """Folder of the enriched trip table, written first unless it is there for the present inputs."""
-    target = f"{work_dir(spark, 'enriched_trips', data_dir)}/{input_state(spark, data_dir)}"
+    target = enriched_path(spark, data_dir)
+    target = NEWEST.get(target, target)
     try:
         spark.read.parquet(target)
     except AnalysisException:  # no table yet, or a write that never finished
@@ -100,8 +110,15 @@ def enriched_table(spark: SparkSession, data_dir: str) -> str:
 
 
 def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched trip table, written once for the same inputs."""
-    return read_enriched(spark, enriched_table(spark, data_dir))
+    """Write the enriched trip table anew and return its rows; later jobs read it in place of any earlier version.
+
+    Each version has a folder of its own, so rows returned before can still be read.
+    """
+    place = enriched_path(spark, data_dir)
+    target = f"{place}-{uuid.uuid4().hex}"
+    run_trip_enrichment(spark, data_dir, target)
+    NEWEST[place] = target
+    return read_enriched(spark, target)
 
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,3 +92,12 @@ def test_the_enriched_table_is_written_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(build, "input_state", lambda *a: "changed")
     build.trip_enrichment(spark, sf0001)
     assert len(writes) == 2
+
+
+def test_each_enrichment_writes_the_table_anew(spark, sf0001, monkeypatch):
+    writes, write = [], build.run_trip_enrichment
+    monkeypatch.setattr(build, "run_trip_enrichment", lambda *a: writes.append(write(*a)))
+    first, second = build.trip_enrichment(spark, sf0001), build.trip_enrichment(spark, sf0001)
+    assert len(writes) == 2 and first.count() == second.count() > 0
+    build.staged_trips(spark, sf0001)
+    assert len(writes) == 2
