@@ -95,7 +95,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     """
     # Imported here because tasks import this module too, and need none of it in their memory.
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import array_to_vector
 
     keep = keep or ["doc_id"]
     sample = labelled_sample(docs, labels, "quality")
@@ -105,13 +105,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     known = saved(with_features(sample, text_features, ["label"]).coalesce(8))
     model = LogisticRegression(regParam=1e-4, maxIter=50).fit(known.select("label", array_to_vector("features").alias("features")))
 
+    # The coefficients alone go to the tasks: a fitted model holds the session that made it.
+    terms = [F.lit(float(c)) * F.col("features")[i] for i, c in enumerate(model.coefficients)]
+    evidence = 1 / (1 + F.exp(-sum(terms, F.lit(float(model.intercept)))))
+
+    columns = list(dict.fromkeys([*keep, host, path]))
+
     def judged(columns: list[str]) -> DataFrame:
-        vectors = with_features(docs, text_features, columns).withColumn("features", array_to_vector("features"))
-        return model.transform(vectors).select(*columns, vector_to_array("probability")[1].alias("evidence"))
+        return with_features(docs, text_features, columns).select(*columns, evidence.alias("evidence"))
 
-    sites = site_rates(judged([host, path]).withColumnRenamed("evidence", "good"), host, path)
+    if "text" in columns:  # texts are read twice rather than stored again
+        every, record = judged(columns), judged([host, path])
+    else:
+        every = record = saved(judged(columns))
+    sites = site_rates(record.select(host, path, F.col("evidence").alias("good")), host, path)
     sites = sites.select(F.col(host).alias("_host"), F.col(path).alias("_path"), "n", "good", "host_rate", "strength")
-    every = judged(list(dict.fromkeys([*keep, host, path])))
     placed = every.join(sites, every[host].eqNullSafe(F.col("_host")) & every[path].eqNullSafe(F.col("_path")))
     prior = (F.col("good") - F.col("evidence") + F.col("strength") * F.col("host_rate")) / (F.col("n") - 1 + F.col("strength"))
     base = math.log(counts[1] / counts[0])

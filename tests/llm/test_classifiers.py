@@ -3,6 +3,9 @@
 import random
 import zlib
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from hexgap.llm.quality import score_quality
 from hexgap.llm.toxicity import score_toxicity
 from tests.llm.helpers import ODD_TEXTS, prose
@@ -47,6 +50,15 @@ def test_quality_keeps_clean_documents(spark):
     assert all((found[i] >= 0.5) == q for i, _, q, _ in rows if q is not None)
 
 
+def test_quality_in_a_session_that_observed_a_job(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 3
+    docs, labels = labelled(spark, made_up_rows()[:60])
+    assert score_quality(docs, labels).count() == 60
+    assert score_quality(docs, labels, keep=docs.columns[:2]).columns == ["doc_id", "text", "evidence", "score"]
+
+
 def test_without_labels(spark):
     docs, labels = labelled(spark, made_up_rows()[:20])
     none = labels.limit(0)
