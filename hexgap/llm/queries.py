@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexgap.llm import bpe, licenses, minhash, neighbours, packing, passages, quality, sequences, simhash, toxicity
+from hexgap.llm import bpe, licenses, minhash, neighbours, packing, pages, passages, quality, sequences, simhash, toxicity
 from hexgap.llm.tokens import tokenizer_path
 from hexgap.sources.storage import read_table, work_dir
 
@@ -102,3 +102,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """License statements in all documents, with the share of the template they cover."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, without what its site repeats."""
+    return pages.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
