@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexgap.config import GapRules
 from hexgap.operators import spatial
+from hexgap.operators.rebalancing import rebalancing_plan
 from hexgap.operators.quality import check_row_count
-from hexgap.plans.gap import gap_cells_named, revenue_loss_cells
+from hexgap.plans.gap import gap_cells, gap_cells_named, revenue_loss_cells
 from hexgap.sources.storage import materialize, read_table, work_dir
 from hexgap.sources.zones import read_lookup_csv, write_grid, write_lookup_csv
 
@@ -86,6 +88,11 @@ def hub_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hub_loss_summary(read_table(spark, data_dir, "transit_hubs"), _near_hubs(spark, data_dir))
 
 
+def fleet_rebalancing_plan(spark: SparkSession, data_dir: str, rules: GapRules = GapRules()) -> DataFrame:
+    """Which oversupplied cells should send idle taxis to which undersupplied ones, and the shortfall that is left."""
+    return rebalancing_plan(gap_cells(spark, data_dir, rules), read_table(spark, data_dir, "hex_cells"))
+
+
 def h3_cell_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every zone feature indexed to resolution-8 cell ids of the grid table."""
     return spatial.index_zones(zone_features(spark, data_dir), read_table(spark, data_dir, "hex_cells"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hexgap.operators import roads, spatial
 from hexgap.operators import streets as street_ops
+from hexgap.operators import zone_streets
 from hexgap.plans.gap import revenue_loss_cells
 from hexgap.sources.geoparquet import read_street_geoparquet, write_street_geoparquet
 from hexgap.sources.storage import materialize, read_table, work_dir
@@ -134,3 +135,9 @@ def zone_detail(spark: SparkSession, data_dir: str, **chosen) -> DataFrame:
 
 def export_cell_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return roads.export_cell_features(serving_cells(spark, data_dir), spatial.cell_polygons(read_table(spark, data_dir, "hex_cells")))
+
+
+def zone_street_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street length and density of every taxi zone, from the extracted street file."""
+    features = spatial.zone_features(read_table(spark, data_dir, "taxi_zones"))
+    return zone_streets.zone_street_length(features, street_extraction(spark, data_dir))
