@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hexgap.config import GapRules
 from hexgap.functions.grid import parent_cell
+from hexgap.operators import forecast
 from hexgap.operators import gap as gap_ops
 from hexgap.plans.trips import enriched_trips
 from hexgap.sources.storage import materialize, read_table
@@ -60,3 +61,8 @@ def undersupplied_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_ops.monthly_cell_gap(enriched_trips(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell's daily pickups four weeks ahead, next to those that came."""
+    return forecast.demand_forecast(enriched_trips(spark, data_dir))
