@@ -4,27 +4,25 @@ from __future__ import annotations
 
 import hashlib
 import logging
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hexgap.config import ENRICHMENT_COLUMNS, TRIP_COLUMNS, CleaningRules, GapRules
+from hexgap.config import CleaningRules, GapRules
 from hexgap.operators import gap as gap_ops
 from hexgap.operators import quality
 from hexgap.operators import trips as trip_ops
 from hexgap.plans.trips import TRIP_TABLES, normalized_trips, zone_lookup
-from hexgap.sources.lake import add_lineage, land_months, scan_trip_months, write_enriched_trips
+from hexgap.sources.enriched_table import ENRICHED_COLUMNS, commits, read_enriched, replace_rows
+from hexgap.sources.lake import add_lineage, land_months, scan_trip_months
 from hexgap.sources.storage import bounded_broadcast, read_table, table_path, work_dir
 from hexgap.sources.zones import scan_zone_lookup
 
 log = logging.getLogger(__name__)
 
-ENRICHED_COLUMNS = [c for c, _ in TRIP_COLUMNS] + [c for c, _ in ENRICHMENT_COLUMNS]
 STAGING_VIEW = "stg_yellow_trips"
 MODEL_TABLES = (
     "demand_by_bucket",
@@ -44,8 +42,10 @@ class EnrichmentCounts:
     enriched_rows: int
 
 
-def write_enrichment(raw: DataFrame, lookup: DataFrame, target: str) -> EnrichmentCounts:
-    """Clean normalised trips, attach cells and buckets, and replace the enriched table ``target``.
+def write_enrichment(
+    raw: DataFrame, lookup: DataFrame, target: str, source: str = "", months: Iterable[tuple[int, int]] | None = None
+) -> EnrichmentCounts:
+    """Clean normalised trips, attach cells and buckets, and replace the enriched table ``target``, or only its landing ``months``.
 
     Raw rows are counted from file footers, so that the cleaning bounds reach the
     scan; the other two counts are observed during the single write pass.
@@ -53,8 +53,9 @@ def write_enrichment(raw: DataFrame, lookup: DataFrame, target: str) -> Enrichme
     clean_obs, final_obs = Observation("cleaned"), Observation("enriched")
     cleaned = trip_ops.clean_trips(raw, CleaningRules()).observe(clean_obs, F.count(F.lit(1)).alias("n"))
     mapped = trip_ops.drop_unmapped_trips(trip_ops.attach_cells(cleaned, lookup))
-    enriched = trip_ops.add_week_buckets(mapped).select(*ENRICHED_COLUMNS).observe(final_obs, F.count(F.lit(1)).alias("n"))
-    write_enriched_trips(enriched, target)
+    landed = (100 * F.col("year") + F.col("month")).cast("int").alias("landed_month")
+    enriched = trip_ops.add_week_buckets(mapped).select(*ENRICHED_COLUMNS, landed).observe(final_obs, F.count(F.lit(1)).alias("n"))
+    replace_rows(enriched, target, source, None if months is None else [100 * y + m for y, m in months])
     counts = EnrichmentCounts(raw.count(), clean_obs.get["n"], final_obs.get["n"])
     log.info("trip enrichment: %s", counts)
     return counts
@@ -62,11 +63,11 @@ def write_enrichment(raw: DataFrame, lookup: DataFrame, target: str) -> Enrichme
 
 def run_trip_enrichment(spark: SparkSession, data_dir: str, target: str) -> EnrichmentCounts:
     """Write the enriched table ``target`` from the trip tables and the lookup table in ``data_dir``."""
-    return write_enrichment(normalized_trips(spark, data_dir), zone_lookup(spark, data_dir), target)
+    return write_enrichment(normalized_trips(spark, data_dir), zone_lookup(spark, data_dir), target, input_state(spark, data_dir))
 
 
 def enrich_landed_months(
-    spark: SparkSession, lake_root: str, lookup_csv: str, target: str, months: Iterable[tuple[int, int]] | None = None
+    spark: SparkSession, lake_root: str, lookup_csv: str, target: str, months: Iterable[tuple[int, int]] | None = None, source: str = ""
 ) -> EnrichmentCounts:
     """Replace the enriched table ``target`` with the trips that landed in the chosen months.
 
@@ -76,11 +77,7 @@ def enrich_landed_months(
     """
     trips = scan_trip_months(spark, lake_root, months)
     lookup = bounded_broadcast(trip_ops.prepare_lookup(scan_zone_lookup(spark, lookup_csv)))
-    return write_enrichment(trips, lookup, target)
-
-
-def read_enriched(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
+    return write_enrichment(trips, lookup, target, source)
 
 
 def input_state(spark: SparkSession, data_dir: str) -> str:
@@ -90,34 +87,24 @@ def input_state(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1(repr(sorted(map(tuple, files.collect()))).encode()).hexdigest()[:12]
 
 
-# Folders of the tables that trip_enrichment wrote last, by the folder that enriched_table would use.
-NEWEST: dict[str, str] = {}
-
-
 def enriched_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{work_dir(spark, 'enriched_trips', data_dir)}/{input_state(spark, data_dir)}"
+    """Folder of the enriched trip table that all jobs over ``data_dir`` share."""
+    return work_dir(spark, "enriched_trips", data_dir)
 
 
 def enriched_table(spark: SparkSession, data_dir: str) -> str:
     """Folder of the enriched trip table, written first unless it is there for the present inputs."""
     target = enriched_path(spark, data_dir)
-    target = NEWEST.get(target, target)
-    try:
-        spark.read.parquet(target)
-    except AnalysisException:  # no table yet, or a write that never finished
+    newest = commits(spark, target)
+    if not newest or newest[0].source != input_state(spark, data_dir):
         run_trip_enrichment(spark, data_dir, target)
     return target
 
 
 def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched trip table anew and return its rows; later jobs read it in place of any earlier version.
-
-    Each version has a folder of its own, so rows returned before can still be read.
-    """
-    place = enriched_path(spark, data_dir)
-    target = f"{place}-{uuid.uuid4().hex}"
+    """Write the enriched trip table anew and return its rows; later jobs, in any session, read it in place of earlier versions."""
+    target = enriched_path(spark, data_dir)
     run_trip_enrichment(spark, data_dir, target)
-    NEWEST[place] = target
     return read_enriched(spark, target)
 
 

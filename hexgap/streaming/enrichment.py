@@ -16,6 +16,8 @@ from hexgap.config import CleaningRules
 from hexgap.operators import trips as trip_ops
 from hexgap.streaming.sources import LandingFeed, read_trip_stream
 
+FILES_PER_DATE = 4
+
 
 def enriched_stream(spark: SparkSession, feeds: list[LandingFeed], lookup: DataFrame, max_files_per_trigger: int = 1000) -> DataFrame:
     """Streaming enriched trips: the batch enrichment applied to each landed file."""
@@ -32,10 +34,12 @@ def run_incremental_enrichment(
 ) -> None:
     """Process every landed file not yet processed, append to ``target``, and stop.
 
-    ``target`` has the layout of the batch enriched table: partitioned by
-    pickup date.
+    ``target`` is partitioned by pickup date. Each batch adds at most
+    ``FILES_PER_DATE`` files to a date: rows are grouped by date first, and a busy date
+    is shared by several tasks.
     """
     enriched = enriched_stream(spark, feeds, lookup, max_files_per_trigger).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+    enriched = enriched.repartition("pickup_date", F.pmod(F.xxhash64("tpep_pickup_datetime"), F.lit(FILES_PER_DATE)))
     query = (
         enriched.writeStream.format("parquet")
         .partitionBy("pickup_date")
