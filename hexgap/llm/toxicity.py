@@ -20,7 +20,6 @@ from hexgap.llm.labelled import labelled_sample, saved, with_features
 from hexgap.llm.tokens import slices
 
 STEMS = (4, 5, 6)
-LEXICON_ENTRIES = 3_000
 NEAR_WORDS = 5
 EDGES = "\"'.,;:!?()[]{}«»„“”‘’¡¿-…"
 # Second-person words of English, German, French and Spanish.
@@ -36,11 +35,11 @@ def stems(word: str) -> list[str]:
     return [word[:n] for n in STEMS if len(word) >= n] or [word]
 
 
-def learn_lexicon(sample: DataFrame) -> dict[str, float]:
+def learn_lexicon(sample: DataFrame, entries: int | None = None) -> dict[str, float]:
     """Log ratio of each word beginning's document rates, toxic to clean, where high.
 
-    Beginnings need three toxic documents and four times the rate. At most
-    ``LEXICON_ENTRIES`` are kept, the surest first.
+    Beginnings need three toxic documents and four times the rate. With ``entries``,
+    at most that many are kept, the surest first.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +57,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     terms = sample.select("text", "label").mapInArrow(count, "term string, clean long, toxic long")
     counted = terms.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
     best = counted.withColumn("weight", ratio).where(F.col("weight") > math.log(4)).orderBy(F.desc(F.col("weight") * F.log1p("toxic")), "term")
-    return {r.term: r.weight for r in best.limit(LEXICON_ENTRIES).collect()}
+    return {r.term: r.weight for r in (best if entries is None else best.limit(entries)).collect()}
 
 
 class WordWeights(dict):
@@ -130,7 +129,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
     """Columns ``keep`` (by default ``doc_id``) of every document and its toxicity ``score``.
 
     Learns from labelled documents outside fold 0 only, at most ``SAMPLE_ROWS`` of
-    them: trees on folds 1 to 3, calibration on fold 4. Scores lie between 0 and
+    them: lexicon and trees on folds 1 to 3, calibration on fold 4. Where fold 4 or
+    the others lack documents of either kind, lexicon and trees learn from all four
+    folds and their own probability is the score. Scores lie between 0 and
     1 and rank by the trees where the calibration is flat. Only texts are used
     to score; a null text counts as empty. Without labels of both kinds every
     score is the share of toxic labels, or 0 without any.
@@ -142,11 +143,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
 
     keep = keep or ["doc_id"]
     sample = labelled_sample(docs, labels.where(bucket(F.col("doc_id")) != 0), "toxic")
-    counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
-    if min(counts.get(0, 0), counts.get(1, 0)) < 5:
-        share = counts.get(1, 0) / max(1, sum(counts.values()))
-        return docs.select(*keep, F.lit(share).alias("score"))
-    lexicon = learn_lexicon(sample)
+    last = bucket(F.col("doc_id")) == 4
+    found = {(r.last, r.label): r["count"] for r in sample.groupBy(last.alias("last"), "label").count().collect()}
+    counts = [found.get((False, i), 0) + found.get((True, i), 0) for i in (0, 1)]
+    if min(counts) < 5:
+        return docs.select(*keep, F.lit(counts[1] / max(1, sum(counts))).alias("score"))
+    calibrate = len(found) == 4
+    lexicon = learn_lexicon(sample.where(~last) if calibrate else sample)
 
     def features() -> Callable[[str], list[float]]:
         return text_features(lexicon)
@@ -154,10 +157,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
     known = saved(with_features(sample, features, ["doc_id", "label"]).coalesce(8)).select(
         F.col("label").cast("double").alias("label"), bucket(F.col("doc_id")).alias("fold"), array_to_vector("features").alias("features")
     )
-    trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, maxBins=64, seed=7).fit(known.where("fold < 4"))
+    trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, maxBins=64, seed=7).fit(known.where("fold < 4") if calibrate else known)
     raised = vector_to_array("probability")[1]
+    vectors = with_features(docs, features, keep).withColumn("features", array_to_vector("features"))
+    scored = trees.transform(vectors).withColumn("raised", raised)
+    if not calibrate:
+        return scored.select(*keep, F.col("raised").alias("score"))
     unseen = trees.transform(known.where("fold = 4")).select("label", raised.alias("raised"))
     calibrated = IsotonicRegression(featuresCol="raised", predictionCol="calibrated").fit(unseen)
-    vectors = with_features(docs, features, keep).withColumn("features", array_to_vector("features"))
-    scored = calibrated.transform(trees.transform(vectors).withColumn("raised", raised))
-    return scored.select(*keep, (0.99 * F.col("calibrated") + 0.01 * F.col("raised")).alias("score"))
+    return calibrated.transform(scored).select(*keep, (0.99 * F.col("calibrated") + 0.01 * F.col("raised")).alias("score"))

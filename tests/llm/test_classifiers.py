@@ -42,6 +42,16 @@ def test_toxicity_of_held_out_documents(spark):
     assert sum((found[i] >= 0.5) == x for i, x in unseen) >= 0.97 * len(unseen)
 
 
+def test_toxicity_with_folds_that_lack_labels(spark):
+    rows = made_up_rows()[:240]
+    docs, labels = labelled(spark, rows)
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    for known in (labels.where(fold != 4), labels.where(fold == 4), labels.where((fold != 4) | (labels.toxic == 0))):
+        found = {r.doc_id: r.score for r in score_toxicity(docs, known).collect()}
+        assert len(found) == len(rows) and all(0 <= s <= 1 for s in found.values())
+        assert sum((found[i] >= 0.5) == x for i, _, _, x in rows) >= 0.9 * len(rows)
+
+
 def test_quality_keeps_clean_documents(spark):
     rows = made_up_rows()
     docs, labels = labelled(spark, rows)
