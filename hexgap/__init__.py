@@ -16,4 +16,4 @@ Layout:
 - ``streaming``: Structured Streaming jobs over landed trip files.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

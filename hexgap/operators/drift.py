@@ -94,8 +94,14 @@ def _spark_type_name(arrow_type) -> str:
     return str(t)
 
 
-def file_schema_inventory(spark: SparkSession, files: list[str]) -> DataFrame:
-    """Columns of every file from its own Parquet footer, read on the executors.
+def landed_schemas(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """``file_schema_inventory`` of every Parquet file under ``folders``, listed and read by Spark's tasks."""
+    listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet").load(folders)
+    return file_schema_inventory(spark, listing.select(F.col("path").alias("file")))
+
+
+def file_schema_inventory(spark: SparkSession, files: DataFrame | list[str]) -> DataFrame:
+    """Columns of every ``file`` from its own Parquet footer, read on the executors.
 
     One row per (file, column): 1-based position, name as stored, Spark SQL
     type name, and the file's column count. Only footers are read, spread
@@ -129,9 +135,8 @@ def file_schema_inventory(spark: SparkSession, files: list[str]) -> DataFrame:
                 names=list(out),
             )
 
-    listing = spark.createDataFrame([(f,) for f in files], "file string")
-    parts = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    return listing.repartition(parts).mapInArrow(
+    listing = files if isinstance(files, DataFrame) else spark.createDataFrame([(f,) for f in files], "file string")
+    return listing.select("file").repartition(spark.sparkContext.defaultParallelism).mapInArrow(
         read_footers, "file string, position int, column_name string, data_type string, column_count int"
     )
 

@@ -108,30 +108,42 @@ def zone_centroids(features: DataFrame) -> DataFrame:
     )
 
 
-def polygon_parts(features: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per polygon of each feature with its envelope tiles (degree tiles) exploded."""
-    parts = features.select(*keep, F.explode("polygons").alias("polygon")).filter(F.size(F.get(F.col("polygon"), 0)) >= 4)
+def polygon_tiles(parts: DataFrame) -> DataFrame:
+    """The degree tiles (``tx``, ``ty``) that each ``part``'s ``polygon`` reaches, and how: ``whole`` or by its border.
+
+    A tile that no edge comes near lies inside or outside as a whole. Those
+    outside are left out, and points in those inside need no further test.
+    """
     env = geo.envelope(F.get(F.col("polygon"), 0))
-    parts = parts.withColumn("env", env)
-    return parts.select(
-        *keep,
-        "polygon",
-        F.explode(tile_span(F.col("env.min_lng"), F.col("env.max_lng"), DEGREE_TILE)).alias("tx"),
-        F.col("env"),
-    ).select(*keep, "polygon", "tx", F.explode(tile_span(F.col("env.min_lat"), F.col("env.max_lat"), DEGREE_TILE)).alias("ty"))
+    tiled = parts.withColumn("env", env).withColumn("tx", F.explode(tile_span(F.col("env.min_lng"), F.col("env.max_lng"), DEGREE_TILE)))
+    tiled = tiled.withColumn("ty", F.explode(tile_span(F.col("env.min_lat"), F.col("env.max_lat"), DEGREE_TILE)))
+
+    def reaches(a: Column, b: Column, tile: str) -> Column:
+        return (tile_of(F.least(a, b), DEGREE_TILE) <= F.col(tile)) & (tile_of(F.greatest(a, b), DEGREE_TILE) >= F.col(tile))
+
+    def near(ring: Column) -> Column:
+        edges = F.sequence(F.lit(0), F.size(ring) - 2)
+        return F.when(F.size(ring) >= 2, F.exists(edges, lambda i: reaches(ring[i]["lng"], ring[i + 1]["lng"], "tx") & reaches(ring[i]["lat"], ring[i + 1]["lat"], "ty"))).otherwise(F.lit(False))
+
+    middle = ((F.col(t) + 0.5) * DEGREE_TILE for t in ("tx", "ty"))
+    inside = geo.point_in_polygon(*middle, F.col("polygon"), False)
+    return tiled.withColumn("whole", ~F.exists("polygon", near)).where(~F.col("whole") | inside).select("part", "tx", "ty", "whole")
 
 
 def points_in_zones(points: DataFrame, features: DataFrame, keep: list[str], boundary_inside: bool) -> DataFrame:
     """Pairs of (point row, polygon) where the point lies in the polygon.
 
     ``points`` has ``lng`` and ``lat``; ``features`` has ``polygons`` and the
-    ``keep`` columns. Pairs are found by a degree-tile equi-join.
+    ``keep`` columns. Points find polygons by an equi-join on degree tiles that carry
+    only numbers; each polygon is sent to the tasks once.
     """
     tiled = points.withColumn("tx", tile_of(F.col("lng"), DEGREE_TILE)).withColumn("ty", tile_of(F.col("lat"), DEGREE_TILE))
-    parts = bounded_broadcast(polygon_parts(features, keep))  # zone polygons: a fixed dimension
-    pairs = tiled.join(parts, ["tx", "ty"])
-    inside = geo.point_in_polygon(F.col("lng"), F.col("lat"), F.col("polygon"), boundary_inside)
-    return pairs.filter(inside).drop("tx", "ty", "polygon")
+    polygons = features.select(*keep, F.explode("polygons").alias("polygon")).where(F.size(F.get(F.col("polygon"), 0)) >= 4)
+    # The number of a part is drawn from its content, so that it is the same whenever it is computed.
+    parts = polygons.withColumn("part", F.xxhash64(*keep, "polygon")).dropDuplicates(["part"])
+    pairs = tiled.join(bounded_broadcast(polygon_tiles(parts)), ["tx", "ty"]).join(bounded_broadcast(parts), "part")
+    inside = F.col("whole") | geo.point_in_polygon(F.col("lng"), F.col("lat"), F.col("polygon"), boundary_inside)
+    return pairs.filter(inside).drop("tx", "ty", "polygon", "part", "whole")
 
 
 def polyfill_cells(features: DataFrame, cells: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
@@ -141,6 +153,18 @@ def polyfill_cells(features: DataFrame, cells: DataFrame, grid: HexGrid = HexGri
     return grid_attributes(hits.select("h3_index", "h3_centroid_lat", "h3_centroid_lng").distinct(), grid)
 
 
+def cell_zones(features: DataFrame, cells: DataFrame) -> DataFrame:
+    """The zone that holds each grid cell's centre, edges included; cells outside all zones have no row.
+
+    Where several features hold it, the smallest zone id wins (NULL last), then the first in the file.
+    """
+    centres = cells.select("h3_index", F.col("h3_centroid_lng").alias("lng"), F.col("h3_centroid_lat").alias("lat"))
+    hits = points_in_zones(centres, features, ["location_id", "feature_index", "zone", "borough"], boundary_inside=True)
+    order = F.struct(F.col("location_id").isNull(), "location_id", "feature_index")
+    first = hits.groupBy("h3_index").agg(F.min_by(F.struct("location_id", "zone", "borough"), order).alias("f"))
+    return first.select("h3_index", "f.location_id", F.col("f.zone").alias("zone_name"), "f.borough")
+
+
 def grid_attributes(cells: DataFrame, grid: HexGrid = HexGrid()) -> DataFrame:
     """Centre, resolution and resolution-7 parent id of each cell."""
     return cells.select(

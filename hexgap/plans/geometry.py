@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexgap.config import GapRules
-from hexgap.operators import spatial
+from hexgap.operators import lookup_audit, spatial
 from hexgap.operators.rebalancing import rebalancing_plan
 from hexgap.operators.quality import check_row_count
 from hexgap.plans.gap import gap_cells, gap_cells_named, revenue_loss_cells
+from hexgap.plans.trips import clean_trips
 from hexgap.sources.storage import materialize, read_table, work_dir
-from hexgap.sources.zones import read_lookup_csv, write_grid, write_lookup_csv
+from hexgap.sources.zones import read_lookup_csv, read_zone_geojson, write_grid, write_lookup_csv
 
 GRID_CELL_RANGE = (900, 1200)
 
@@ -56,6 +57,18 @@ def zone_grid_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_zone_file(spark: SparkSession, path: str, cells: DataFrame, target: str) -> DataFrame:
+    """Map every grid cell to the zone of the GeoJSON file ``path`` that holds its centre; write and return that table."""
+    spatial.cell_zones(spatial.zone_features(read_zone_geojson(spark, path)), cells).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def zone_lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones whose hand-kept lookup row disagrees with their polygon."""
+    built = spatial.build_zone_lookup(zone_features_deduped(spark, data_dir), read_table(spark, data_dir, "hex_cells"))
+    return lookup_audit.zone_lookup_audit(read_table(spark, data_dir, "zone_lookup"), built, clean_trips(spark, data_dir))
+
+
 def cell_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.cell_polygons(read_table(spark, data_dir, "hex_cells"))
 

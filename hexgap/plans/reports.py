@@ -88,11 +88,5 @@ def schema_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land both trip tables into the lake, then group its files by their footer schema."""
-    from hexgap.plans.build import trip_month_landing
-    from hexgap.sources.storage import work_dir
-
-    trip_month_landing(spark, data_dir).collect()
-    lake = work_dir(spark, "lake", data_dir)
-    files = spark.read.parquet(lake).inputFiles()
-    return drift.schema_generations(drift.file_schema_inventory(spark, list(files)))
+    """Landed trip files grouped by the schema in their own footers."""
+    return drift.schema_generations(drift.landed_schemas(spark, [table_path(data_dir, t) for t in TRIP_TABLES]))

@@ -27,6 +27,5 @@ def incremental_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
 def streaming_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold trip files not yet processed into the running bucket counts; return the counts."""
     root = work_dir(spark, "bucket_counts", data_dir)
-    target = f"{root}/updates"
-    run_bucket_counts(spark, trip_feeds(spark, data_dir), zone_lookup(spark, data_dir), target, f"{root}/checkpoint")
-    return current_counts(spark, target)
+    run_bucket_counts(spark, trip_feeds(spark, data_dir), zone_lookup(spark, data_dir), f"{root}/changed", f"{root}/checkpoint")
+    return current_counts(spark, f"{root}/checkpoint")

@@ -94,6 +94,9 @@ def read_zone_geojson(spark: SparkSession, path: str, line_delimited: bool = Fal
         feats = rows.select(F.monotonically_increasing_id().alias("feature_index"), F.struct("type", "properties", "geometry").alias("f"))
     else:
         doc = spark.read.schema(ZONE_FEATURES_SCHEMA).option("multiLine", True).json(path)
+        kinds = [r.type for r in doc.select("type").collect()]  # one row per file
+        if not kinds or set(kinds) != {"FeatureCollection"}:
+            raise ValueError(f"{path} is not a feature collection")
         feats = doc.select(F.posexplode("features").alias("feature_index", "f"))
     return feats.select(
         F.col("feature_index").cast("bigint").alias("feature_index"),

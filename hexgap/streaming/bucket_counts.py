@@ -2,9 +2,9 @@
 
 Counts live in the checkpointed state store of a streaming aggregation, so
 a restart resumes them without loss or double counting. Each micro-batch
-emits only the buckets it changed (update mode); they are written under
-``batch_id=N``, overwriting that folder if the batch is replayed. The
-current counts are, per bucket, the row of the latest batch. State is
+emits only the buckets it changed (update mode), which replace those of the batch
+before in ``target``. The current counts of all buckets are read from the state
+itself, so nothing stored grows with the number of batches. State is
 bounded by cells x 168 buckets, so no watermark is needed.
 """
 
@@ -26,9 +26,8 @@ def bucket_events(trips: DataFrame) -> DataFrame:
 
 
 def running_counts(trips: DataFrame) -> DataFrame:
-    return bucket_events(trips).groupBy(*BUCKET).agg(
-        F.sum("d").cast("bigint").alias("demand_trips"), F.sum("s").cast("bigint").alias("supply_trips")
-    )
+    """Demand and supply per bucket; the state holds them as a ``count`` and a ``sum``, told apart by these names."""
+    return bucket_events(trips).groupBy(*BUCKET).agg(F.count(F.when(F.col("d") == 1, 1)).alias("demand_trips"), F.sum("s").alias("supply_trips"))
 
 
 def run_bucket_counts(
@@ -42,7 +41,7 @@ def run_bucket_counts(
     """Fold every landed file not yet processed into the running counts, then stop."""
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(target)
 
     query = (
         running_counts(enriched_stream(spark, feeds, lookup, max_files_per_trigger))
@@ -55,10 +54,7 @@ def run_bucket_counts(
     query.awaitTermination()
 
 
-def current_counts(spark: SparkSession, target: str) -> DataFrame:
-    """Latest emitted counts per bucket."""
-    updates = spark.read.parquet(target)
-    latest = F.max_by(F.struct("demand_trips", "supply_trips"), F.col("batch_id"))
-    return updates.groupBy(*BUCKET).agg(latest.alias("c")).select(
-        *BUCKET, F.col("c.demand_trips").alias("demand_trips"), F.col("c.supply_trips").alias("supply_trips")
-    )
+def current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts of all buckets after the last batch, from the state kept in ``checkpoint``."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(*(f"key.{c}" for c in BUCKET), F.col("value.count").alias("demand_trips"), F.col("value.sum").alias("supply_trips"))

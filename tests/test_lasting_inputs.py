@@ -35,7 +35,7 @@ def test_streams_take_files_with_old_times(spark, sf0001, scratch):
         run_bucket_counts(spark, feeds, lookup, f"{scratch}/counts", f"{scratch}/c2")
     expected = enrich_trips(normalize_trips(read_table(spark, sf0001, "yellow_trips")), lookup, CleaningRules()).count()
     assert spark.read.parquet(f"{scratch}/table").count() == expected
-    assert current_counts(spark, f"{scratch}/counts").agg(F.sum("demand_trips")).first()[0] == expected
+    assert current_counts(spark, f"{scratch}/c2").agg(F.sum("demand_trips")).first()[0] == expected
 
 
 def test_landing_replaces_two_digit_months(spark, scratch):

@@ -40,5 +40,5 @@ def test_incremental_and_counts_survive_restarts(spark, sf0001, scratch):
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     gap = gap_ops.bucket_gap(batch).select("h3_cell", "day_of_week", "hour_of_day", "demand_trips", "supply_trips")
-    got = current_counts(spark, counts)
+    got = current_counts(spark, f"{scratch}/ck2")
     assert got.exceptAll(gap).count() == 0 and gap.exceptAll(got).count() == 0
