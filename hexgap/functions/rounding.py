@@ -49,6 +49,26 @@ def exact_mean(total: Column, count: Column, places: int) -> Column:
     return round_ratio((whole.cast("decimal(20,0)") * unit).cast(_INT) + part, count.cast(_INT) * unit, places)
 
 
+def mean_of_ratios(num: Column, den: Column, places: int) -> Column:
+    """Aggregate: mean of the ratios ``num / den``, rounded half away from zero to ``places``.
+
+    Each ratio is a whole number of 20-place units and a rest of 18 more places, all rounded
+    down, so the rests' sum falls short by less than one last unit a row. Where that can
+    hide the next whole unit, it is taken as reached: thirds that add up to a tie are
+    then rounded as one. Numerators are not negative and below 10^18, denominators positive.
+    """
+    coarse, fine = (F.lit("1" + n * "0").cast(_INT) for n in (20, 18))
+
+    def split(x: Column) -> tuple[Column, Column]:
+        rest = F.pmod(x, den.cast(_INT))
+        return ((x - rest) / den.cast(_INT)).cast(_INT), rest
+
+    units, rest = split((num.cast(_INT) * coarse).cast(_INT))
+    total, rests, rows = F.sum(units), F.sum(split((rest * fine).cast(_INT))[0]), F.count(den)
+    carried = (total + floor_div(rests + rows, fine)).cast(_INT)
+    return round_ratio(carried, (rows.cast("decimal(17,0)") * coarse).cast(_INT), places)
+
+
 def clamp_unit(num: Column, den: Column, places: int) -> Column:
     """``num / den`` clamped to [0, 1] and rounded; NULL when den <= 0."""
     return F.when(den > 0, F.when(num <= 0, F.lit(0.0)).when(num >= den, F.lit(1.0)).otherwise(round_ratio(num, den, places)))

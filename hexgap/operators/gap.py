@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexgap.config import GapRules
-from hexgap.functions.rounding import clamp_unit, exact, exact_mean, round_ratio
+from hexgap.functions.rounding import clamp_unit, exact, exact_mean, mean_of_ratios, round_ratio
 from hexgap.sources.storage import bounded_broadcast
 
 BUCKET = ("h3_cell", "day_of_week", "hour_of_day")
@@ -214,37 +214,12 @@ def with_total_loss(priced: DataFrame) -> DataFrame:
     )
 
 
-def _exact_mean_ratio(places: int):
-    """Per-group function: the exact mean of s/d over the group's rows, rounded half away from zero."""
-
-    def mean(pdf):
-        from fractions import Fraction
-
-        import pandas as pd
-
-        total = sum((Fraction(int(s), int(d)) for s, d in zip(pdf["supply_trips"], pdf["demand_trips"])), Fraction(0))
-        q = total / len(pdf) * 10**places
-        rounded = (2 * q.numerator + q.denominator) // (2 * q.denominator)  # ratios are >= 0
-        return pd.DataFrame(
-            {
-                "day_of_week": [int(pdf["day_of_week"].iloc[0])],
-                "hour_of_day": [int(pdf["hour_of_day"].iloc[0])],
-                "avg_supply_demand_ratio": [rounded / 10**places],
-            }
-        )
-
-    return mean
-
-
 def temporal_patterns(gap: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
     """Weekly profile over buckets with demand: totals, mean and median bucket ratio, undersupplied share.
 
     ``gap`` has one row per cell and bucket, so each weekday-hour group holds
-    at most one row per grid cell. Totals, counts and the approximate median
-    are Spark aggregates. The mean of the ratios must be exact before its
-    rounding (a decimal sum of rounded ratios can fall just short of a tie),
-    so it is computed as a sum of fractions per group in a grouped pandas
-    function over those bounded groups, and joined back on the 168 keys.
+    at most one row per grid cell. The median is approximate; the mean is exact
+    before its rounding.
     """
     with_demand = gap.filter(F.col("demand_trips") > 0)
     agg = with_demand.groupBy("day_of_week", "hour_of_day").agg(
@@ -253,13 +228,9 @@ def temporal_patterns(gap: DataFrame, rules: GapRules = GapRules()) -> DataFrame
         F.percentile_approx("bucket_supply_demand_ratio", 0.5, 10_000).alias("median_supply_demand_ratio"),
         F.count_if(F.col("supply_trips") < F.col("demand_trips")).alias("undersupplied_cell_count"),
         F.count(F.lit(1)).alias("active_cell_count"),
+        mean_of_ratios(F.col("supply_trips"), F.col("demand_trips"), rules.rate_places).alias("avg_supply_demand_ratio"),
     )
-    means = (
-        with_demand.select("day_of_week", "hour_of_day", "supply_trips", "demand_trips")
-        .groupBy("day_of_week", "hour_of_day")
-        .applyInPandas(_exact_mean_ratio(rules.rate_places), "day_of_week int, hour_of_day int, avg_supply_demand_ratio double")
-    )
-    return agg.join(means, ["day_of_week", "hour_of_day"]).select(
+    return agg.select(
         "day_of_week",
         "hour_of_day",
         "total_demand_trips",

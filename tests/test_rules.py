@@ -1,5 +1,7 @@
 """Hand cases of cleaning, buckets, cell scoring and pricing, on rows the tests build."""
 
+import math
+import random
 from datetime import datetime
 from fractions import Fraction
 
@@ -7,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexgap.config import GapRules
-from hexgap.functions.rounding import round_ratio
+from hexgap.functions.rounding import mean_of_ratios, round_ratio
 from hexgap.operators import gap as gap_ops
 from hexgap.operators import reports
 from hexgap.operators import trips as trip_ops
@@ -225,3 +227,17 @@ def test_top_cell_gap_from_buckets_equals_ranking_trips(spark, sf001):
     assert sorted({r.h3_cell for r in rows}) == sorted(top)
     assert [(r.h3_cell, r.day_of_week, r.hour_of_day) for r in rows] == sorted((r.h3_cell, r.day_of_week, r.hour_of_day) for r in rows)
     assert len(rows) == gap.filter(F.col("h3_cell").isin(top)).count()
+
+
+def test_means_of_ratios_are_exact(spark):
+    """Against fractions, with thirds and sevenths that add up to a tie."""
+    draw = random.Random(11)
+    groups = [[(draw.randrange(10_000), draw.randint(1, 999)) for _ in range(draw.randint(1, 300))] for _ in range(60)]
+    groups += [[(1, 3), (2, 3), (1, 10_000)], [(1, 7), (2, 7), (4, 7), (1, 10_000), (0, 5), (0, 9)] + [(0, 1)] * 14, [(1, 20_000)], [(0, 3)], [(10**12, 7)] * 3]
+    rows = [(g, n, d) for g, group in enumerate(groups) for n, d in group]
+    df = spark.createDataFrame(rows, "g int, n bigint, d bigint").groupBy("g").agg(mean_of_ratios(F.col("n"), F.col("d"), 4).alias("mean"))
+    found = {r.g: r.mean for r in df.collect()}
+    for g, group in enumerate(groups):
+        mean = sum(Fraction(n, d) for n, d in group) / len(group)
+        assert found[g] == math.floor(mean * 10_000 + Fraction(1, 2)) / 10_000
+    assert "Python" not in df._jdf.queryExecution().toString() and "Pandas" not in df._jdf.queryExecution().toString()
