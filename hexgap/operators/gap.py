@@ -243,6 +243,38 @@ def temporal_patterns(gap: DataFrame, rules: GapRules = GapRules()) -> DataFrame
     )
 
 
+def lost_revenue_windows(gap: DataFrame, named: DataFrame, rules: GapRules = GapRules()) -> DataFrame:
+    """Unbroken stretches of the week in which a cell of ``named`` runs short of taxis, with the revenue lost.
+
+    An hour is short when there is demand and less than ``low_ratio`` of it is met.
+    The week is a circle: a stretch may run from Sunday night into Monday. One that never
+    ends starts on Monday at 0. A cell has at most 168 hours, so windows over a cell stay small.
+    """
+    short = F.col("supply_trips") < F.col("demand_trips") * F.lit(str(rules.low_ratio)).cast("decimal(10,6)")
+    hours = gap.where((F.col("demand_trips") > 0) & short).withColumn("at", 24 * F.col("day_of_week") + F.col("hour_of_day"))
+    cell = Window.partitionBy("h3_cell")
+    before = F.coalesce(F.lag("at").over(cell.orderBy("at")), F.max("at").over(cell) - 168)
+    starts = hours.withColumn("starts", F.when(F.col("at") - before != 1, F.col("at")))
+    # Hours before the first start go on from the end of the week.
+    number = F.count("starts").over(cell.orderBy("at"))
+    numbered = starts.withColumn("number", F.when(number == 0, F.count("starts").over(cell)).otherwise(number))
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("demand_trips", "supply_trips")]
+    found = numbered.groupBy("h3_cell", "number").agg(F.coalesce(F.max("starts"), F.lit(0)).alias("start"), F.count("*").cast("int").alias("hours"), *sums)
+    unmet = F.col("demand_trips") - F.col("supply_trips")
+    return found.join(named.select("h3_cell", "zone_name", "borough"), "h3_cell").select(
+        "h3_cell",
+        F.floor(F.col("start") / 24).cast("int").alias("start_day"),
+        (F.col("start") % 24).cast("int").alias("start_hour"),
+        "hours",
+        "zone_name",
+        "borough",
+        "demand_trips",
+        "supply_trips",
+        unmet.alias("unmet_trips"),
+        (unmet * F.lit(rules.fare_usd).cast("decimal(10,2)")).cast("double").alias("estimated_revenue_loss_usd"),
+    )
+
+
 def parent_cell_rollup(gap: DataFrame, parent, rules: GapRules = GapRules()) -> DataFrame:
     """Bucket gap rolled up to parent cells, with no volume floor; rates from totals.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,35 +19,44 @@ def whole_seconds(ts: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
 
 
-def plausible_trip(rules: CleaningRules = CleaningRules()) -> Column:
-    """Predicate of a plausible trip. Bounds are inclusive; NULL and NaN fail.
+def trip_checks(rules: CleaningRules = CleaningRules()) -> dict[str, Column]:
+    """What a plausible trip must satisfy, by name. Bounds are inclusive; NULL and NaN fail.
 
-    - both times present, drop-off strictly after pickup, and at most
+    - ``time``: both times present, drop-off strictly after pickup, and at most
       ``max_duration_s`` later counting whole seconds;
-    - both zones present and not an unknown zone;
-    - the integer part of the passenger count within bounds;
-    - distance, fare and total within bounds.
+    - ``zone``: both zones present and not an unknown zone;
+    - ``passengers``: the integer part of the count within bounds;
+    - ``distance``, ``fare`` and ``total`` within bounds.
     """
     pick, drop = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     pu, do = F.col("PULocationID"), F.col("DOLocationID")
     pc = F.col("passenger_count")
     duration = whole_seconds(drop) - whole_seconds(pick)
-    return (
-        pick.isNotNull()
-        & drop.isNotNull()
-        & (drop > pick)
-        & (duration <= rules.max_duration_s)
-        & pu.isNotNull()
-        & do.isNotNull()
-        & ~pu.isin(*rules.excluded_zones)
-        & ~do.isin(*rules.excluded_zones)
+    return {
+        "time": pick.isNotNull() & drop.isNotNull() & (drop > pick) & (duration <= rules.max_duration_s),
+        "zone": pu.isNotNull() & do.isNotNull() & ~pu.isin(*rules.excluded_zones) & ~do.isin(*rules.excluded_zones),
         # integer part within [min, max]  <=>  min <= x < max + 1 ; NaN compares greater
-        & (pc >= rules.min_passengers)
-        & (pc < rules.max_passengers + 1)
-        & F.col("trip_distance").between(rules.min_distance, rules.max_distance)
-        & F.col("fare_amount").between(rules.min_amount, rules.max_amount)
-        & F.col("total_amount").between(rules.min_amount, rules.max_amount)
-    )
+        "passengers": (pc >= rules.min_passengers) & (pc < rules.max_passengers + 1),
+        "distance": F.col("trip_distance").between(rules.min_distance, rules.max_distance),
+        "fare": F.col("fare_amount").between(rules.min_amount, rules.max_amount),
+        "total": F.col("total_amount").between(rules.min_amount, rules.max_amount),
+    }
+
+
+def plausible_trip(rules: CleaningRules = CleaningRules()) -> Column:
+    """Predicate of a trip that passes all ``trip_checks``."""
+    return reduce(and_, trip_checks(rules).values())
+
+
+def rejected_trips(trips: DataFrame, lookup: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The rows that ``enrich_trips`` drops, unchanged, with ``reasons``: the checks that each fails, in order.
+
+    ``cell`` stands last: a zone that is known but has no cell in ``lookup``.
+    """
+    known = [F.col(zone).isNotNull() & ~F.col(zone).isin(*rules.excluded_zones) & F.col(cell).isNull() for zone, cell in (("PULocationID", "h3_pickup_res8"), ("DOLocationID", "h3_dropoff_res8"))]
+    failed = {name: ~F.coalesce(passed, F.lit(False)) for name, passed in trip_checks(rules).items()} | {"cell": known[0] | known[1]}
+    reasons = F.array_compact(F.array(*(F.when(fails, F.lit(name)) for name, fails in failed.items())))
+    return attach_cells(trips, lookup).select(*trips.columns, reasons.alias("reasons")).where(F.size("reasons") > 0)
 
 
 def clean_trips(trips: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:

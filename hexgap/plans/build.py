@@ -108,6 +108,21 @@ def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_enriched(spark, target)
 
 
+def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the trips that the enrichment drops to a quarantine table by landing month, with their reasons; return them.
+
+    Logs the number of rows per reason.
+    """
+    trips = normalized_trips(spark, data_dir)
+    target = work_dir(spark, "rejected_trips", data_dir)
+    rejected = trip_ops.rejected_trips(trips, zone_lookup(spark, data_dir))
+    rejected.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(target)
+    kept = spark.read.schema(rejected.schema).parquet(target).select(*rejected.columns)
+    for row in kept.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect():
+        log.info("rejected trips, %s: %d", row["reason"], row["count"])
+    return kept
+
+
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the staging view over the enriched table, and return the view's rows."""
     trip_ops.stage_trips(read_enriched(spark, enriched_table(spark, data_dir))).createOrReplaceTempView(STAGING_VIEW)

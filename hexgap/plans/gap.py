@@ -66,3 +66,10 @@ def monthly_cell_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's daily pickups four weeks ahead, next to those that came."""
     return forecast.demand_forecast(enriched_trips(spark, data_dir))
+
+
+def lost_revenue_windows(spark: SparkSession, data_dir: str, rules: GapRules = GapRules()) -> DataFrame:
+    """When in the week each analysed cell runs short of taxis, and what that costs."""
+    buckets = materialize(bucket_gap(spark, data_dir))  # read twice; bounded by cells x 168
+    named = gap_ops.gap_cells_named(gap_ops.gap_cells(buckets, rules), read_table(spark, data_dir, "zone_lookup"))
+    return gap_ops.lost_revenue_windows(buckets, named, rules)
