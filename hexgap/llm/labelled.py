@@ -13,13 +13,23 @@ from hexgap.llm.tokens import slices
 from hexgap.sources.storage import shared_root
 
 SAMPLE_ROWS = 20_000
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that Spark knows its size."""
-    path = f"{shared_root(df.sparkSession)}/hexgap/saved/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """``df`` written to the shared folder and read back, so that Spark knows its size.
+
+    Spark deletes the shuffle files of the write as soon as it is done.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/hexgap/saved/{uuid.uuid4().hex}"
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(path)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int = SAMPLE_ROWS) -> DataFrame:

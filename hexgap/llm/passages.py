@@ -5,10 +5,15 @@ Every run of ``SEED_WORDS`` words of a document is a seed. In a passage of
 wherever the changes lie, and seven seeds are. A seed is matched with its first
 occurrence only (lowest ``doc_id``), which keeps the matches as many as the seeds
 however often a passage is repeated. Parts of a passage may have occurred first in
-different documents, so every run of ``MIN_WORDS`` words made of repeated seeds is
-matched with its own first occurrence too. Matches in the same order in both
+different documents, so every run of ``MIN_WORDS`` words whose seeds point to several
+places is matched with its own first occurrence too. Matches in the same order in both
 documents are chained, with costs for the gaps between them, and chains are
 aligned word by word with the text that they point to.
+
+Documents are dealt into bundles of about ``BUNDLE_CHARS`` characters. A bundle sends
+each of its distinct seeds once, in packed blocks, to the task that compares this share
+of all seeds, and gets back the first places of those that other bundles have too. So a
+seed that a third of all documents hold is sent once a bundle, not once a document.
 """
 
 from __future__ import annotations
@@ -20,7 +25,8 @@ from operator import eq
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +41,9 @@ MAX_GAP = 60
 MARGIN = 80
 GAP_COST = 0.08
 BLOCK = 128
+BUNDLE_CHARS = 8_000_000
+KEY_BITS = 40  # of a seed's key within its share of all seeds
+MIX = 0x9E3779B97F4A7C15
 WORD = re.compile(r"\S+")
 FOUND = "array<struct<start: int, end: int, first_doc_id: long, identity: double>>"
 
@@ -44,19 +53,26 @@ def words_of(text: str) -> list[str]:
     return text.split()
 
 
+def mixed(parts: list):
+    """One hash for each position from equally long arrays of hashes, in which their order counts."""
+    import numpy as np
+
+    out = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        out = (out + part + np.uint64(1)) * np.uint64(MIX)
+        out ^= out >> np.uint64(31)
+    return out
+
+
 def seeds(text: str):
-    """Hashes and word positions of the seeds of ``text``; none if it is too short for a passage."""
+    """Hash of the seed at each word position of ``text``; none if it is too short for a passage."""
     import numpy as np
 
     words = " ".join(words_of(text)).encode().split(b" ")
     if len(words) < MIN_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        return np.zeros(0, np.uint64)
     hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
-    runs = np.zeros(len(words) - SEED_WORDS + 1, np.uint64)
-    for i in range(SEED_WORDS):
-        runs = (runs + hashes[i : i + len(runs)] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        runs ^= runs >> np.uint64(31)
-    return runs.view(np.int64), np.arange(len(runs), dtype=np.int32)
+    return mixed([hashes[i : len(words) - SEED_WORDS + 1 + i] for i in range(SEED_WORDS)])
 
 
 class PrefixMaximum:
@@ -114,12 +130,6 @@ def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return chains
 
 
-def ends_of_steps(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The matches without most of those between two that are one word before and after them in both texts."""
-    known = set(matches)
-    return [(i, j) for i, j in matches if i % SEED_WORDS == 0 or (i - 1, j - 1) not in known or (i + 1, j + 1) not in known]
-
-
 def document_chains(matches: list[tuple[int, int, int]]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Chains of one document's matches (position, other document, other position).
 
@@ -135,12 +145,32 @@ def document_chains(matches: list[tuple[int, int, int]]) -> Iterator[tuple[int,
             if end < len(own) and own[end][0] - own[end - 1][0] <= MAX_GAP:
                 continue
             if end - start >= MIN_SEEDS:
-                for found in chain(ends_of_steps(own[start:end])):
+                for found in chain(own[start:end]):
                     if len(found) >= MIN_SEEDS:
                         yield other, found
             start = end
 
 
+def is_sure(found: list[tuple[int, int]]) -> bool:
+    """Whether the seeds of a chain alone make a passage, whatever words lie between them."""
+    (i, j), (k, m) = found[0], found[-1]
+    covered = SEED_WORDS
+    for (a, b), (c, d) in zip(found, found[1:]):
+        covered += min(c - a, SEED_WORDS) if c - a == d - b else min(c - a, d - b, SEED_WORDS)
+    return k + SEED_WORDS - i >= MIN_WORDS and covered >= MIN_IDENTITY * (max(k - i, m - j) + SEED_WORDS)
+
+
+def needed(chains: list[tuple[int, list[tuple[int, int]]]]) -> list[tuple[int, list[tuple[int, int]]]]:
+    """The chains of a document without those that lie within one that is sure to be a passage."""
+    kept, sure = [], -1
+    for other, found in sorted(chains, key=lambda c: (c[1][0][0], -c[1][-1][0], c[0])):
+        if found[-1][0] > sure:
+            kept.append((other, found))
+            if is_sure(found):
+                sure = found[-1][0]
+    return kept
+
+
 def extend(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int, int]:
     """How far words go on matching from ``a[i]`` and ``b[j]``, and how many of them match.
 
@@ -160,22 +190,26 @@ def extend(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int,
 
 
 def align(words: list[str], other: list[str], anchors: list[tuple[int, int]]) -> tuple[int, int, float]:
-    """Start, end and identity of the passage around ``anchors``, word positions in both texts."""
-    (first, there), matched = anchors[0], SEED_WORDS
-    before, same = extend(words, other, first - 1, there - 1, -1)
-    matched += same
-    at, to = first + SEED_WORDS, there + SEED_WORDS
-    for i, j in anchors[1:]:
+    """Start, end and identity of the passage around ``anchors``, word positions in both texts.
+
+    The passage ends with its outer anchors if it would match too little beyond them.
+    """
+    first, there = at, to = anchors[0]
+    matched = 0
+    for i, j in anchors:
         skip = max(at - i, to - j, 0)
         if skip < SEED_WORDS:
             a, b = words[at : i + skip], other[to : j + skip]
-            matched += SEED_WORDS - skip
             matched += sum(map(eq, a, b)) if len(a) == len(b) else sum(m.size for m in SequenceMatcher(None, a, b, False).get_matching_blocks())
             at, to = i + SEED_WORDS, j + SEED_WORDS
-    after, same = extend(words, other, at, to, 1)
-    matched += same
-    start, end = first - before, at + after
-    return start, end, min(1.0, matched / max(end - start, to + after - there + before))
+            matched += sum(map(eq, words[i + skip : at], other[j + skip : to]))
+    before, same_before = extend(words, other, first - 1, there - 1, -1)
+    after, same_after = extend(words, other, at, to, 1)
+    longest = max(at - first, to - there)
+    identity = (matched + same_before + same_after) / (longest + before + after)
+    if identity < MIN_IDENTITY:
+        return first, at, matched / longest
+    return first - before, at + after, identity
 
 
 def outermost(passages: list[dict]) -> list[dict]:
@@ -187,71 +221,186 @@ def outermost(passages: list[dict]) -> list[dict]:
     return kept
 
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """Seeds of every document matched with their first occurrence in an earlier one."""
+BLOCKS = "share int, bundle int, n int, places binary"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def packed(share: int, bundle: int, keys, docs, ats) -> tuple:
+    """A row of ``BLOCKS``: keys of one share of all seeds with a document and a position each."""
+    import numpy as np
+
+    order = np.lexsort((ats, docs))
+    low = np.ascontiguousarray(keys[order]).view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
+    steps = np.diff(docs[order], prepend=0), np.diff(ats[order], prepend=0)
+    return share, bundle, len(keys), pa.compress(b"".join(x.tobytes() for x in (low, *steps)), "zstd", asbytes=True)
+
+
+def unpacked(blocks: pa.Table):
+    """Keys, documents and positions of all ``blocks``, and the number of the block that each is from."""
+    import numpy as np
+
+    out = [(np.zeros(0, np.int64),) * 3]
+    width = KEY_BITS // 8
+    sizes = blocks["n"].to_pylist()
+    for share, n, data in zip(blocks["share"].to_pylist(), sizes, blocks["places"], strict=True):
+        data = pa.decompress(data.as_buffer(), n * (width + 16), "zstd")
+        keys = np.zeros((n, 8), np.uint8)
+        keys[:, :width] = np.frombuffer(data, np.uint8, n * width).reshape(n, width)
+        steps = np.frombuffer(data, np.int64, 2 * n, n * width).reshape(2, n)
+        out.append((keys.view(np.int64).ravel() + (share << KEY_BITS), *steps.cumsum(axis=1)))
+    return *map(np.concatenate, zip(*out, strict=True)), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def block_table(rows: list[tuple]) -> pa.Table:
+    types = {"share": pa.int32(), "bundle": pa.int32(), "n": pa.int32(), "places": pa.binary()}
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, types.values(), strict=True)], list(types))
+
+
+class Bundle:
+    """Seeds of a bundle's texts, in order of document and position."""
+
+    def __init__(self, texts: pa.Table, shares: int):
         import numpy as np
 
-        for batch in slices(batches):
-            keys = batch.column(0).to_numpy()
-            found = [seeds(t) for t in batch.column(1).to_pylist()]
-            counts = [len(s) for s, _ in found]
-            if sum(counts):
-                columns = [np.concatenate([s for s, _ in found]), np.repeat(keys, counts), np.concatenate([at for _, at in found])]
-                yield pa.record_batch([pa.array(c) for c in columns], ["seed", "doc_id", "at"])
-
-    every = saved(docs.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(run, "seed long, doc_id long, at int"))
-    repeated = saved(_with_firsts(every))
-    # Seeds at these distances cover all words of a run; all seeds between them are repeated ones.
-    last = MIN_WORDS - SEED_WORDS
-    place = Window.partitionBy("doc_id").orderBy("at")
-    whole = F.xxhash64(*(F.lead("seed", i).over(place) for i in (*range(0, last, SEED_WORDS), last)))
-    runs = repeated.select(whole.alias("seed"), "doc_id", "at", F.lead("at", last).over(place).alias("to")).where(F.col("to") == F.col("at") + last)
-    both_ends = F.explode(F.array(F.lit(0), F.lit(last))).alias("step")
-    runs = _with_firsts(saved(runs.drop("to"))).where("doc_id > first_doc_id").select("*", both_ends)
-    runs = runs.select("doc_id", (F.col("at") + F.col("step")).alias("at"), "first_doc_id", (F.col("first_at") + F.col("step")).alias("first_at"))
-    return repeated.where("doc_id > first_doc_id").select(runs.columns).union(runs)
-
-
-def _with_firsts(every: DataFrame) -> DataFrame:
-    """Rows whose ``seed`` several documents have, with the place of its first occurrence."""
-    firsts = every.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = firsts.where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("first_doc_id"), F.col("first.at").alias("first_at"))
-    return every.join(firsts, "seed")
-
-
-def _chains(matches: DataFrame) -> DataFrame:
+        self.texts = texts.sort_by([("doc_id", "ascending"), ("text_key", "ascending")])
+        self.shares = shares
+        found = [seeds(t.as_py()) for t in self.texts["text"]]
+        sizes = [len(f) for f in found]
+        self.keys = self.key(np.concatenate([np.zeros(0, np.uint64), *found]))
+        self.rows = np.repeat(np.arange(len(found)), sizes)
+        self.docs = np.repeat(self.texts["doc_id"].to_numpy(), sizes)
+        self.ats = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])
+
+    def key(self, hashes):
+        """Keys of ``hashes``: the share of all seeds they belong to, and ``KEY_BITS`` more."""
+        import numpy as np
+
+        return (hashes % np.uint64(self.shares << KEY_BITS)).astype(np.int64)
+
+    def blocks(self, keys, index) -> pa.Table:
+        """First places of ``keys`` in this bundle, a block for each share; ``index`` has their seeds' numbers."""
+        import numpy as np
+
+        if not len(keys):
+            return block_table([])
+        keys, first = np.unique(keys, return_index=True)
+        cuts = np.flatnonzero(np.diff(keys >> KEY_BITS)) + 1
+        bundle = self.texts["bundle"][0].as_py()
+        parts = zip(np.split(keys, cuts), np.split(index[first], cuts), strict=True)
+        return block_table([packed(int(k[0]) >> KEY_BITS, bundle, k, self.docs[i], self.ats[i]) for k, i in parts])
+
+    def firsts(self, keys, index, answers: pa.Table):
+        """For each key, the document and position where it occurred first, and whether another document has it."""
+        import numpy as np
+
+        unique, first, group = np.unique(keys, return_index=True, return_inverse=True)
+        last = np.zeros(len(unique), np.int64)
+        last[group] = index  # of equal keys, the last one stays
+        docs, ats = self.docs[index[first]], self.ats[index[first]]
+        shared = self.docs[last] > docs
+        known, first_docs, first_ats, _ = unpacked(answers)
+        place = np.searchsorted(unique, known)
+        docs[place], ats[place], shared[place] = first_docs, first_ats, True
+        return docs[group], ats[group], shared[group]
+
+    def scattered_runs(self, docs, ats, shared):
+        """Keys and seed numbers of the runs of ``MIN_WORDS`` words whose seeds all have been seen, but not in one piece."""
+        import numpy as np
+
+        last = MIN_WORDS - SEED_WORDS
+        n = max(0, len(self.keys) - last)
+        alone = np.cumsum(np.append(0, ~shared))
+        turns = np.cumsum(np.append(0, (np.diff(docs) != 0) | (np.diff(ats) != 1)))
+        found = (self.rows[:n] == self.rows[len(self.rows) - n :]) & (alone[last + 1 :][:n] == alone[:n]) & (turns[last:][:n] > turns[:n])
+        index = np.flatnonzero(found)
+        steps = (*range(0, last, SEED_WORDS), last)  # seeds at these distances cover all words of a run
+        return self.key(mixed([self.keys[index + i].view(np.uint64) for i in steps])), index
+
+    def chains(self, seeds_seen: pa.Table, runs_seen: pa.Table) -> Iterator[tuple]:
+        """Row number, first document and matches of each chain."""
+        import numpy as np
+
+        docs, ats, shared = self.firsts(self.keys, np.arange(len(self.keys)), seeds_seen)
+        runs, index = self.scattered_runs(docs, ats, shared)
+        # Within a piece that both texts have, every SEED_WORDS-th match and the outer ones are enough.
+        same = (np.diff(docs) == 0) & (np.diff(ats) == 1) & (np.diff(self.rows) == 0)
+        inner = np.append(False, same) & np.append(same, False)
+        matched = np.flatnonzero((docs < self.docs) & ~(inner & (self.ats % SEED_WORDS > 0)))
+        matches = [(self.rows[matched], self.ats[matched], docs[matched], ats[matched])]
+        if len(runs):
+            docs, ats, _ = self.firsts(runs, index, runs_seen)
+            later = docs < self.docs[index]
+            for step in (0, MIN_WORDS - SEED_WORDS):
+                matches.append((self.rows[index][later], self.ats[index][later] + step, docs[later], ats[later] + step))
+        rows, *places = map(np.concatenate, zip(*matches, strict=True))
+        order = np.argsort(rows, kind="stable")
+        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(order)]):
+            own = order[start:end]
+            for other, found in needed(list(document_chains(list(zip(*(p[own].tolist() for p in places), strict=True))))):
+                yield int(rows[own[0]]), other, found
+
+
+def _seen_elsewhere(blocks: DataFrame) -> DataFrame:
+    """For each bundle, blocks of those of its keys that other bundles have too, with their first places."""
+
+    def run(blocks: pa.Table) -> pa.Table:
+        import numpy as np
+
+        keys, docs, ats, sender = unpacked(blocks)
+        order = np.lexsort((ats, docs, keys))
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        sizes = np.diff(starts, append=len(keys))
+        first = np.empty(len(keys), np.int64)
+        first[order] = np.repeat(order[starts], sizes)
+        several = np.empty(len(keys), bool)
+        several[order] = np.repeat(sizes > 1, sizes)
+        share, out = blocks["share"][0].as_py(), []
+        ends = np.searchsorted(sender, np.arange(len(blocks) + 1))
+        for bundle, start, end in zip(blocks["bundle"].to_pylist(), ends, ends[1:]):
+            own = start + np.flatnonzero(several[start:end])
+            if len(own):
+                out.append(packed(share, bundle, keys[own], docs[first[own]], ats[first[own]]))
+        return block_table(out)
+
+    return saved(blocks.groupBy("share").applyInArrow(run, BLOCKS))
+
+
+def _chains(docs: DataFrame) -> DataFrame:
     """Chains of each document: ``anchors`` and the blocks of the first document they lie in."""
-    schema = "doc_id long, first_doc_id long, anchors array<int>, from_block int, to_block int"
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    shares = int(texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BUNDLE_CHARS + 1
+    bundle = F.pmod(F.xxhash64("doc_id"), F.lit(shares)).cast("int").alias("bundle")
+    texts = texts.select("*", F.xxhash64("text").alias("text_key"), bundle)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(doc_id: int, own: list[tuple[int, int, int]]) -> Iterator[tuple]:
-            for other, found in document_chains(own):
-                low, high = found[0][1] - MARGIN, found[-1][1] + SEED_WORDS + MARGIN
-                yield doc_id, other, [x for pair in found for x in pair], max(0, low // BLOCK), high // BLOCK + 1
-
-        def batch_of(out: list[tuple]) -> pa.RecordBatch:
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.int32()]
-            names = ["doc_id", "first_doc_id", "anchors", "from_block", "to_block"]
-            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)], names)
-
-        current, own, out = None, [], []
-        for batch in batches:
-            for doc_id, *match in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if doc_id != current:
-                    out += rows(current, own)
-                    current, own = doc_id, []
-                own.append(tuple(match))
-            if len(out) > 2000:
-                yield batch_of(out)
-                out = []
-        out += rows(current, own)
-        if out:
-            yield batch_of(out)
-
-    ordered = matches.select("doc_id", "at", "first_doc_id", "first_at").repartition("doc_id").sortWithinPartitions("doc_id")
-    return ordered.mapInArrow(run, schema)
+    def first_seeds(texts: pa.Table) -> pa.Table:
+        import numpy as np
+
+        own = Bundle(texts, shares)
+        return own.blocks(own.keys, np.arange(len(own.keys)))
+
+    def first_runs(texts: pa.Table, seen: pa.Table) -> pa.Table:
+        import numpy as np
+
+        own = Bundle(texts, shares)
+        return own.blocks(*own.scattered_runs(*own.firsts(own.keys, np.arange(len(own.keys)), seen)))
+
+    def chained(texts: pa.Table, seen: pa.Table) -> pa.Table:
+        own, out = Bundle(texts, shares), []
+        ids, text_keys = (own.texts[c].to_pylist() for c in ("doc_id", "text_key"))
+        of_runs = seen["of_runs"].combine_chunks()
+        for row, other, found in own.chains(seen.filter(pc.invert(of_runs)), seen.filter(of_runs)):
+            low, high = found[0][1] - MARGIN, found[-1][1] + SEED_WORDS + MARGIN
+            out.append((ids[row], text_keys[row], other, [x for pair in found for x in pair], max(0, low // BLOCK), high // BLOCK + 1))
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32(), pa.int32()]
+        names = ["doc_id", "text_key", "first_doc_id", "anchors", "from_block", "to_block"]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, types, strict=True)], names)
+
+    bundles = texts.groupBy("bundle")
+    seeds_seen = _seen_elsewhere(bundles.applyInArrow(first_seeds, BLOCKS))
+    runs_seen = _seen_elsewhere(bundles.cogroup(seeds_seen.groupBy("bundle")).applyInArrow(first_runs, BLOCKS))
+    seen = seeds_seen.withColumn("of_runs", F.lit(False)).union(runs_seen.withColumn("of_runs", F.lit(True)))
+    schema = "doc_id long, text_key long, first_doc_id long, anchors array<int>, from_block int, to_block int"
+    return bundles.cogroup(seen.groupBy("bundle")).applyInArrow(chained, schema)
 
 
 def _first_texts(docs: DataFrame, chains: DataFrame) -> DataFrame:
@@ -296,10 +445,10 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("passages").withColumn("doc_id", F.col("doc_id").cast("long"))
     known = docs.where("doc_id IS NOT NULL")
-    chains = saved(_chains(_matches(known)))
+    chains = saved(_chains(known))
     place = ["first_doc_id", "from_block", "to_block"]
     pairs = chains.join(_first_texts(known, chains), place)
-    chained = pairs.groupBy("doc_id").agg(F.collect_list(F.struct("first_doc_id", "from_block", "anchors", "words")).alias("_chains"))
+    chained = pairs.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "first_doc_id", "from_block", "anchors", "words")).alias("_chains"))
     names = docs.columns
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(f"passages {FOUND}").fields])
 
@@ -307,10 +456,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         found_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64()), ("identity", pa.float64())]))
         for batch in slices(batches):
             texts, found = batch.column("text").to_pylist(), []
-            for i, chained in enumerate(batch.column("_chains").to_pylist()):
+            for i, (key, chained) in enumerate(zip(batch.column("_text_key").to_pylist(), batch.column("_chains").to_pylist(), strict=True)):
                 own = []
+                chained = [c for c in chained or [] if c["text_key"] == key]  # other rows may have the same doc_id
                 words = words_of(texts[i]) if chained else []
-                for c in chained or []:
+                for c in chained:
                     shift = c["from_block"] * BLOCK
                     anchors = [(a, b - shift) for a, b in zip(c["anchors"][::2], c["anchors"][1::2], strict=True)]
                     start, end, identity = align(words, words_of(c["words"]), anchors)
@@ -322,5 +472,6 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
             yield pa.record_batch([*columns, pa.array(found, found_type)], [*names, "passages"])
 
-    cleaned = known.join(chained, "doc_id", "left").select(*names, "_chains").mapInArrow(run, schema)
+    joined = known.join(chained, "doc_id", "left").select(*names, "_chains", F.xxhash64("text").alias("_text_key"))
+    cleaned = joined.mapInArrow(run, schema)
     return cleaned.union(docs.where("doc_id IS NULL").withColumn("passages", F.array().cast(FOUND)))
