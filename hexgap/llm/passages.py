@@ -21,8 +21,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from operator import eq
-from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -64,14 +64,34 @@ def mixed(parts: list):
     return out
 
 
+@lru_cache(maxsize=2)
+def powers(bits: int):
+    """The first powers of ``MIX`` and of its inverse, modulo 2**64."""
+    import numpy as np
+
+    return [np.cumprod(np.full(1 << bits, x, np.uint64)) for x in (MIX, pow(MIX, -1, 2**64))]
+
+
+def word_hashes(words: list[str]):
+    """A hash of each word, from sums over the bytes of all words times the powers of an odd number."""
+    import numpy as np
+
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    ends = np.append(np.flatnonzero(data == ord(" ")), len(data))
+    starts = np.append(0, ends[:-1] + 1)
+    rising, falling = powers(max(20, len(data).bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum(rising[: len(data)] * data))
+    return (sums[ends] - sums[starts]) * falling[starts]
+
+
 def seeds(text: str):
     """Hash of the seed at each word position of ``text``; none if it is too short for a passage."""
     import numpy as np
 
-    words = " ".join(words_of(text)).encode().split(b" ")
+    words = words_of(text)
     if len(words) < MIN_WORDS:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
+    hashes = np.concatenate([word_hashes(words[i : i + 100_000]) for i in range(0, len(words), 100_000)])
     return mixed([hashes[i : len(words) - SEED_WORDS + 1 + i] for i in range(SEED_WORDS)])
 
 
