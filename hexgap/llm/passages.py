@@ -180,6 +180,22 @@ def is_sure(found: list[tuple[int, int]]) -> bool:
     return k + SEED_WORDS - i >= MIN_WORDS and covered >= MIN_IDENTITY * (max(k - i, m - j) + SEED_WORDS)
 
 
+def can_be_passage(seen_in, other: int, found: list[tuple[int, int]]) -> bool:
+    """Whether enough seeds near a chain can be in document ``other`` too.
+
+    ``seen_in`` has the first document of each seed of the text. A seed that occurred
+    first in a later document than ``other`` is not in that one. Of the seeds in
+    ``MIN_WORDS`` words, each changed word breaks at most ``SEED_WORDS``.
+    """
+    import numpy as np
+
+    width = MIN_WORDS - SEED_WORDS + 1
+    least = width - SEED_WORDS * round(MIN_WORDS * (1 - MIN_IDENTITY))
+    near = seen_in[max(0, found[0][0] - width + 1) : found[-1][0] + width]
+    count = np.cumsum(np.append(0, near <= other))
+    return bool((count[width:] - count[:-width] >= least).any())
+
+
 def needed(chains: list[tuple[int, list[tuple[int, int]]]]) -> list[tuple[int, list[tuple[int, int]]]]:
     """The chains of a document without those that lie within one that is sure to be a passage."""
     kept, sure = [], -1
@@ -341,6 +357,8 @@ class Bundle:
 
         docs, ats, shared = self.firsts(self.keys, np.arange(len(self.keys)), seeds_seen)
         runs, index = self.scattered_runs(docs, ats, shared)
+        seen_in = np.where(shared, docs, np.iinfo(np.int64).max)
+        row_starts = np.searchsorted(self.rows, np.arange(len(self.texts) + 1))
         # Within a piece that both texts have, every SEED_WORDS-th match and the outer ones are enough.
         same = (np.diff(docs) == 0) & (np.diff(ats) == 1) & (np.diff(self.rows) == 0)
         inner = np.append(False, same) & np.append(same, False)
@@ -356,8 +374,11 @@ class Bundle:
         starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(order)]):
             own = order[start:end]
-            for other, found in needed(list(document_chains(list(zip(*(p[own].tolist() for p in places), strict=True))))):
-                yield int(rows[own[0]]), other, found
+            row = int(rows[own[0]])
+            found = document_chains(list(zip(*(p[own].tolist() for p in places), strict=True)))
+            in_row = seen_in[row_starts[row] : row_starts[row + 1]]
+            for other, matches in needed([c for c in found if can_be_passage(in_row, *c)]):
+                yield row, other, matches
 
 
 def _seen_elsewhere(blocks: DataFrame) -> DataFrame:
