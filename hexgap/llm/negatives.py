@@ -66,8 +66,11 @@ def first_of(rows, scores, ids, k: int):
 
 
 def _dealt(rows: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-    """``rows`` dealt evenly to ``count`` blocks, each repeated for the ``others`` blocks of the other side."""
-    dealt = rows.withColumn(own, F.monotonically_increasing_id() % count)
+    """``rows`` dealt evenly to ``count`` blocks, each repeated for the ``others`` blocks of the other side.
+
+    Both block numbers are of one type: equal numbers of different types have different hashes, so their rows would not meet.
+    """
+    dealt = rows.withColumn(own, (F.monotonically_increasing_id() % count).cast("int"))
     return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).withColumn("width", F.size("v"))
 
 

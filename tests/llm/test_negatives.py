@@ -43,6 +43,21 @@ def test_equal_to_a_direct_search(spark, monkeypatch):
     assert {tuple(r) for r in found} == direct(rows)
 
 
+def test_blocks_meet_in_many_partitions(spark, monkeypatch):
+    """Small shuffles are merged into one partition, where rows meet by any key; here they stay apart."""
+    monkeypatch.setattr(negatives, "VECTORS", 100)
+    monkeypatch.setattr(negatives, "ANCHORS", 30)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        rows = made_up_vectors()
+        found = mine_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert {tuple(r) for r in found} == direct(rows)
+
+
 def test_repeated_rows(spark):
     rows = made_up_vectors()[:40] + made_up_vectors()[:20]
     found = mine_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0).collect()
