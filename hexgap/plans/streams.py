@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexgap.plans.build import ENRICHED_COLUMNS
 from hexgap.plans.trips import TRIP_TABLES, zone_lookup
-from hexgap.sources.storage import work_dir
+from hexgap.sources.storage import table_path, work_dir
 from hexgap.streaming.bucket_counts import current_counts, run_bucket_counts
 from hexgap.streaming.enrichment import run_incremental_enrichment
-from hexgap.streaming.sources import LandingFeed, feed_from_sample
+from hexgap.streaming.sources import LandingFeed, feed_from_table
 
 
 def trip_feeds(spark: SparkSession, data_dir: str) -> list[LandingFeed]:
-    return [feed_from_sample(spark, data_dir, f"{name}.parquet") for name in TRIP_TABLES]
+    return [feed_from_table(spark, table_path(data_dir, name)) for name in TRIP_TABLES]
 
 
 def incremental_trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,15 @@ def feed_from_sample(spark: SparkSession, folder: str, glob: str) -> LandingFeed
     return LandingFeed(folder, glob, schema)
 
 
+def feed_from_table(spark: SparkSession, path: str) -> LandingFeed:
+    """A feed of the Parquet table at ``path``: a single file, or a folder of files where more may land."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
+        return feed_from_sample(spark, path, "*")
+    folder, _, name = path.rpartition("/")
+    return feed_from_sample(spark, folder, name)
+
+
 def read_trip_stream(spark: SparkSession, feeds: list[LandingFeed], max_files_per_trigger: int = 1000) -> DataFrame:
     """Union of normalised file streams; each file is processed exactly once per checkpoint."""
     streams = []
