@@ -59,3 +59,11 @@ def test_enrichment_of_tables_of_several_files(spark, sf0001, scratch):
         streamed, batch = streams.incremental_trip_enrichment(spark, scratch), trips.enriched_trips(spark, scratch)
         assert streamed.count() == batch.count() > 0
         assert streamed.exceptAll(batch).count() == 0
+
+
+def test_bucket_counts_of_tables_of_several_files(spark, sf0001, scratch):
+    for stop in (2, 3):
+        _tables_in_folders(sf0001, scratch, stop)
+        gap = gap_ops.bucket_gap(trips.enriched_trips(spark, scratch)).select("h3_cell", "day_of_week", "hour_of_day", "demand_trips", "supply_trips")
+        got = streams.streaming_bucket_counts(spark, scratch)
+        assert got.exceptAll(gap).count() == 0 and gap.exceptAll(got).count() == 0
