@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,16 @@ def _edges(ring: Column) -> Column:
 
 
 def zone_shapes(features: DataFrame, plane: LocalPlane = LocalPlane()) -> DataFrame:
-    """One row per ``location_id``: all polygons of its features in the metric plane, and all their edges."""
+    """One row per ``location_id``: all polygons of its features in the metric plane, the edges of their rings, and all edges."""
     zones = features.where("location_id IS NOT NULL").groupBy("location_id").agg(F.flatten(F.collect_list("polygons")).alias("polygons"))
     zones = zones.select("location_id", F.transform("polygons", lambda poly: F.transform(poly, lambda ring: _in_plane(ring, plane))).alias("polygons"))
-    return zones.withColumn("edges", F.flatten(F.transform(F.flatten("polygons"), _edges)))
+
+    def shape(polygon: Column) -> Column:
+        rings = F.transform(polygon, _edges)
+        return F.struct(F.get(rings, 0).alias("outer"), F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0))).alias("holes"))
+
+    shapes = F.transform(F.filter("polygons", lambda polygon: F.size(polygon) > 0), shape)
+    return zones.withColumn("shapes", shapes).withColumn("edges", F.flatten(F.transform(F.flatten("polygons"), _edges)))
 
 
 def street_pieces(streets: DataFrame, plane: LocalPlane = LocalPlane()) -> DataFrame:
@@ -46,48 +54,74 @@ def _to_edge(p: Column, edge: Column) -> Column:
     return F.hypot(p["lng"] - a["lng"] - t * dx, p["lat"] - a["lat"] - t * dy)
 
 
-def length_inside(p: Column, q: Column, polygons: Column, edges: Column) -> Column:
-    """Length of the piece from ``p`` to ``q`` that lies in any of ``polygons``, their edges included.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, and not again wherever it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_shape(p: Column, shape: Column) -> Column:
+    """Even-odd test of a point: inside the outer ring and outside all holes."""
+
+    def crosses(edge: Column) -> Column:
+        a, b = edge["a"], edge["b"]
+        return ((a["lat"] > p["lat"]) != (b["lat"] > p["lat"])) & (p["lng"] < (b["lng"] - a["lng"]) * (p["lat"] - a["lat"]) / (b["lat"] - a["lat"]) + a["lng"])
+
+    def around(ring: Column) -> Column:
+        return F.size(F.filter(ring, crosses)) % 2 == 1
+
+    return around(shape["outer"]) & ~F.exists(shape["holes"], around)
+
+
+def length_inside(p: Column, q: Column, shapes: Column, edges: Column) -> Column:
+    """Length of the piece from ``p`` to ``q`` that lies in any of ``shapes``, their edges included.
 
     The piece is cut where it crosses an edge and where a corner lies on it. Between
     two cuts it is inside or outside as a whole, as its middle is.
     """
     dx, dy = q["lng"] - p["lng"], q["lat"] - p["lat"]
-    length = F.hypot(dx, dy)
+    low, high = (geo.point(f(p["lng"], q["lng"]) + by, f(p["lat"], q["lat"]) + by) for f, by in ((F.least, -TOUCH_M), (F.greatest, TOUCH_M)))
+    piece = F.struct(p["lng"].alias("x"), p["lat"].alias("y"), dx.alias("dx"), dy.alias("dy"), F.hypot(dx, dy).alias("length"), low.alias("low"), high.alias("high"))
 
-    def cuts(edge: Column) -> Column:
-        a, b = edge["a"], edge["b"]
-        ax, ay, ex, ey = a["lng"] - p["lng"], a["lat"] - p["lat"], b["lng"] - a["lng"], b["lat"] - a["lat"]
-        turn = dx * ey - dy * ex
-        along = (ax * dy - ay * dx) / turn  # place of the crossing on the edge, from 0 to 1
-        crossing = F.when((turn != 0) & along.between(-1e-9, 1 + 1e-9), (ax * ey - ay * ex) / turn)
-        corner = F.when(F.abs(ax * dy - ay * dx) <= TOUCH_M * length, (ax * dx + ay * dy) / (length * length))
-        return F.array(crossing, corner)
-
-    near = F.filter(edges, lambda e: (
-        (F.greatest(e["a"]["lng"], e["b"]["lng"]) >= F.least(p["lng"], q["lng"]) - TOUCH_M)
-        & (F.least(e["a"]["lng"], e["b"]["lng"]) <= F.greatest(p["lng"], q["lng"]) + TOUCH_M)
-        & (F.greatest(e["a"]["lat"], e["b"]["lat"]) >= F.least(p["lat"], q["lat"]) - TOUCH_M)
-        & (F.least(e["a"]["lat"], e["b"]["lat"]) <= F.greatest(p["lat"], q["lat"]) + TOUCH_M)
-    ))
-
-    def inside(middle: Column, close: Column) -> Column:
-        x, y = middle["lng"], middle["lat"]
-        return F.exists(close, lambda e: _to_edge(middle, e) <= TOUCH_M) | F.exists(polygons, lambda poly: geo.point_in_polygon(x, y, poly, False))
-
-    def measured(close: Column) -> Column:
-        inner = F.filter(F.flatten(F.transform(close, cuts)), lambda t: (t > 0) & (t < 1))
-        starts, ends = F.array_sort(F.concat(F.array(F.lit(0.0)), inner)), F.array_sort(F.concat(inner, F.array(F.lit(1.0))))
+    def near(piece: Column) -> Column:
+        low, high = piece["low"], piece["high"]
+        return F.filter(edges, lambda e: (
+            ((e["a"]["lng"] >= low["lng"]) | (e["b"]["lng"] >= low["lng"]))
+            & ((e["a"]["lng"] <= high["lng"]) | (e["b"]["lng"] <= high["lng"]))
+            & ((e["a"]["lat"] >= low["lat"]) | (e["b"]["lat"] >= low["lat"]))
+            & ((e["a"]["lat"] <= high["lat"]) | (e["b"]["lat"] <= high["lat"]))
+        ))
+
+    def measured(piece: Column, close: Column) -> Column:
+        dx, dy, length = piece["dx"], piece["dy"], piece["length"]
+
+        def cuts(edge: Column) -> Column:
+            a, b = edge["a"], edge["b"]
+            ax, ay, ex, ey = a["lng"] - piece["x"], a["lat"] - piece["y"], b["lng"] - a["lng"], b["lat"] - a["lat"]
+            sides = F.struct(ax.alias("ax"), ay.alias("ay"), ex.alias("ex"), ey.alias("ey"), (dx * ey - dy * ex).alias("turn"), (ax * dy - ay * dx).alias("off"))
+
+            def places(e: Column) -> Column:
+                along = e["off"] / e["turn"]  # place of the crossing on the edge, from 0 to 1
+                crossing = F.when((e["turn"] != 0) & along.between(-1e-9, 1 + 1e-9), (e["ax"] * e["ey"] - e["ay"] * e["ex"]) / e["turn"])
+                corner = F.when(F.abs(e["off"]) <= TOUCH_M * length, (e["ax"] * dx + e["ay"] * dy) / (length * length))
+                return F.array(crossing, corner)
+
+            return _once(sides, places)
+
+        def inside(middle: Column) -> Column:
+            return F.exists(shapes, lambda shape: _in_shape(middle, shape)) | F.exists(close, lambda e: _to_edge(middle, e) <= TOUCH_M)
 
         def part(span: Column) -> Column:
-            middle = (span["a"] + span["b"]) / 2
             long = (span["b"] - span["a"]) * length
-            return F.when((long > TOUCH_M) & inside(geo.point(p["lng"] + middle * dx, p["lat"] + middle * dy), close), long).otherwise(0.0)
+            middle = (span["a"] + span["b"]) / 2
+            return F.when((long > TOUCH_M) & _once(geo.point(piece["x"] + middle * dx, piece["y"] + middle * dy), inside), long).otherwise(0.0)
+
+        def parts(inner: Column) -> Column:
+            starts, ends = F.concat(F.array(F.lit(0.0)), inner), F.concat(inner, F.array(F.lit(1.0)))
+            return F.aggregate(F.transform(F.arrays_zip(starts.alias("a"), ends.alias("b")), part), F.lit(0.0), lambda total, one: total + one)
 
-        return F.aggregate(F.transform(F.arrays_zip(starts.alias("a"), ends.alias("b")), part), F.lit(0.0), lambda total, one: total + one)
+        return _once(F.array_sort(F.filter(F.flatten(F.transform(close, cuts)), lambda t: (t > 0) & (t < 1))), parts)
 
-    # An array of one element, so that the near edges are found once and not for every use.
-    return F.when(length > 0, F.transform(F.array(near), measured)[0]).otherwise(0.0)
+    return F.when((dx != 0) | (dy != 0), _once(piece, lambda piece: _once(near(piece), lambda close: measured(piece, close)))).otherwise(0.0)
 
 
 def zone_street_length(features: DataFrame, streets: DataFrame, plane: LocalPlane = LocalPlane()) -> DataFrame:
@@ -113,10 +147,14 @@ def zone_street_length(features: DataFrame, streets: DataFrame, plane: LocalPlan
         pieces = pieces.withColumn(f"piece_{tile}", tile_of(low, TILE_M)).withColumn(tile, F.explode(tile_span(low, high, TILE_M)))
     # A piece and a zone may share several tiles; they are compared in the first.
     first = (F.col("tx") == F.greatest("zone_tx", "piece_tx")) & (F.col("ty") == F.greatest("zone_ty", "piece_ty"))
-    pairs = pieces.join(bounded_broadcast(spanned.drop("box")), ["tx", "ty"]).where(first).select("osm_id", "p", "q", "location_id")
-    shaped = pairs.join(bounded_broadcast(zones), "location_id")
-    metres = shaped.select("location_id", "osm_id", length_inside(F.col("p"), F.col("q"), F.col("polygons"), F.col("edges")).alias("metres")).where("metres > 0")
-    streets_in = metres.groupBy("location_id", "osm_id").agg(F.sum("metres").alias("metres"))
+    meet = first
+    for axis in ("lng", "lat"):
+        meet &= (F.greatest(f"p.{axis}", f"q.{axis}") >= F.col(f"box.min_{axis}") - TOUCH_M) & (F.least(f"p.{axis}", f"q.{axis}") <= F.col(f"box.max_{axis}") + TOUCH_M)
+    pairs = pieces.join(bounded_broadcast(spanned), ["tx", "ty"]).where(meet).select("osm_id", "p", "q", "location_id")
+    shaped = pairs.join(bounded_broadcast(zones.select("location_id", "shapes", "edges")), "location_id")
+    metres = length_inside(F.col("p"), F.col("q"), F.col("shapes"), F.col("edges"))
+    # Streets without length in a zone are left out after the sum: a condition on each piece would measure it twice.
+    streets_in = shaped.groupBy("location_id", "osm_id").agg(F.sum(metres).alias("metres")).where("metres > 0")
     totals = streets_in.groupBy("location_id").agg(F.count("*").alias("streets"), (F.sum("metres") / 1000).alias("km"))
     signed = F.flatten(F.transform("polygons", lambda poly: F.transform(poly, lambda ring, i: F.when(i == 0, 1.0).otherwise(-1.0) * geo.ring_area_centroid(ring)["area"])))
     areas = zones.select("location_id", (F.aggregate(signed, F.lit(0.0), lambda total, one: total + one) / 1e6).alias("area_km2"))

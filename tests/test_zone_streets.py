@@ -87,3 +87,11 @@ def test_zones_that_tile_the_city_share_out_the_streets(spark, sf001):
     assert len(rows) == len({r.location_id for r in rows}) > 250
     assert all(r.street_km >= 0 and (r.streets > 0) == (r.street_km > 0) for r in rows)
     assert found.agg(F.sum("street_km")).first()[0] > 10
+
+
+def test_each_piece_is_measured_once(spark):
+    """Measuring takes most of the time, so it stands in one step of the plan, and not in a filter too."""
+    features = spark.createDataFrame([(1, [[box(0, 0, 3000, 2000)]])], f"location_id int, polygons array<array<array<{POINT}>>>")
+    streets = spark.createDataFrame([(1, [at(0, 0), at(10, 10)])], f"osm_id bigint, line array<{POINT}>")
+    plan = zone_street_length(features, streets)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("hypot(" in line.lower() for line in plan.splitlines()) == 1
