@@ -11,28 +11,35 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from operator import add
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexgap.llm.tokens import TextEncoder, blocks, slices
+from hexgap.llm.tokens import INNER, NEXT, TextEncoder, blocks, byte_alphabet, slices
 
 
 class BoundaryEncoder(TextEncoder):
     """Encoder that also cuts pre-tokens between bytes that no token of the vocabulary joins."""
 
     def __init__(self, path: str):
+        import numpy as np
+
         super().__init__(path)
-        tokens = [t.removesuffix(self.suffix) for t in self.vocabulary]
-        self.inside = {pair for t in tokens for pair in map(add, t, t[1:])}
-
-    def fragments(self, token: str) -> list[str]:
-        if self.inside.issuperset(map(add, token, token[1:])):
-            return [token]
-        cuts = [i for i in range(1, len(token)) if token[i - 1 : i + 1] not in self.inside]
-        return [token[a:b] + " " for a, b in zip([0, *cuts], cuts)] + [token[cuts[-1] :]]
+        byte = {c: b for b, c in byte_alphabet().items()}
+        special = {t.content for t in self.whole.get_added_tokens_decoder().values()}
+        tokens = [[byte[c] for c in t.removesuffix(self.suffix)] for t in self.vocabulary if t not in special]
+        self.apart = np.ones((256, 256), bool)
+        self.apart[: ord(INNER) + 1] = self.apart[:, : ord(INNER) + 1] = False
+        for token in tokens:
+            self.apart[token[:-1], token[1:]] = False
+        self.cut_marks = [ord(m) for m in (INNER + NEXT if self.suffix else NEXT)]
+
+    def fragments(self, data):
+        import numpy as np
+
+        cuts = np.flatnonzero(self.apart[data[:-1], data[1:]]) + 1
+        return np.insert(data, np.repeat(cuts, len(self.cut_marks)), np.tile(np.array(self.cut_marks, np.uint8), len(cuts)))
 
 
 @lru_cache(maxsize=1)

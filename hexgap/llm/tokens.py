@@ -7,7 +7,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 
@@ -15,13 +14,18 @@ import pyarrow as pa
 WHITE = "\t-\r " + "".join(map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 SPACES = re.compile(f"[{WHITE}]+")
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+SPACED = re.compile(f" [^{WHITE}]")
 # Characters that str.split() takes for white space but Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-# Letters and signs whose Unicode classes have not changed since the first tokenizers.
-LATIN = re.compile(f"[{chr(0)}-{chr(0x24F)}]*")
+# Letters and signs whose Unicode classes have not changed since the first tokenizers; no control characters but white space.
+LATIN = re.compile("[\t-\r -~\x85\xa0-\u024f]*")
 # The published split pattern of byte-level vocabularies that keep white space.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Marks between fragments and after words, in the ids that stand for them too.
+NEXT, END, INNER = "\0", "\1", "\2"
+END_ID = 2**32 - 1
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of the tokenizer file ``name`` in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -75,9 +79,10 @@ def byte_alphabet() -> dict[int, str]:
 class TextEncoder:
     """Encodes texts as the tokenizers library does, reusing the ids of words seen before.
 
-    Texts are cut into words at white space. A word of Latin characters is
-    normalised, split into pre-tokens and encoded by the library's model, each
-    distinct pre-token once; the library encodes any other word as a whole.
+    Texts are cut into words at white space. Words of Latin characters are
+    normalised and split into pre-tokens, many in one call, and pre-tokens into
+    ``fragments``. The library's model encodes each distinct fragment once; the library
+    encodes any other word as a whole.
     ``keep`` bounds the number of remembered words; beyond it, those seen once go.
     """
 
@@ -98,16 +103,29 @@ class TextEncoder:
         if self.suffix:
             self.model = Tokenizer(BPE(self.vocabulary, merges, end_of_word_suffix=self.suffix))
         split = next((p["pattern"]["Regex"] for p in spec["pre_tokenizer"].get("pretokenizers", []) if p["type"] == "Split"), None)
-        self.split = regex.compile(split or BYTE_LEVEL_SPLIT).findall
+        self.split = regex.compile(f"{split}| " if split else BYTE_LEVEL_SPLIT).findall
         self.cut = words if split else PIECE.findall
-        self.letters = byte_alphabet()
+        self.letters = byte_alphabet() | {0: NEXT, 1: END, 2: " "}
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.repeated: set[str] = set()
 
-    def fragments(self, token: str) -> list[str]:
-        """Parts of a pre-token that can be encoded on their own; all but the last end in a space."""
-        return [token]
+    def fragments(self, data):
+        """UTF-8 bytes of marked pre-tokens, with ``NEXT`` wherever one can be cut, after ``INNER`` if words have a suffix."""
+        return data
+
+    def _marked(self, plain: list[str]) -> tuple[list[str], str]:
+        """The words ``plain``, perhaps in another order, and their pre-tokens with ``NEXT`` between them and ``END`` between words."""
+        if self.cut is words:  # the split pattern drops white space, so a space can stand between words
+            usual = " ".join(plain)
+            usual = self.whole.normalizer.normalize_str(usual) if self.whole.normalizer else usual
+            return plain, NEXT.join(self.split(usual)).replace(f"{NEXT} {NEXT}", END)
+        # After a single space a new pre-token begins, and none within the word begins with a space.
+        spaced, other = [], []
+        for word in plain:
+            (spaced if SPACED.match(word) else other).append(word)
+        marked = [NEXT.join(self.split("".join(spaced))).replace(f"{NEXT} ", f"{END} ")] if spaced else []
+        return spaced + other, END.join(marked + [NEXT.join(self.split(w)) for w in other])
 
     def _learn_parts(self, fresh: list[str]) -> None:
         inner = [f for f in fresh if f[-1] == " "]
@@ -120,25 +138,24 @@ class TextEncoder:
 
     def _learn(self, new: list[str]) -> None:
         """Add the ids of the words ``new``."""
+        import numpy as np
+
         latin, special = LATIN.fullmatch, self.special.search
         plain = [w for w in new if latin(w) and not special(w)]
         for word in set(new).difference(plain):
             self.known[word] = array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
         if not plain:
             return
-        usual = self.whole.normalizer.normalize_str(" ".join(plain)).split(" ") if self.whole.normalizer else plain
-        parts: list[str] = []
-        ends = []
-        for word in usual:
-            for token in self.split(word):
-                parts += self.fragments(token.encode().decode("latin-1").translate(self.letters))
-            ends.append(len(parts))
+        plain, marked = self._marked(plain)
+        data = self.fragments(np.frombuffer(marked.encode(), np.uint8)).tobytes().decode("latin-1").translate(self.letters)
+        parts = data.replace(END, NEXT + END + NEXT).split(NEXT)
+        self.parts[END] = END_ID.to_bytes(4, "little")
         self._learn_parts(list(set(parts).difference(self.parts)))
-        ids = list(map(self.parts.__getitem__, parts))
-        start = 0
-        for word, end in zip(plain, ends, strict=True):
-            self.known[word] = b"".join(ids[start:end])
-            start = end
+        ids = b"".join(map(self.parts.__getitem__, parts))
+        ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == END_ID)
+        starts = [0, *(ends + 4).tolist()]
+        for word, start, end in zip(plain, starts, [*ends.tolist(), len(ids)], strict=True):
+            self.known[word] = ids[start:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -157,15 +174,10 @@ class TextEncoder:
     def forget_rare(self) -> None:
         """Keep only words seen more than once; tasks end with this, as their worker lives on."""
         self.known = {w: self.known[w] for w in self.repeated} if 2 * len(self.repeated) < self.keep else {}
-        self.parts.clear()
+        if len(self.parts) > self.keep:
+            self.parts.clear()
         self.repeated.clear()
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """Texts of id lists, special tokens included."""
         return self.whole.decode_batch(ids, skip_special_tokens=False)
-
-
-@lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of ``path``, shared by the tasks that a Python worker runs."""
-    return TextEncoder(path)

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from hexgap.llm.bpe import encode_documents
+from hexgap.llm.bpe import BoundaryEncoder, encode_documents
 from hexgap.llm.packing import pack, pack_documents, sequence_sizes
 from hexgap.llm.sequences import SequenceReader, read_sequences, write_sequences
 from hexgap.llm.tokens import load_tokenizer, tokenizer_path
@@ -29,6 +29,29 @@ def test_encoding_and_decoding_equal_the_library(spark):
         assert row.decoded == load_tokenizer(path).decode(ids, skip_special_tokens=False)
 
 
+# Made-up words beside all kinds of white space, marks and signs.
+SPACED_TEXTS = ["a  b", " a \u00a0 b\u0085 c\u00a0", "it's we'LL 'd 're\n\n The end.\n", "x\x00y \x01 \x02z \x1f a\x1cb", "  ", " \t\n", "12 345,6%7 \u00ad\u00e9\u0301 \u2019s <|endoftext|> b<|endoftext|>"]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_learned_together_keep_their_ids(name):
+    path = tokenizer_path(name)
+    encoder = BoundaryEncoder(path)
+    texts = [*SPACED_TEXTS, *(t or "" for t in TEXTS)]
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == [library_ids(path, t) for t in texts]
+
+
+def test_fragments_of_words_are_encoded_once_for_all_tasks():
+    encoder = BoundaryEncoder(tokenizer_path("byte_bpe_50k.json"))
+    encoder.encode([" ".join(prose(1, 500))])
+    encoder.forget_rare()
+    learned = []
+    learn = encoder._learn_parts
+    encoder._learn_parts = lambda fresh: learned.extend(fresh) or learn(fresh)
+    encoder.encode([" ".join(prose(1, 500))])
+    assert learned == []
+
+
 def test_files_give_ids_back_in_document_order(spark):
     path = tokenizer_path("word_bpe_49k.json")
     folder = tempfile.mkdtemp(prefix="sequences-")
