@@ -69,7 +69,6 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
                 columns = [batch.column(0).slice(at, len(texts)), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
                 yield pa.record_batch(columns, ["doc_id", "ids", "decoded"])
                 at += len(texts)
-        encoder.forget_rare()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(run, "doc_id long, ids binary, decoded string")

@@ -109,7 +109,6 @@ def pack_documents(
                     doc_ids, ids, size = [], [], 0
         if ids:
             yield packed(doc_ids, ids, first)
-        encoder.forget_rare()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(run, PIECES)

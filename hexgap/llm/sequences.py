@@ -129,7 +129,6 @@ def write_sequences(docs: DataFrame, tokenizer: str, folder: str, end_id: int, l
                         counts.append(writer.n_tokens - starts[-1])
                 index.write_batch(pa.record_batch([batch.column(0), pa.array(starts), pa.array(counts)], schema=DOCUMENTS))
             writer.close()
-        encoder.forget_rare()
         if writer.n_tokens:
             yield pa.record_batch([pa.array([part], pa.int32()), pa.array([f"{folder}/{name}"]), pa.array([writer.n_tokens])], ["part", "path", "n_tokens"])
 

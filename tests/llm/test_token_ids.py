@@ -52,6 +52,31 @@ def test_fragments_of_words_are_encoded_once_for_all_tasks():
     assert learned == []
 
 
+def test_new_fragments_share_one_call_of_the_model():
+    encoder = BoundaryEncoder(tokenizer_path("byte_bpe_50k.json"))
+    model, calls = encoder.model, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return model.encode_batch_fast(texts, **options)
+
+    encoder.model = encoder.inner_model = Counted()
+    encoder.encode([" ".join(prose(1, 500)), " ".join(prose(2, 500))])
+    assert calls == [1]
+
+
+def test_words_met_again_are_remembered_and_others_forgotten():
+    encoder = BoundaryEncoder(tokenizer_path("byte_bpe_50k.json"))
+    learned = []
+    learn = encoder._learn
+    encoder._learn = lambda new: learned.extend(new) or learn(new)
+    for text in ("often once", "often", "often once"):
+        encoder.encode([text])
+        encoder.forget_rare()
+    assert sorted(learned) == [" once", " once", "often"]
+
+
 def test_files_give_ids_back_in_document_order(spark):
     path = tokenizer_path("word_bpe_49k.json")
     folder = tempfile.mkdtemp(prefix="sequences-")
