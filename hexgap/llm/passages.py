@@ -248,13 +248,24 @@ def align(words: list[str], other: list[str], anchors: list[tuple[int, int]]) ->
     return first - before, at + after, identity
 
 
-def outermost(passages: list[dict]) -> list[dict]:
-    """The passages, in order, that don't lie within another one."""
+def fewest(passages: list[dict]) -> list[dict]:
+    """As few of the passages as have all words of them, in order.
+
+    Of many near copies, each shares passages of slightly different length with
+    several earlier ones; one or two of these passages have all the words.
+    """
     kept: list[dict] = []
+    reached, longest = -1, None
     for p in sorted(passages, key=lambda p: (p["start"], -p["end"], p["first_doc_id"])):
-        if not kept or p["end"] > kept[-1]["end"]:
+        if longest and p["start"] > reached:  # the words up to here need one more passage
+            kept.append(longest)
+            reached, longest = longest["end"], None
+        if p["start"] > reached:
             kept.append(p)
-    return kept
+            reached = p["end"]
+        elif p["end"] > (longest["end"] if longest else reached):
+            longest = p
+    return kept + [longest] if longest else kept
 
 
 BLOCKS = "share int, bundle int, n int, places binary"
@@ -479,7 +490,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     A passage has at least ``MIN_WORDS`` words, of which ``MIN_IDENTITY`` match those of
     a document with a lower ``doc_id``. Column ``passages`` lists what was removed:
-    word positions ``start`` and ``end``, ``first_doc_id`` and ``identity``. The first
+    word positions ``start`` and ``end``, ``first_doc_id`` and ``identity``, with as few
+    passages as have all the words removed. The first
     document keeps its text, and other white space stays as it is. Rows without
     ``doc_id`` or ``text`` are returned unchanged, as are rows that share the lowest
     ``doc_id``. A column of ``docs`` that is called ``passages`` is replaced.
@@ -509,7 +521,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                         own.append({"start": start, "end": end, "first_doc_id": c["first_doc_id"], "identity": identity})
                 if own:
                     texts[i] = without_passages(texts[i], [(p["start"], p["end"]) for p in own])
-                found.append(outermost(own))
+                found.append(fewest(own))
             columns = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
             yield pa.record_batch([*columns, pa.array(found, found_type)], [*names, "passages"])
 

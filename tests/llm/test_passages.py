@@ -1,6 +1,6 @@
 """Shared passages are found, exact or changed, and other text is left alone."""
 
-from hexgap.llm.passages import align, chain, find_repeats, without_passages
+from hexgap.llm.passages import align, chain, fewest, find_repeats, without_passages
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
 
@@ -78,3 +78,13 @@ def test_passages_with_evenly_changed_words_are_found(spark):
     for i in range(4):
         assert [(p.start, p.first_doc_id) for p in found[10 + i].passages] == [(70, i)]
         assert found[10 + i].passages[0].end >= 269
+
+
+def test_passages_that_others_cover_together_are_not_listed():
+    def listed(*spans):
+        return [(p["start"], p["end"]) for p in fewest([{"start": a, "end": b, "first_doc_id": i} for i, (a, b) in enumerate(spans)])]
+
+    assert listed(*((i, 100 + i) for i in range(60))) == [(0, 100), (59, 159)]
+    assert listed((0, 60), (5, 55), (50, 110), (40, 105), (100, 160), (300, 350)) == [(0, 60), (50, 110), (100, 160), (300, 350)]
+    assert listed((0, 60), (60, 120), (121, 180)) == [(0, 60), (60, 120), (121, 180)]
+    assert listed() == []
